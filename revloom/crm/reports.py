@@ -92,7 +92,8 @@ def wide_distinct_counts(spark: SparkSession, source: Source) -> DataFrame:
 def account_funnel(spark: SparkSession, source: Source) -> DataFrame:
     """Live accounts, those with a lead, and those with a lead that names an opportunity."""
     parts = WideParts.open(spark, source)
-    progress = _attached_leads(parts.sources).groupBy("account_id").agg(F.count("converted_opportunity_id").alias("deals"))
+    leads = _attached_leads(parts.sources)
+    progress = leads.groupBy("account_id").agg(F.count("converted_opportunity_id").alias("deals"))
     return parts.accounts.join(progress, "account_id", "left").agg(
         F.count("*").alias("total_accounts"),
         F.count("deals").alias("accounts_with_leads"),

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revloom.functions.dates import load_stamp
-from revloom.operators.fanout import join_children
+from revloom.operators.fanout import distinct_entities, join_children, sum_once
 from revloom.operators.stacking import stack
 from revloom.sources.raw import Source, Sources
 from revloom.storage.tables import Store
@@ -124,3 +124,25 @@ def build_crm_wide_table(
     """Store the wide table as `crm_wide`, with one `last_refreshed_at` on all rows, and return its other columns."""
     rows = WideParts.open(spark, source).joined().withColumn("last_refreshed_at", load_stamp(refreshed_at))
     return Store(spark, target).table("crm_wide").replace(rows).drop("last_refreshed_at")
+
+
+def wide_rollup(wide: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Entities and money per group of any wide-table columns, with each deal and contract counted once per group."""
+    entities = {"accounts": "account_id", "leads": "lead_id", "deals": "opportunity_id", "contracts": "contract_id"}
+    parts = [
+        wide.groupBy(*by).agg(*[distinct_entities(key).alias(name) for name, key in entities.items()]),
+        sum_once(wide, "opportunity_id", "arr", by),
+        sum_once(wide, "contract_id", "total_contract_value", by),
+    ]
+    measures = (*entities, "arr", "total_contract_value")
+    return stack(parts).groupBy(*by).agg(*[F.max(name).alias(name) for name in measures])
+
+
+def wide_table_rollup(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    by: Sequence[str] = ("lead_source", "contract_status"),
+) -> DataFrame:
+    """Store the wide table and roll it up as a self-service report would, across columns of different sources."""
+    return wide_rollup(build_crm_wide_table(spark, source, target), by)

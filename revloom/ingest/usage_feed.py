@@ -1,6 +1,7 @@
 """Loading the usage feed into daily recipe and connection tables, with bad records set aside."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 from functools import partial
 
@@ -12,28 +13,46 @@ from revloom.functions.dates import load_stamp
 from revloom.ingest.usage_records import ASSET_KEY, ASSET_KINDS, ASSET_VERSION, daily_asset_counts, judge_records
 from revloom.ingest.watermarks import ControlTable
 from revloom.operators.quarantine import quarantine
+from revloom.operators.ranking import latest_rows
 from revloom.operators.stacking import stack
 from revloom.session import run_together
 from revloom.sources.raw import Source, Sources
-from revloom.storage.scratch import materialize
+from revloom.storage.scratch import materialized
 from revloom.storage.tables import ByPeriod, Store
 
 BY_WEEK = ByPeriod("usage_date", "week")
 
 
-def split_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+@contextmanager
+def split_feed(feed: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
     """The good records with typed fields, and the bad ones with their reason and payload. Parses the feed once."""
-    good, bad = quarantine(materialize(judge_records(feed)))
-    return good.drop("payload"), bad.select("record_id", "fetched_at", "reason", "payload")
+    with materialized(judge_records(feed)) as judged:
+        good, bad = quarantine(judged)
+        yield good.drop("payload"), bad.select("record_id", "fetched_at", "reason", "payload")
 
 
 def quarantine_usage_records(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Store the good records as `usage_records` and the bad ones as `usage_job_report`, and return the report."""
+    """Store the good records as `usage_records` and the bad ones as `usage_rejects`, and return the bad ones."""
     store = Store(spark, target)
-    good, bad = split_feed(Sources.open(spark, source).raw("usage_feed"))
-    writes = [partial(store.table("usage_records").replace, good), partial(store.table("usage_job_report").replace, bad)]
-    _, report = run_together(spark, writes)
-    return report
+    records, rejects = store.table("usage_records"), store.table("usage_rejects")
+    with split_feed(Sources.open(spark, source).raw("usage_feed")) as (good, bad):
+        run_together(spark, [partial(records.replace, good), partial(rejects.replace, bad)])
+    return rejects.read()
+
+
+def daily_recipe_counts(spark: SparkSession, source: Source) -> DataFrame:
+    """Active and total recipes per workspace and day, straight from the whole feed and without storing anything."""
+    return daily_asset_counts(_winning_records(Sources.open(spark, source).raw("usage_feed")), "recipe")
+
+
+def daily_connection_counts(spark: SparkSession, source: Source) -> DataFrame:
+    """Active and total connections per workspace and day, straight from the whole feed."""
+    return daily_asset_counts(_winning_records(Sources.open(spark, source).raw("usage_feed")), "connection")
+
+
+def _winning_records(feed: DataFrame) -> DataFrame:
+    good, _ = quarantine(judge_records(feed))
+    return latest_rows(good, ASSET_KEY, ASSET_VERSION)
 
 
 def apply_usage_batch(store: Store, records: DataFrame, batch: str) -> None:
@@ -42,11 +61,11 @@ def apply_usage_batch(store: Store, records: DataFrame, batch: str) -> None:
     `usage_assets` keeps the winning record of each asset and day, so a correction or a stale repeat is judged
     rightly in whatever batch it comes. Applying a batch again changes nothing.
     """
-    good, bad = split_feed(records)
     assets = store.table("usage_assets", BY_WEEK)
-    report = partial(store.table("usage_job_report").put_batch, bad.withColumn("batch", F.lit(batch)), batch)
-    merge = partial(assets.keep_latest, good.drop("fetched_at"), ASSET_KEY, ASSET_VERSION)
-    _, weeks = run_together(store.spark, [report, merge])
+    with split_feed(records) as (good, bad):
+        report = partial(store.table("usage_job_report").put_batch, bad.withColumn("batch", F.lit(batch)), batch)
+        merge = partial(assets.keep_latest, good.drop("fetched_at"), ASSET_KEY, ASSET_VERSION)
+        _, weeks = run_together(store.spark, [report, merge])
     loaded_at = load_stamp()
 
     def recount(kind: str) -> None:
@@ -62,7 +81,7 @@ def load_usage_feed(feed: DataFrame, store: Store, run_date: date) -> None:
     A bad record never fails the run. A failed write does, and the next run takes the same records again.
     """
     control = ControlTable(store, "usage_control", "fetched_at", "timestamp_ntz")
-    control.run("usage_feed", run_date, feed, partial(apply_usage_batch, store))
+    control.run("usage_assets", run_date, feed, partial(apply_usage_batch, store))
 
 
 def daily_assets(store: Store) -> DataFrame:

@@ -9,21 +9,17 @@ A good payload is one asset's state on one day:
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revloom.operators.columns import with_computed
 from revloom.operators.quarantine import first_broken_rule
 
 ASSET_KINDS = ("recipe", "connection")
 ASSET_KEY = ("workspace_id", "kind", "asset_id", "usage_date")
 ASSET_VERSION = ("updated_at", "record_id")
 
-# The JSON type of each payload field, and the forms of the two that hold times.
-PAYLOAD_SCHEMA = {
-    "workspace_id": "STRING",
-    "asset_id": "STRING",
-    "kind": "STRING",
-    "date": "STRING",
-    "is_active": "BOOLEAN",
-    "updated_at": "STRING",
-}
+# Read as text, a number would pass for an id, so ids and the flag keep their JSON type. The other fields can meet
+# their rules only as JSON strings.
+PAYLOAD_SCHEMA = """workspace_id variant, asset_id variant, kind string, date string, is_active variant,
+    updated_at string"""
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = _DATE + r"T([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 
@@ -37,23 +33,19 @@ def judge_records(feed: DataFrame) -> DataFrame:
     """
     record = F.col("record")
     fields = {
-        name: F.when(F.schema_of_variant(record[name]) == json_type, record[name].try_cast(json_type))
-        for name, json_type in PAYLOAD_SCHEMA.items()
+        "is_object": record.isNotNull(),
+        "workspace_id": _exactly("STRING", record["workspace_id"]),
+        "asset_id": _exactly("STRING", record["asset_id"]),
+        "kind": record["kind"],
+        "usage_date": _parsed(record["date"], _DATE, "date"),
+        "is_active": _exactly("BOOLEAN", record["is_active"]),
+        "updated_at": _parsed(record["updated_at"], _TIME, "timestamp_ntz"),
     }
-    typed = _with_record(feed).withColumns(
-        {
-            "workspace_id": fields["workspace_id"],
-            "asset_id": fields["asset_id"],
-            "kind": fields["kind"],
-            "usage_date": _parsed(fields["date"], _DATE, "date"),
-            "is_active": fields["is_active"],
-            "updated_at": _parsed(fields["updated_at"], _TIME, "timestamp_ntz"),
-        }
-    )
+    typed = with_computed(_with_record(feed), fields)
     reason = first_broken_rule(
         {
             "http_error": F.col("http_status") == 200,
-            "malformed": record.isNotNull(),
+            "malformed": F.col("is_object"),
             "bad_workspace_id": F.col("workspace_id") != "",
             "bad_asset_id": F.col("asset_id") != "",
             "bad_kind": F.col("kind").isin(*ASSET_KINDS),
@@ -80,13 +72,18 @@ def _with_record(feed: DataFrame) -> DataFrame:
     """
     seal = F.xxhash64("payload")
     sealed = F.concat(F.lit("["), "payload", F.lit(',{"seal":'), seal.cast("string"), F.lit("}]"))
-    item = ", ".join(f"{name} variant" for name in (*PAYLOAD_SCHEMA, "seal"))
     items = F.col("items")
-    is_whole = (F.size(items) == 2) & (F.get(items, 1)["seal"].try_cast("long") == seal)
-    parsed = feed.withColumn("items", F.from_json(sealed, f"array<struct<{item}>>", _STANDARD_JSON))
+    is_whole = (F.size(items) == 2) & (F.get(items, 1)["seal"] == seal)
+    schema = f"array<struct<{PAYLOAD_SCHEMA}, seal long>>"
+    parsed = feed.withColumn("items", F.from_json(sealed, schema, _STANDARD_JSON))
     return parsed.withColumn("record", F.when(is_whole, F.get(items, 0)))
 
 
+def _exactly(json_type: str, value: Column) -> Column:
+    """The value if it has this JSON type, else null."""
+    return F.when(F.schema_of_variant(value) == json_type, value.try_cast(json_type))
+
+
 def _parsed(text: Column, form: str, data_type: str) -> Column:
     """The text as a date or time, or null unless it has exactly this form and exists in the calendar."""
     return F.regexp_extract(text, rf"\A{form}\z", 0).try_cast(data_type)

@@ -14,15 +14,12 @@ from revloom.storage.tables import Store
 
 log = logging.getLogger(__name__)
 
-# Stores a batch under a name, and returns the rows its target then holds if it counts them.
-BatchWriter = Callable[[DataFrame, str], int | None]
-
 
 class ControlTable:
-    """One row per run of each load. A load's watermark is the greatest value of `column` it has stored."""
+    """One row per run of each load. A load's watermark is the greatest value of `column` that it has stored."""
 
     def __init__(self, store: Store, name: str, column: str, column_type: str):
-        self.table, self.column, self.column_type = store.table(name), column, column_type
+        self.store, self.table, self.column, self.column_type = store, store.table(name), column, column_type
 
     def watermark(self, load: str) -> str | None:
         if not self.table.exists():
@@ -30,47 +27,43 @@ class ControlTable:
         runs = self.table.read().where(F.col("load_name") == load)
         return runs.agg(F.max("watermark").cast("string")).first()[0]
 
-    def run(self, load: str, run_date: date, rows: DataFrame, write: BatchWriter) -> None:
-        """Hand the rows after the load's watermark to `write`, and move the watermark once that has succeeded.
+    def run(self, load: str, run_date: date, rows: DataFrame, write: Callable[[DataFrame, str], None]) -> None:
+        """Hand the rows after the watermark to `write`, which stores them in the table `load`, and record the run.
 
-        The batch is named after the watermark it starts from. A run that stopped is therefore redone under the
-        same name, which lets `write` replace what the stopped run left.
+        The watermark moves only if `write` succeeds. The batch is named after the watermark it starts from, so a
+        run that stopped is redone under the same name, which lets `write` replace what that run left.
         """
         start = self.watermark(load)
         batch = rows if start is None else rows.where(F.col(self.column) > F.lit(start).cast(self.column_type))
-        count, end = batch.agg(F.count("*"), F.max(self.column).cast("string")).first()
-        stored_rows = write(batch, "first" if start is None else "after-" + re.sub(r"\D", "-", start))
-        self._record(load, run_date, "succeeded", count, end or start, stored_rows)
-
-    def record_failure(self, load: str, run_date: date, stored_rows: int | None = None) -> None:
-        self._record(load, run_date, "failed", 0, self.watermark(load), stored_rows)
+        try:
+            count, end = batch.agg(F.count("*"), F.max(self.column).cast("string")).first()
+            write(batch, "first" if start is None else "after-" + re.sub(r"\D", "-", start))
+        except Exception:
+            self._record(load, run_date, "failed", 0, start)
+            raise
+        self._record(load, run_date, "succeeded", count, end or start)
 
-    def _record(self, *row) -> None:
+    def _record(self, load: str, run_date: date, status: str, rows_loaded: int, watermark: str | None) -> None:
+        target = self.store.table(load)
+        row = (load, run_date, status, rows_loaded, watermark, target.read().count() if target.exists() else 0)
         schema = f"""load_name string, run_date date, status string, rows_loaded long,
             watermark {self.column_type}, stored_rows long"""
-        self.table.append(literal_rows(self.table.spark, [row], schema))
+        self.table.append(literal_rows(self.store.spark, [row], schema))
 
 
 def copy_landed_rows(tables: Mapping[str, DataFrame], store: Store, run_date: date) -> DataFrame:
     """Append each table's rows that landed after its watermark and by `run_date` to a stored copy of that name.
 
     A load that fails stores nothing, keeps its watermark and does not affect the others; its next run catches
-    up. Returns the control table `load_control`.
+    up. Returns the control table `load_control`, which shows the failure.
     """
     control = ControlTable(store, "load_control", "landed_on", "date")
 
     def load(name: str) -> None:
-        copy = store.table(name)
-
-        def append(batch: DataFrame, batch_name: str) -> int:
-            copy.put_batch(batch, batch_name)
-            return copy.read().count()
-
         try:
-            control.run(name, run_date, tables[name].where(F.col("landed_on") <= run_date), append)
-        except Exception:
-            log.exception("the %s load of %s failed", name, run_date)
-            control.record_failure(name, run_date, copy.read().count() if copy.exists() else 0)
+            control.run(name, run_date, tables[name].where(F.col("landed_on") <= run_date), store.table(name).put_batch)
+        except Exception as problem:
+            log.error("the %s load of %s failed: %s", name, run_date, problem)
 
     run_together(store.spark, [partial(load, name) for name in tables])
     return control.table.read()

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from revloom.functions.money import or_zero
 from revloom.functions.text import word_tokens
 from revloom.session import shuffle_partitions
 from revloom.sources.raw import Source, Sources
@@ -18,11 +19,24 @@ def catalog_columns(models: DataFrame) -> DataFrame:
 
 
 def term_counts(texts: DataFrame, ids: Sequence[str], text: str) -> DataFrame:
-    """One row per text and `term`, with its `term_count`. Terms are words and pairs of consecutive words."""
-    words = texts.select(*ids, word_tokens(text).alias("words")).select("*", F.posexplode("words").alias("at", "word"))
-    pair = F.concat("word", F.lit(" "), F.get("words", F.col("at") + 1))
-    terms = words.select(*ids, F.explode(F.array("word", pair)).alias("term")).where(F.col("term").isNotNull())
-    return terms.groupBy(*ids, "term").agg(F.count("*").cast("int").alias("term_count"))
+    """One row per text and `term`, with its `term_count`, and the sum of the text's `squared_counts`.
+
+    Terms are words and pairs of consecutive words. They are counted within the row, as runs in their sorted list.
+    """
+    words, terms, run_ends = F.col("words"), F.col("terms"), F.col("run_ends")
+    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda word, after: F.concat(word, F.lit(" "), after))
+    ends = F.transform(terms, lambda term, at: F.when(~term.eqNullSafe(F.get(terms, at + 1)), at + 1))
+    counts = F.transform(run_ends, lambda end, run: end - or_zero(F.get(run_ends, run - 1)))
+    squared_counts = F.aggregate("counts", F.lit(0.0), lambda total, count: total + count**2)
+    return (
+        texts.select(*ids, word_tokens(text).alias("words"))
+        .withColumn("terms", F.sort_array(F.concat(words, F.array_compact(pairs))))
+        .withColumn("run_ends", F.array_compact(ends))
+        .withColumn("counts", counts)
+        .withColumn("squared_counts", squared_counts)
+        .select("*", F.inline(F.arrays_zip(run_ends.alias("end"), F.col("counts").alias("term_count"))))
+        .select(*ids, F.element_at(terms, F.col("end")).alias("term"), "term_count", "squared_counts")
+    )
 
 
 def idf(holders: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from revloom.functions.money import or_zero, ratio
 from revloom.functions.text import find_all, word_tokens
 from revloom.matching.relevance import pruned_relevance, relevance
+from revloom.operators.columns import with_computed
 from revloom.operators.ranking import top_per_key
 from revloom.operators.skew import lookup
 from revloom.scoring.rules import DEFAULT_RULES, ScoringRules
@@ -28,8 +29,8 @@ def with_best_columns(questions: DataFrame, models: DataFrame, count: int) -> Da
     Ties go to the earlier column, and so columns that score 0 fill a short list in catalog order. Questions whose
     model is unknown or has no columns are left out.
     """
-    candidates = F.collect_list(F.struct(F.col("match_score").alias("score"), (-F.col("ordinal")).alias("tie"), "ordinal"))
-    best = F.slice(F.sort_array(candidates, asc=False), 1, count)
+    candidate = F.struct(F.col("match_score").alias("score"), (-F.col("ordinal")).alias("tie"), "ordinal")
+    best = F.slice(F.sort_array(F.collect_list(candidate), asc=False), 1, count)
     ranked = relevance(questions, models).where(F.col("match_score") > 0).groupBy("query_id").agg(best.alias("best"))
 
     usable = models.where(F.size("model_columns") > 0)
@@ -41,7 +42,8 @@ def with_best_columns(questions: DataFrame, models: DataFrame, count: int) -> Da
 
 def match_columns(questions: DataFrame, models: DataFrame, count: int = DEFAULT_MATCHES) -> DataFrame:
     """The best `count` columns for each row of (`query_id`, `model_id`, `prompt`), one row each, with metadata."""
-    best = with_best_columns(questions, models, count).withColumn("query_tokens", F.array_join(word_tokens("prompt"), " "))
+    query_tokens = F.array_join(word_tokens("prompt"), " ")
+    best = with_best_columns(questions, models, count).withColumn("query_tokens", query_tokens)
     entry = F.element_at("model_columns", F.col("ordinal"))
     return best.select("*", F.posexplode("ordinals").alias("at", "ordinal")).select(
         "query_id",
@@ -81,20 +83,40 @@ def matcher_column_coverage(
     spark: SparkSession, source: Source, count: int = DEFAULT_MATCHES, rules: ScoringRules = DEFAULT_RULES
 ) -> DataFrame:
     """Per model: of the columns that eligible queries name in their SQL, the share that the matcher suggests."""
-    sources = Sources.open(spark, source)
+    uses = _column_uses(Sources.open(spark, source), count, rules)
+    totals = uses.groupBy("model_id").agg(
+        F.count_if(F.col("use_no") == 0).alias("query_count"),
+        F.count("*").alias("used_columns"),
+        F.count_if("is_found").alias("found_columns"),
+    )
+    return totals.withColumn("coverage", ratio("found_columns", "used_columns"))
+
+
+def missed_columns(
+    spark: SparkSession, source: Source, count: int = DEFAULT_MATCHES, rules: ScoringRules = DEFAULT_RULES
+) -> DataFrame:
+    """The columns that eligible queries needed but the matcher did not suggest: the descriptions worth rewriting."""
+    uses = _column_uses(Sources.open(spark, source), count, rules)
+    columns = uses.groupBy("model_id", "ordinal", "entry.column_name", "entry.description").agg(
+        F.count("*").alias("used_by_queries"), F.count_if(~F.col("is_found")).alias("missed_queries")
+    )
+    return columns.where(F.col("missed_queries") > 0)
+
+
+def _column_uses(sources: Sources, count: int, rules: ScoringRules) -> DataFrame:
+    """One row per eligible query and `entry` of its model that its SQL names, and whether the entry `is_found`."""
     verified = eligible_queries(score_queries(sources.raw("query_log"), rules))
     identifiers = F.array_distinct(find_all(F.upper("query_text"), "[A-Z0-9_]+"))
     questions = logged_questions(verified.withColumn("identifiers", identifiers), "identifiers")
+    upper_names = F.transform("model_columns", lambda entry: F.upper(entry["column_name"]))
+    best = with_best_columns(questions, sources.raw("semantic_models").withColumn("names", upper_names), count)
 
-    used = F.array_compact(
-        F.transform(
-            "model_columns.column_name", lambda name, at: F.when(F.array_contains("identifiers", F.upper(name)), at + 1)
-        )
-    )
-    usage = with_best_columns(questions, sources.raw("semantic_models"), count).withColumn("used", used)
-    totals = usage.groupBy("model_id").agg(
-        F.count_if(F.size("used") > 0).alias("query_count"),
-        F.sum(F.size("used")).alias("used_columns"),
-        F.sum(F.size(F.array_intersect("used", "ordinals"))).alias("found_columns"),
+    naming = with_computed(best, {"named": F.array_intersect("names", "identifiers")})
+    used = F.array_compact(F.transform("names", lambda name, at: F.when(F.array_contains("named", name), at + 1)))
+    return naming.select("*", F.posexplode(used).alias("use_no", "ordinal")).select(
+        "model_id",
+        "use_no",
+        "ordinal",
+        F.element_at("model_columns", F.col("ordinal")).alias("entry"),
+        F.array_contains("ordinals", F.col("ordinal")).alias("is_found"),
     )
-    return totals.where(F.col("query_count") > 0).withColumn("coverage", ratio("found_columns", "used_columns"))

@@ -14,12 +14,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revloom.functions.money import or_zero
-from revloom.matching.catalog import idf, term_counts, weighted_terms
+from revloom.matching.catalog import catalog_columns, idf, term_counts, weighted_terms
 from revloom.operators.skew import lookup
 from revloom.session import shuffle_partitions
 
 SCORE_STEPS = 10_000
 
+# Descriptions of this total length have under 700,000 terms, which make an index of under 150 MB.
+MAX_BROADCAST_CHARACTERS = 1_000_000
+
 
 def relevance(questions: DataFrame, models: DataFrame) -> DataFrame:
     """`shared_terms` and `match_score` for every `query_id` and `ordinal` that share a term."""
@@ -58,10 +61,16 @@ def pruned_relevance(questions: DataFrame, models: DataFrame, floor: float) -> D
 
 
 def _term_index(models: DataFrame) -> DataFrame:
-    """One row per model and term, with its `postings`. They are never longer than the model's own column list."""
+    """One row per model and term, with its `postings`. They are never longer than the model's own column list.
+
+    The planner would take the index to be as small as the compressed descriptions, so their length is measured and
+    decides the join: a small index is broadcast, and any other is shuffled.
+    """
+    (characters,) = catalog_columns(models).agg(or_zero(F.sum(F.length("description")))).first()
     posting = F.struct("ordinal", F.col("term_count").alias("count"), "squared_length")
     terms = weighted_terms(models).groupBy("term", "model_id", "total_columns")
-    return terms.agg(F.collect_list(posting).alias("postings"))
+    index = terms.agg(F.collect_list(posting).alias("postings"))
+    return index.hint("broadcast" if characters <= MAX_BROADCAST_CHARACTERS else "merge")
 
 
 def _question_terms(questions: DataFrame, index: DataFrame) -> DataFrame:
@@ -70,18 +79,20 @@ def _question_terms(questions: DataFrame, index: DataFrame) -> DataFrame:
     The rows end up partitioned by question, so everything after this step, the expansion of the postings
     included, needs no shuffle and is evenly spread however popular one model is.
     """
-    # The planner takes both sides to be as small as the texts they come from; the hint rules out a broadcast.
     terms = term_counts(questions, ["query_id", "model_id"], "prompt")
-    matched = lookup(terms, index.hint("merge"), ["model_id", "term"])
-    question = Window.partitionBy("query_id")
-    return (
-        matched.repartition(shuffle_partitions(questions.sparkSession), "query_id")
-        .withColumns({"total_columns": F.max("total_columns").over(question), "holders": or_zero(F.array_size("postings"))})
-        .withColumn("squared_weight", (F.col("term_count") * idf(F.col("holders") + 1)) ** 2)
-        .withColumn("question_squared_length", F.sum("squared_weight").over(question))
-        .where(F.col("holders") > 0)
-        .withColumn("gain", F.col("squared_weight") / F.col("term_count"))
-        .withColumn("correction", idf(F.col("holders") + 1) ** 2 - idf(F.col("holders")) ** 2)
+    shared = lookup(terms, index, ["model_id", "term"], "inner")
+    count, holders = F.col("term_count"), F.size("postings")
+    squared_idf, unseen_squared_idf = idf(holders + 1) ** 2, idf(F.lit(1)) ** 2
+    # The question's length is that of one whose terms no description has, less what its shared terms lose.
+    lost = F.sum(count**2 * (unseen_squared_idf - squared_idf)).over(Window.partitionBy("query_id"))
+    return shared.repartition(shuffle_partitions(questions.sparkSession), "query_id").withColumns(
+        {
+            "holders": holders,
+            "squared_weight": count**2 * squared_idf,
+            "gain": count * squared_idf,
+            "correction": squared_idf - idf(holders) ** 2,
+            "question_squared_length": F.col("squared_counts") * unseen_squared_idf - lost,
+        }
     )
 
 

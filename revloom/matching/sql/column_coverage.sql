@@ -1,10 +1,4 @@
-WITH used AS (
-    SELECT query_id, model_id, ordinal
-    FROM (SELECT *, regexp_extract_all(sql_upper, '[A-Z0-9_]+') AS names FROM {{scoring/scored_log}} WHERE eligible)
-    JOIN {{matching/column_catalog}} USING (model_id)
-    WHERE list_contains(names, upper(replace(column_name, 'ß', 'ss')))
-)
-SELECT model_id, count(DISTINCT query_id) AS query_count, count(*) AS used_columns, count(match_rank) AS found_columns,
-       found_columns / used_columns AS coverage
-FROM used LEFT JOIN {{matching/column_matches}} USING (query_id, model_id, ordinal)
+SELECT model_id, count(DISTINCT query_id) AS query_count, count(*) AS used_columns,
+       count(*) FILTER (is_found) AS found_columns, found_columns / used_columns AS coverage
+FROM {{matching/column_uses}}
 GROUP BY model_id

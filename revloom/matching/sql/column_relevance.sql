@@ -3,7 +3,8 @@ WITH described AS {{matching/description_terms}},
 asked AS (
     SELECT query_id, model_id, model_size, term, count(*) AS asked_count
     FROM (
-        SELECT *, unnest(words || list_transform(range(1, len(words)), lambda i: words[i] || ' ' || words[i + 1])) AS term
+        SELECT *,
+               unnest(words || list_transform(range(1, len(words)), lambda i: words[i] || ' ' || words[i + 1])) AS term
         FROM {{matching/questions}}
     )
     GROUP BY ALL

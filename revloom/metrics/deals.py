@@ -30,13 +30,14 @@ def bookings_waterfall(spark: SparkSession, source: Source) -> DataFrame:
 
     An account's first win is new business, as is any win without an account.
     """
-    bookings = Sources.open(spark, source).live("opportunities").where(F.col("is_won") & F.col("close_date").isNotNull())
+    deals = Sources.open(spark, source).live("opportunities")
+    bookings = deals.where(F.col("is_won") & F.col("close_date").isNotNull())
     # A deal without an account is its own customer.
     customers = bookings.withColumn("lone_deal", F.when(F.col("account_id").isNull(), F.col("opportunity_id")))
     firsts = first_rows(customers, ["account_id", "lone_deal"], ["close_date", "opportunity_id"])
     quarters = (
-        stack([bookings.select(close_quarter(), "amount"), firsts.select(close_quarter(), F.col("amount").alias("new"))])
-        .groupBy("close_quarter")
+        stack([bookings.select("close_date", "amount"), firsts.select("close_date", F.col("amount").alias("new"))])
+        .groupBy(close_quarter())
         .agg(total("amount").alias("booked"), total("new").alias("new_bookings"))
     )
     closing = F.sum("booked").over(Window.orderBy("close_quarter"))
@@ -53,7 +54,8 @@ def lead_to_close_funnel(spark: SparkSession, source: Source) -> DataFrame:
     """Live leads that converted, became a live deal and were won, with the rate of each step."""
     sources = Sources.open(spark, source)
     deal = F.when(F.col("is_converted"), F.col("converted_opportunity_id")).alias("opportunity_id")
-    leads = sources.live("leads").groupBy(deal).agg(F.count("*").alias("leads"), F.count_if("is_converted").alias("converted"))
+    by_deal = sources.live("leads").groupBy(deal)
+    leads = by_deal.agg(F.count("*").alias("leads"), F.count_if("is_converted").alias("converted"))
     deals = sources.live("opportunities").select("opportunity_id", "is_won", F.lit(True).alias("is_known"))
     funnel = leads.join(deals, "opportunity_id", "left").agg(
         or_zero(F.sum("leads")).alias("total_leads"),
@@ -86,7 +88,8 @@ def opportunities_by_account_type(spark: SparkSession, source: Source) -> DataFr
     sources = Sources.open(spark, source)
     deals = with_account(sources.latest("opportunities"), sources.latest("accounts"))
     status = opportunity_status(F.col("is_won"), F.col("is_closed")).alias("opportunity_status")
-    return deals.groupBy("account_type", status).agg(F.count("*").alias("deal_count"), total("amount").alias("total_amount"))
+    segments = deals.groupBy("account_type", status)
+    return segments.agg(F.count("*").alias("deal_count"), total("amount").alias("total_amount"))
 
 
 def open_deals_by_stage(spark: SparkSession, source: Source) -> DataFrame:

@@ -86,7 +86,7 @@ def arr_movement_bridge(
     steps = _account_steps(Sources.open(spark, source), first_month, report_day)
     changes = steps.groupBy("account_id", "arr_month").agg(F.sum("step").alias("step"))
     before, after = _amount_around("step")
-    amounts = changes.select("arr_month", before.alias("before"), after.alias("after"), (after - before).alias("change"))
+    amounts = changes.withColumns({"before": before, "after": after, "change": after - before})
 
     change, is_staying = F.col("change"), (F.col("before") > 0) & (F.col("after") > 0)
     movements = {

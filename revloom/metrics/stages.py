@@ -19,7 +19,8 @@ def days_in_stage(spark: SparkSession, source: Source, report_day: date = REPORT
     """The mean length of a stay in each open stage. A stay lasts until the deal's next move, or the report day."""
     history = Sources.open(spark, source).raw("stage_history").where(F.col("entered_at") <= report_day)
     days = boundary_diff("day", "entered_at", F.coalesce("next.entered_at", F.lit(report_day)))
-    return _open_stays(history).groupBy("stage_name").agg(F.count("*").alias("stay_count"), F.avg(days).alias("mean_days"))
+    stages = _open_stays(history).groupBy("stage_name")
+    return stages.agg(F.count("*").alias("stay_count"), F.avg(days).alias("mean_days"))
 
 
 def stage_win_probability(spark: SparkSession, source: Source) -> DataFrame:

@@ -46,9 +46,9 @@ def _salt_plan(key: str, children: Mapping[str, DataFrame], rows_per_piece: int)
     """For each parent that needs splitting: into how many `_salts`, and which kind of child is `_dealt` out."""
     kinds = stack(child.select(key, F.lit(child_id).alias("kind")) for child_id, child in children.items())
     counts = {child_id: F.count_if(F.col("kind") == child_id) for child_id in children}
-    most_numerous = F.array_max(F.array(*[F.struct(n.alias("n"), F.lit(kind).alias("kind")) for kind, n in counts.items()]))
-    size = prod(F.greatest(n, F.lit(1)).cast("double") for n in counts.values())
-    sizes = kinds.where(F.col(key).isNotNull()).groupBy(key).agg(size.alias("size"), most_numerous["kind"].alias("_dealt"))
+    tallies = F.array(*[F.struct(count.alias("count"), F.lit(kind).alias("kind")) for kind, count in counts.items()])
+    size = prod(F.greatest(count, F.lit(1)).cast("double") for count in counts.values())
+    sizes = kinds.dropna(subset=key).groupBy(key).agg(size.alias("size"), F.array_max(tallies)["kind"].alias("_dealt"))
     salts = F.ceil(F.least(F.col("size") / rows_per_piece, F.lit(MAX_SALTS))).cast("int")
     return hot_keys(sizes, key, "size", rows_per_piece).select(key, salts.alias("_salts"), "_dealt")
 

@@ -1,6 +1,5 @@
 """The row logic of incremental loads: which rows changed, and how they merge into what is there."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,13 +13,9 @@ def changed_since(high_water: Column, lookback_days: int | Column) -> Column:
     return high_water.isNull() | (F.col("updated_at") > shift_date("day", -lookback_days, high_water))
 
 
-def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str], stale: DataFrame | None = None) -> DataFrame:
-    """Replace the target's rows that share a key with the batch, and add the rest of the batch.
-
-    `stale` names the keys to remove instead, for batches in which a changed key may have no rows left.
-    """
-    replaced = (batch if stale is None else stale).select(*keys)
-    return target.join(replaced, list(keys), "left_anti").select(*batch.columns).unionByName(batch)
+def merge_rows(target: DataFrame, stale: DataFrame, batch: DataFrame) -> DataFrame:
+    """The target without the keys in `stale`, plus the batch. With the batch's own keys, this is an upsert."""
+    return target.join(stale, stale.columns, "left_anti").select(*batch.columns).unionByName(batch)
 
 
 @dataclass(frozen=True)

@@ -16,7 +16,9 @@ def with_next(rows: DataFrame, key: str, day: str, serial: str, rows_per_block:
     different tasks. Each block borrows the first row of the block after it, so no step across a cut is lost.
     """
     fields = F.struct(day, serial, *[name for name in rows.columns if name not in (key, day, serial)])
-    sizes = rows.groupBy(key).agg(F.count("*").alias("_size"), F.min(serial).alias("_low"), F.max(serial).alias("_high"))
+    sizes = rows.groupBy(key).agg(
+        F.count("*").alias("_size"), F.min(serial).alias("_low"), F.max(serial).alias("_high")
+    )
     ranges = F.least(F.ceil(F.col("_size") / rows_per_block), F.lit(MAX_BLOCKS_PER_DAY))
     block = F.struct(day, F.width_bucket(serial, "_low", "_high", ranges).alias("serial_range"))
     blocked = rows.join(hot_keys(sizes, key, "_size", rows_per_block), key, "left").select(

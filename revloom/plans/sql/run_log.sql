@@ -1,15 +1,21 @@
 WITH a AS (FROM accounts), o AS (FROM opportunities), c AS (FROM contracts), u AS (FROM platform_usage),
 run1 AS (
-    WITH accounts AS (FROM a WHERE landed_on <= '2024-11-30'), opportunities AS (FROM o WHERE landed_on <= '2024-11-30'),
-         contracts AS (FROM c WHERE landed_on <= '2024-11-30'), platform_usage AS (FROM u WHERE landed_on <= '2024-11-30')
+    WITH accounts AS (FROM a WHERE landed_on <= DATE '2024-11-30'),
+         opportunities AS (FROM o WHERE landed_on <= DATE '2024-11-30'),
+         contracts AS (FROM c WHERE landed_on <= DATE '2024-11-30'),
+         platform_usage AS (FROM u WHERE landed_on <= DATE '2024-11-30')
     FROM {{plans/keyed_model_rows}} WHERE is_row AND arr_month IS DISTINCT FROM DATE '2024-12-01'
 ), seen2 AS (
-    WITH accounts AS (FROM a WHERE landed_on <= '2024-12-15'), opportunities AS (FROM o WHERE landed_on <= '2024-12-15'),
-         contracts AS (FROM c WHERE landed_on <= '2024-12-15'), platform_usage AS (FROM u WHERE landed_on <= '2024-12-15')
+    WITH accounts AS (FROM a WHERE landed_on <= DATE '2024-12-15'),
+         opportunities AS (FROM o WHERE landed_on <= DATE '2024-12-15'),
+         contracts AS (FROM c WHERE landed_on <= DATE '2024-12-15'),
+         platform_usage AS (FROM u WHERE landed_on <= DATE '2024-12-15')
     FROM {{plans/keyed_model_rows}}
 ), seen3 AS (
-    WITH accounts AS (FROM a WHERE landed_on <= '2024-12-31'), opportunities AS (FROM o WHERE landed_on <= '2024-12-31'),
-         contracts AS (FROM c WHERE landed_on <= '2024-12-31'), platform_usage AS (FROM u WHERE landed_on <= '2024-12-31')
+    WITH accounts AS (FROM a WHERE landed_on <= DATE '2024-12-31'),
+         opportunities AS (FROM o WHERE landed_on <= DATE '2024-12-31'),
+         contracts AS (FROM c WHERE landed_on <= DATE '2024-12-31'),
+         platform_usage AS (FROM u WHERE landed_on <= DATE '2024-12-31')
     FROM {{plans/keyed_model_rows}}
 ), taken2 AS (
     SELECT model_name, id

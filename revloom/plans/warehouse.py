@@ -39,7 +39,7 @@ def build_warehouse(
     distinct accounts and control total.
     """
     sources, store = Sources.open(spark, source), Store(spark, target)
-    models = {name: staging.publish_view(model, name) for name, model in staging.staging_models(sources).items()}
+    models = {view: staging.publish_view(sources, view) for view in staging.VIEWS}
     models |= _load_models(sources, store, Run(report_day, full_refresh=True))
     models["account_lead_conversion"] = lead_conversion(models["dim_accounts"], models["stg_leads"])
     store_model_tests(models, store)

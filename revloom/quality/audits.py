@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revloom.defaults import LOOKBACK_DAYS, PREVIOUS_CLOSE
+from revloom.functions.dates import boundary_diff
 from revloom.functions.money import or_zero
 from revloom.operators.merging import changed_since
 from revloom.operators.ranking import first_rows
@@ -50,13 +51,38 @@ def lookback_change_audit(
 def _keys_by_update_day(sources: Sources, table: str, last_run: date) -> DataFrame:
     """Keys per day of their latest version, with the newest version that the last run had `seen` of them."""
     seen = F.max(F.when(F.col("landed_on") <= last_run, F.col("updated_at")))
-    keys = sources.raw(table).groupBy(*TABLES[table].key).agg(F.max("updated_at").alias("updated_at"), seen.alias("seen"))
+    versions = sources.raw(table).groupBy(*TABLES[table].key)
+    keys = versions.agg(F.max("updated_at").alias("updated_at"), seen.alias("seen"))
     is_changed = ~F.col("updated_at").eqNullSafe(F.col("seen"))
     return keys.groupBy(F.lit(table).alias("table_name"), "updated_at", is_changed.alias("is_changed")).agg(
         F.count("*").alias("keys"), F.max("seen").alias("seen")
     )
 
 
+def landing_delays(spark: SparkSession, source: Source, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """How many days the rows of each change log take to land, which tells how long a lookback must be."""
+    sources = Sources.open(spark, source)
+    delay = boundary_diff("day", "updated_at", "landed_on").alias("days")
+    change_logs = [table for table, declared in TABLES.items() if declared.change_log]
+    by_delay = (
+        stack(sources.raw(table).select(F.lit(table).alias("table_name"), delay) for table in change_logs)
+        .groupBy("table_name", "days")
+        .count()
+    )
+    table = Window.partitionBy("table_name")
+    covers_most = F.sum("count").over(table.orderBy("days")) * 100 >= F.sum("count").over(table) * 99
+    return (
+        by_delay.withColumn("covers_most", covers_most)
+        .groupBy("table_name")
+        .agg(
+            F.sum("count").alias("row_count"),
+            or_zero(F.sum(F.when(F.col("days") > lookback_days, F.col("count")))).alias("late_rows"),
+            F.min(F.when(F.col("covers_most"), F.col("days"))).alias("p99_days"),
+            F.max("days").alias("max_days"),
+        )
+    )
+
+
 def reconcile_bookings_to_contracts(spark: SparkSession, source: Source) -> DataFrame:
     """Won deals without a contract, contracts without a won deal, and first contracts that differ from their deal.
 

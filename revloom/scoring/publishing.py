@@ -15,7 +15,7 @@ from revloom.scoring.scorer import score_queries
 from revloom.sources.csv_files import QUERY_LOG_FIELDS
 from revloom.sources.raw import Source, Sources
 from revloom.storage.scratch import materialize
-from revloom.storage.tables import Store, Table
+from revloom.storage.tables import ByPeriod, Store, Table
 
 # The layout of a document's comment header.
 HEADER_TITLE = "VQR VERIFIED QUERY"
@@ -52,6 +52,7 @@ def draft_documents(log: DataFrame, publication: Publication) -> DataFrame:
         "total_score",
         "eligible",
         F.lit(publication.scored_at).alias("scored_at"),
+        F.lit(publication.scored_at.date()).alias("scored_on"),
         *[F.when(F.col("eligible"), value).alias(name) for name, value in drafted.items()],
     )
 
@@ -90,10 +91,15 @@ def rejections(drafts: DataFrame) -> DataFrame:
     return drafts.where(~is_publishable()).select("query_id", "total_score", status)
 
 
+def verified_table(store: Store) -> Table:
+    """The verified store. New documents are appended; an update rewrites only the day that held the old one."""
+    return store.table("verified_queries", ByPeriod("scored_on", "day"))
+
+
 def store_documents(drafts: DataFrame, verified: Table) -> None:
     """Create or update the documents of publishable drafts. Should two ids give one path, the smaller id has it."""
-    documents = drafts.select("path", "query_id", "total_score", "scored_at", "document", "checksum")
-    verified.upsert(first_rows(documents, ["path"], ["query_id"]), ["path"])
+    documents = drafts.select("path", "query_id", "total_score", "scored_at", "scored_on", "document", "checksum")
+    verified.replace_keys(documents.select("path"), first_rows(documents, ["path"], ["query_id"]))
 
 
 def publish_queries(log: DataFrame, store: Store, publication: Publication = DEFAULT_PUBLICATION) -> DataFrame:
@@ -101,7 +107,7 @@ def publish_queries(log: DataFrame, store: Store, publication: Publication = DEF
 
     Returns each query's `status` (pushed, updated, skipped or error) and its document as read back from the store.
     """
-    verified = store.table("verified_queries")
+    verified = verified_table(store)
     drafts = materialize(draft_documents(log, publication))
     publishable = drafts.where(is_publishable())
     rejected = rejections(drafts).withColumns({name: F.lit(None).cast("string") for name in ("path", "document")})

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -12,7 +12,7 @@ from revloom.functions.text import normalize_sql
 from revloom.operators.ranking import number_rows
 from revloom.scoring import signals
 from revloom.scoring.rules import DEFAULT_RULES, SIGNALS, STOP_WORDS, ScoringRules
-from revloom.scoring.scorer import band, failed_signals, scores_by_query
+from revloom.scoring.scorer import band, eligible_queries, failed_signals, score_queries, scores_by_query
 from revloom.sources.raw import Source, Sources
 
 
@@ -49,6 +49,27 @@ def score_summary(
     return scores.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
 
 
+def signal_failure_summary(spark: SparkSession, source: Source, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
+    """For each signal: the queries that fail it, and those among them that fixing it alone would make eligible."""
+
+    def summary(signal: str) -> Column:
+        would_pass = ~F.col("eligible") & (F.col("total_score") + rules.weights[signal] >= rules.threshold)
+        return F.struct(
+            F.lit(signal).alias("signal_name"),
+            F.count_if(~F.col(signal)).alias("failed_queries"),
+            F.count_if(~F.col(signal) & would_pass).alias("one_fix_away"),
+        )
+
+    scores = scores_by_query(_log(spark, source), rules, *SIGNALS, "total_score", "eligible")
+    return scores.agg(F.array(*map(summary, SIGNALS)).alias("summaries")).select(F.inline("summaries"))
+
+
+def eligible_query_list(spark: SparkSession, source: Source, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
+    """The queries fit for publishing, each once, with their question, SQL and score."""
+    eligible = eligible_queries(score_queries(_log(spark, source), rules))
+    return eligible.select("query_id", "prompt", "query_text", "execution_status", "total_score").distinct()
+
+
 def scan_cost_by_score_band(spark: SparkSession, source: Source, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
     """What each compute warehouse scanned and returned for good and poor queries, month by month."""
     volumes = ("bytes_scanned", "rows_produced")
@@ -65,7 +86,8 @@ def large_table_filter_audit(spark: SparkSession, source: Source, rules: Scoring
     """Which queries name which large tables, and whether they have a WHERE or ON anywhere."""
     sql = F.col("sql")
     large_table = F.explode(signals.large_tables_named(sql, rules.large_tables)).alias("large_table")
-    return _normalized(spark, source).select("query_id", large_table, signals.has_filter(sql).alias("has_filter")).distinct()
+    has_filter = signals.has_filter(sql).alias("has_filter")
+    return _normalized(spark, source).select("query_id", large_table, has_filter).distinct()
 
 
 def table_reference_audit(spark: SparkSession, source: Source) -> DataFrame:
@@ -88,20 +110,26 @@ def prompt_keyword_match(
     spark: SparkSession, source: Source, rules: ScoringRules = DEFAULT_RULES, stop_words: Sequence[str] = STOP_WORDS
 ) -> DataFrame:
     """How many of its prompt's keywords each query's SQL picks up, with all keywords and without the stop words."""
+    def measures(prefix: str) -> list[Column]:
+        prompt_stems = F.col(f"{prefix}stems")
+        return [
+            F.size(prompt_stems).alias(f"{prefix}keyword_count"),
+            signals.matched_stems(prompt_stems, F.col("sql_stems")).alias(f"{prefix}matched_count"),
+        ]
+
+    def with_verdict(prefix: str) -> list[Column]:
+        keywords, matched = F.col(f"{prefix}keyword_count"), F.col(f"{prefix}matched_count")
+        passed = signals.table_names_match_prompt(keywords, matched, rules.min_keyword_percent)
+        return [keywords, matched, passed.alias(f"{prefix}passed")]
+
     stems = _log(spark, source).select(
         "query_id",
-        F.array_distinct(signals.stems(F.upper("query_text"))).alias("sql_stems"),
+        signals.stem_text(F.upper("query_text")).alias("sql_stems"),
         signals.stems(F.upper("prompt")).alias("stems"),
         signals.stems(F.upper("prompt"), stop_words).alias("content_stems"),
     )
-    counts, verdicts = [], []
-    for prefix in ("", "content_"):
-        keywords, matched = f"{prefix}keyword_count", f"{prefix}matched_count"
-        prompt_stems = F.col(f"{prefix}stems")
-        counts += [F.size(prompt_stems).alias(keywords), signals.matched_stems(prompt_stems, F.col("sql_stems")).alias(matched)]
-        passed = signals.table_names_match_prompt(F.col(keywords), F.col(matched), rules.min_keyword_percent)
-        verdicts += [keywords, matched, passed.alias(f"{prefix}passed")]
-    return stems.select("query_id", *counts).distinct().select("query_id", *verdicts)
+    measured = stems.select("query_id", *measures(""), *measures("content_")).distinct()
+    return measured.select("query_id", *with_verdict(""), *with_verdict("content_"))
 
 
 def _log(spark: SparkSession, source: Source) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revloom.functions.text import normalize_sql, or_empty
+from revloom.operators.columns import with_computed
 from revloom.scoring import signals
 from revloom.scoring.rules import DEFAULT_RULES, SIGNALS, ScoringRules
 
@@ -20,7 +21,7 @@ def score_queries(log: DataFrame, rules: ScoringRules = DEFAULT_RULES) -> DataFr
             {
                 "large_tables": signals.large_tables_named(sql, rules.large_tables),
                 "tables": signals.tables_read(sql),
-                "_sql_stems": F.array_distinct(signals.stems(sql)),
+                "_sql_stems": signals.stem_text(sql),
                 "_prompt_stems": signals.stems(F.upper("prompt"), rules.stop_words),
             }
         )
@@ -31,18 +32,17 @@ def score_queries(log: DataFrame, rules: ScoringRules = DEFAULT_RULES) -> DataFr
             }
         )
     )
-    outcomes = F.struct(
-        signals.no_cross_join(sql).alias("no_cross_join"),
-        signals.filters_on_large_tables(sql, F.col("large_tables")).alias("filters_on_large_tables"),
-        signals.fully_qualified_names(F.col("tables")).alias("fully_qualified_names"),
-        signals.table_names_match_prompt(
+    outcomes = {
+        "no_cross_join": signals.no_cross_join(sql),
+        "filters_on_large_tables": signals.filters_on_large_tables(sql, F.col("large_tables")),
+        "fully_qualified_names": signals.fully_qualified_names(F.col("tables")),
+        "table_names_match_prompt": signals.table_names_match_prompt(
             F.col("keyword_count"), F.col("matched_count"), rules.min_keyword_percent
-        ).alias("table_names_match_prompt"),
-        signals.no_select_star(sql).alias("no_select_star"),
-        signals.execution_success(F.col("execution_status")).alias("execution_success"),
-    )
-    # Filters are not pushed through a generator. A later filter on the score would otherwise repeat every pattern.
-    judged = evidence.select("*", F.inline(F.array(outcomes))).drop("_sql", "_sql_stems", "_prompt_stems")
+        ),
+        "no_select_star": signals.no_select_star(sql),
+        "execution_success": signals.execution_success(F.col("execution_status")),
+    }
+    judged = with_computed(evidence, outcomes).drop("_sql", "_sql_stems", "_prompt_stems")
     total_score = sum(_points(name, rules) for name in SIGNALS)
     return judged.withColumns({"total_score": total_score, "eligible": total_score >= rules.threshold})
 

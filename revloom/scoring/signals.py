@@ -48,14 +48,19 @@ def stems(upper_text: Column, stop_words: Sequence[str] = ()) -> Column:
     return F.transform(content, lambda word: F.substring(word, 1, STEM_LENGTH))
 
 
-def matched_stems(prompt_stems: Column, sql_stems: Column) -> Column:
+def stem_text(upper_text: Column) -> Column:
+    """A text's stems with spaces between them, which is quicker to search than a list."""
+    return F.concat_ws(" ", stems(upper_text))
+
+
+def matched_stems(prompt_stems: Column, sql_stem_text: Column) -> Column:
     """How many of the prompt's stems the SQL has too.
 
-    Pass `sql_stems` as a named column. Using it outside the lambda as well keeps the optimizer from moving its
+    Pass `sql_stem_text` as a named column. Using it outside the lambda as well keeps the optimizer from moving its
     computation inside, where it would be repeated for every keyword.
     """
-    shared = F.filter(prompt_stems, lambda stem: F.array_contains(sql_stems, stem))
-    return F.when(F.size(sql_stems) > 0, F.size(shared)).otherwise(0)
+    shared = F.filter(prompt_stems, lambda stem: F.contains(sql_stem_text, stem))
+    return F.when(sql_stem_text != "", F.size(shared)).otherwise(0)
 
 
 def no_cross_join(sql: Column) -> Column:

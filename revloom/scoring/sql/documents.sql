@@ -16,6 +16,6 @@ WITH verdicts AS (
             repeat('=', 60)] AS header
     FROM {{scoring/scored_log}} JOIN verdicts USING (query_id)
 )
-SELECT *, array_to_string(list_transform(header, lambda line: '-- ' || regexp_replace(line, '[\r\n]+', ' ', 'g')), chr(10))
-              || chr(10) || chr(10) || sql_text || chr(10) AS document
+SELECT *, list_transform(header, lambda line: '-- ' || regexp_replace(line, '[\r\n]+', ' ', 'g')) AS comments,
+       array_to_string(comments || ['', sql_text, ''], chr(10)) AS document
 FROM parts

@@ -10,6 +10,7 @@ SELECT *,
        list_filter(keywords, lambda word: contains(spaced_words, ' ' || word[:4])) AS matched
 FROM (
     SELECT DISTINCT *,
-           regexp_replace(upper(replace(coalesce(query_text, ''), 'ß', 'ss')), '[\t-\r\x{85}\p{Z}]+', ' ', 'g') AS sql_upper
+           regexp_replace(upper(replace(coalesce(query_text, ''), 'ß', 'ss')), '[\t-\r\x{85}\p{Z}]+', ' ', 'g')
+               AS sql_upper
     FROM query_log
 )

@@ -67,6 +67,5 @@ def _read_query_export(spark: SparkSession, path: str) -> DataFrame:
     absent = [name for name in QUERY_LOG_FIELDS if name not in rows.columns]
     if required := [name for name in absent if name not in QUERY_LOG_FALLBACKS]:
         raise ValueError(f"the export {path} has no column {' or '.join(required)}")
-    return rows.select(
-        *[(F.lit(QUERY_LOG_FALLBACKS[name]) if name in absent else or_empty(name)).alias(name) for name in QUERY_LOG_FIELDS]
-    )
+    completed = rows.withColumns({name: F.lit(QUERY_LOG_FALLBACKS[name]) for name in absent})
+    return completed.select(*[or_empty(name).alias(name) for name in QUERY_LOG_FIELDS])

@@ -14,6 +14,7 @@ from revloom.operators.ranking import latest_rows
 from revloom.session import run_together
 from revloom.sources.schemas import TABLES
 from revloom.storage.scratch import materialize
+from revloom.storage.tables import Table
 
 
 def current_rows(table: str, raw: DataFrame) -> DataFrame:
@@ -45,10 +46,23 @@ class Sources(Mapping[str, DataFrame]):
 
     @classmethod
     def open(cls, spark: SparkSession, source: Source) -> Sources:
-        """Open a folder that holds `<table>.parquet` for each table. Tables already opened pass through."""
+        """Open a folder that holds `<table>.parquet` for each table, or the store that extracts were loaded into.
+
+        Sources that are already open pass through, so every entry point takes either.
+        """
         if isinstance(source, Sources):
             return source
-        return cls(lambda table: spark.read.schema(TABLES[table].schema).parquet(f"{source}/{table}.parquet"))
+
+        def read(table: str) -> DataFrame:
+            reader, loaded = spark.read.schema(TABLES[table].schema), Table(spark, f"{source}/{table}")
+            return loaded.read() if loaded.exists() else reader.parquet(f"{source}/{table}.parquet")
+
+        return cls(read)
+
+    @classmethod
+    def of(cls, **tables: DataFrame) -> Sources:
+        """Use DataFrames that are already at hand."""
+        return cls(tables.__getitem__)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> Sources:

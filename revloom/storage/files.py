@@ -9,7 +9,8 @@ class Folder:
     """A folder on the cluster's file system. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_type = spark._jvm.org.apache.hadoop.fs.Path
+        self.path = path
+        self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_type(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -38,7 +39,4 @@ class Folder:
         finally:
             stream.close()
         if self.has(name) or not self._fs.rename(draft, self._path_type(self._path, name)):
-            raise FileExistsError(f"{name} already exists in {self._path.toString()}")
-
-    def remove_at_exit(self) -> None:
-        self._fs.deleteOnExit(self._path)
+            raise FileExistsError(f"{name} already exists in {self.path}")

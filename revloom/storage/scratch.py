@@ -1,6 +1,8 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +32,36 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The copy is in a new folder of its own, and is removed when the application ends.
     """
+    copy, folder = _write_copy(rows)
+    folder.remove_at_exit()
+    return copy
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but the copy goes at the end of the block, so that a long stream does not pile them up."""
+    copy, folder = _write_copy(rows)
+    try:
+        yield copy
+    finally:
+        folder.remove()
+
+
+def _write_copy(rows: DataFrame) -> tuple[DataFrame, "_ScratchFolder"]:
     spark = rows.sparkSession
-    path = new_folder(spark, "scratch")
-    rows.write.parquet(path)
-    Folder(spark, path).remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _ScratchFolder(spark)
+    rows.write.parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path), folder
+
+
+class _ScratchFolder(Folder):
+    """A folder with a fresh name of its own: the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, new_folder(spark, "scratch"))
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._fs.deleteOnExit(self._path)

@@ -23,16 +23,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from revloom.functions.dates import period_start
-from revloom.operators.merging import schema_changes, sync_columns, upsert
+from revloom.operators.merging import merge_rows, schema_changes, sync_columns
 from revloom.operators.ranking import latest_rows
 from revloom.session import literal_rows
 from revloom.storage.files import Folder
-from revloom.storage.scratch import materialize, new_folder
+from revloom.storage.scratch import materialized, new_folder
 
 log = logging.getLogger(__name__)
 
 Notes = Mapping[str, str]
-DEFAULT_PARTITION = "default"
+
+# Spark's name for the partition of null values. It also holds all rows of a table without a layout.
+DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _POINTER_LOCK = Lock()
 
 
@@ -43,8 +45,8 @@ class ByPeriod:
     column: str
     grain: str
 
-    def label(self) -> Column:
-        return F.coalesce(period_start(self.column, self.grain).cast("string"), F.lit(DEFAULT_PARTITION))
+    def period(self) -> Column:
+        return period_start(self.column, self.grain)
 
 
 @dataclass(frozen=True)
@@ -118,10 +120,16 @@ class Table:
         """Append `rows` as the partition named `batch`. A replay of the batch replaces it."""
         self._point(rows.schema, self._write(rows, batch), [batch], None)
 
-    def upsert(
-        self, batch: DataFrame, keys: Sequence[str], stale: DataFrame | None = None, notes: Notes | None = None
-    ) -> None:
-        """Merge a batch as `operators.merging.upsert` does, rewriting only partitions that hold a replaced key.
+    def upsert(self, batch: DataFrame, keys: Sequence[str], notes: Notes | None = None) -> None:
+        """Replace the stored rows that share a key with the batch, and add the rest of the batch."""
+        if not self.exists():
+            self.replace(batch, notes)
+            return
+        with materialized(batch) as rows:
+            self.replace_keys(rows.select(*keys), rows, notes)
+
+    def replace_keys(self, stale: DataFrame, batch: DataFrame, notes: Notes | None = None) -> None:
+        """Drop the rows whose key is in `stale` and add the batch. Only partitions that lose a row are rewritten.
 
         A batch with other columns rewrites the whole table, which takes on the batch's schema.
         """
@@ -129,15 +137,14 @@ class Table:
             self.replace(batch, notes)
         elif changes := schema_changes(stored := self.read(), batch):
             log.info("%s takes on a new schema: %s", self.path, changes)
-            self.replace(upsert(sync_columns(stored, batch), batch, keys, stale), notes)
+            self.replace(merge_rows(sync_columns(stored, batch), stale, batch), notes)
         else:
-            batch = materialize(batch)
-            touched = self._partitions_holding(batch if stale is None else stale, keys)
-            self.replace_partitions(upsert(self.read(touched), batch, keys, stale), touched, notes)
+            touched = self._partitions_holding(stale)
+            self.replace_partitions(merge_rows(self.read(touched), stale, batch) if touched else batch, touched, notes)
 
     def keep_latest(self, batch: DataFrame, keys: Sequence[str], version: Sequence[str]) -> list[str]:
         """Merge a batch in which a stored row gives way only to a later version. Returns the partitions merged."""
-        touched = self._partitions_holding(batch, keys)
+        touched = self._partitions_holding(batch.select(*keys))
         rivals = self.read(touched).unionByName(batch) if self.exists() else batch
         self.replace_partitions(latest_rows(rivals, keys, version), touched)
         return touched
@@ -146,14 +153,15 @@ class Table:
         """Those of `rows` whose key the table does not hold."""
         return rows.join(self.read(), list(keys), "left_anti").select(*rows.columns) if self.exists() else rows
 
-    def _partitions_holding(self, rows: DataFrame, keys: Sequence[str]) -> list[str]:
-        if self.layout is None:
-            return [DEFAULT_PARTITION]
-        if self.layout.column not in keys:
+    def _partitions_holding(self, keys: DataFrame) -> list[str]:
+        """Where rows with these keys are. If the layout does not follow from the key, the key columns are searched."""
+        rows = keys
+        if self.layout is None or self.layout.column not in keys.columns:
             if not self.exists():
                 return []
-            rows = self.read().join(rows.select(*keys).distinct(), list(keys), "left_semi")
-        return [label for (label,) in rows.select(self.layout.label()).distinct().collect()]
+            rows = self.read().join(keys.distinct(), keys.columns, "left_semi")
+        period = self.layout.period() if self.layout else F.lit(None)
+        return [str(start or DEFAULT_PARTITION) for (start,) in rows.select(period).distinct().collect()]
 
     def _write(self, rows: DataFrame, batch: str | None = None) -> list[str]:
         write_id = uuid4().hex
@@ -163,7 +171,7 @@ class Table:
             rows.write.save(f"{self.path}/data/{folder}", **options)
             return [folder]
         target = f"{self.path}/data/{write_id}"
-        rows.withColumn("part", self.layout.label()).write.save(target, partitionBy="part", **options)
+        rows.withColumn("part", self.layout.period()).write.save(target, partitionBy="part", **options)
         return [f"{write_id}/{name}" for name in Folder(self.spark, target).names() if name.startswith("part=")]
 
     def _pointer(self) -> _Pointer:
@@ -171,7 +179,9 @@ class Table:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
         return _Pointer(**json.loads(self._versions.read_text(f"{version}.json")))
 
-    def _point(self, schema: StructType, added: list[str], dropped: Collection[str] | None, notes: Notes | None) -> None:
+    def _point(
+        self, schema: StructType, added: list[str], dropped: Collection[str] | None, notes: Notes | None
+    ) -> None:
         """Add the next pointer. `dropped` names the partitions that go; None stands for all of them."""
         with _POINTER_LOCK:
             version, kept = self.version(), []

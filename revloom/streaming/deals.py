@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from revloom.functions.money import total
 from revloom.metrics.deals import close_quarter, is_open
-from revloom.storage.scratch import materialize
+from revloom.storage.scratch import materialized
 from revloom.storage.tables import Store
 from revloom.streaming.runner import Landing, start_stream
 
@@ -20,9 +20,9 @@ def start_open_deals(landing: Landing, store: Store) -> StreamingQuery:
     """
     open_deals, totals = store.table("open_deals"), store.table("open_deal_totals")
 
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        changed = materialize(changed)
-        open_deals.upsert(changed.where("is_open").drop("is_open"), ["opportunity_id"], stale=changed)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with materialized(batch) as changed:
+            open_deals.replace_keys(changed.select("opportunity_id"), changed.where("is_open").drop("is_open"))
         groups = open_deals.read().groupBy("stage_name", "close_quarter")
         totals.replace(groups.agg(F.count("*").alias("deal_count"), total("amount").alias("open_amount")))
 

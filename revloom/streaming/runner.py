@@ -10,12 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 from revloom.sources.schemas import TABLES
 from revloom.storage.tables import Store
 
-# State lives on disk, and each batch uploads only its changes. A session's own choice of these stands.
+# State lives on disk, a batch uploads only its changes, and keys are not counted. A session's own choice stands.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

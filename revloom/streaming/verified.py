@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from revloom.scoring import publishing
 from revloom.scoring.publishing import DEFAULT_PUBLICATION, Publication
 from revloom.session import run_together
-from revloom.storage.scratch import materialize
+from revloom.storage.scratch import materialized
 from revloom.storage.tables import Store
 from revloom.streaming.runner import Landing, start_stream
 
@@ -24,14 +24,15 @@ def start_query_publishing(
     Documents carry the time of their batch. A query that comes again unchanged is written to neither table, so a
     batch normally only appends.
     """
-    verified, skipped = store.table("verified_queries"), store.table("skipped_queries")
+    verified, skipped = publishing.verified_table(store), store.table("skipped_queries")
 
     def handle(log: DataFrame, batch_id: int) -> None:
-        drafts = materialize(publishing.draft_documents(log, replace(publication, scored_at=datetime.now(timezone.utc))))
-        changed = verified.not_stored(drafts.where(publishing.is_publishable()), ["path", "checksum"])
-        unlogged = skipped.not_stored(publishing.rejections(drafts), ["query_id", "total_score"])
-        log_skipped = partial(skipped.append, unlogged.withColumn("batch_id", F.lit(batch_id).cast("long")))
-        run_together(store.spark, [partial(publishing.store_documents, changed, verified), log_skipped])
+        now = replace(publication, scored_at=datetime.now(timezone.utc))
+        with materialized(publishing.draft_documents(log, now)) as drafts:
+            changed = verified.not_stored(drafts.where(publishing.is_publishable()), ["path", "checksum"])
+            unlogged = skipped.not_stored(publishing.rejections(drafts), ["query_id", "total_score"])
+            log_skipped = partial(skipped.append, unlogged.withColumn("batch_id", F.lit(batch_id).cast("long")))
+            run_together(store.spark, [partial(publishing.store_documents, changed, verified), log_skipped])
 
     return start_stream("query_publishing", landing.read(store.spark, "query_log"), handle, landing, store)
 

@@ -15,6 +15,7 @@ from revloom.defaults import FIRST_REVENUE_MONTH, LOOKBACK_DAYS, REPORT_DAY
 from revloom.functions.dates import load_stamp, month_start
 from revloom.operators.merging import changed_since
 from revloom.sources.raw import Sources
+from revloom.storage.scratch import materialized
 from revloom.storage.tables import ByPeriod, Store, Table
 from revloom.warehouse import models, staging
 from revloom.warehouse.revenue import revenue_spans
@@ -54,7 +55,7 @@ def load_fact_opportunities(sources: Sources, accounts: DataFrame, store: Store,
 
     if (is_recent := _recent_changes(table, run)) is None:
         return table.replace(build(raw), run.notes())
-    table.upsert(build(raw.where(is_recent)), ["opportunity_id"], notes=run.notes())
+    table.upsert(build(raw.where(is_recent)), ["opportunity_id"], run.notes())
     return table.read()
 
 
@@ -68,7 +69,7 @@ def load_fact_usage(sources: Sources, accounts: DataFrame, store: Store, run: Ru
 
     if (is_recent := _recent_changes(table, run)) is None:
         return table.replace(build(raw), run.notes())
-    table.upsert(build(raw.where(is_recent)), ["workspace_id", "snapshot_date"], notes=run.notes())
+    table.upsert(build(raw.where(is_recent)), ["workspace_id", "snapshot_date"], run.notes())
     return table.read()
 
 
@@ -93,8 +94,9 @@ def load_fact_arr(sources: Sources, accounts: DataFrame, store: Store, run: Run)
         F.col("through_month") > month_start(F.lit(previous["report_day"]))
     )
     extended = revenue_spans(contracts.where(~is_recent), run.first_month, run.report_day).where(is_uncovered)
-    rebuilt = staging.stage_contracts(raw.where(is_recent)).unionByName(extended.select(*contracts.columns))
-    table.upsert(build(rebuilt), ["contract_id"], stale=rebuilt, notes=run.notes())
+    changed = staging.stage_contracts(raw.where(is_recent))
+    with materialized(changed.unionByName(extended.select(*changed.columns))) as rebuilt:
+        table.replace_keys(rebuilt.select("contract_id"), build(rebuilt), run.notes())
     return table.read()
 
 

@@ -17,10 +17,34 @@ from revloom.warehouse.loads import Run
 FactLoad = Callable[[Sources, DataFrame, Store, Run], DataFrame]
 
 
+def stage_accounts(spark: SparkSession, source: Source) -> DataFrame:
+    """Publish the view `stg_accounts`: each account once, in its latest version."""
+    return staging.publish_view(Sources.open(spark, source), "stg_accounts")
+
+
+def stage_leads(spark: SparkSession, source: Source) -> DataFrame:
+    """Publish the view `stg_leads`: each lead once."""
+    return staging.publish_view(Sources.open(spark, source), "stg_leads")
+
+
+def stage_opportunities(spark: SparkSession, source: Source) -> DataFrame:
+    """Publish the view `stg_opportunities`: each deal once, in its latest version."""
+    return staging.publish_view(Sources.open(spark, source), "stg_opportunities")
+
+
+def stage_contracts(spark: SparkSession, source: Source) -> DataFrame:
+    """Publish the view `stg_contracts`: each contract once, in its latest version."""
+    return staging.publish_view(Sources.open(spark, source), "stg_contracts")
+
+
+def stage_usage(spark: SparkSession, source: Source) -> DataFrame:
+    """Publish the view `stg_usage`: each workspace snapshot once, as last corrected."""
+    return staging.publish_view(Sources.open(spark, source), "stg_usage")
+
+
 def stage_support_tickets(spark: SparkSession, source: Source) -> DataFrame:
     """Publish the view `stg_tickets`: each ticket with its response minutes, resolution hours and resolved flag."""
-    tickets = staging.stage_tickets(Sources.open(spark, source).raw("support_tickets"))
-    return staging.publish_view(tickets, "stg_tickets")
+    return staging.publish_view(Sources.open(spark, source), "stg_tickets")
 
 
 def account_lead_conversion(spark: SparkSession, source: Source) -> DataFrame:

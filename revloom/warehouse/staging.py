@@ -42,19 +42,20 @@ def with_ticket_measures(tickets: DataFrame) -> DataFrame:
     )
 
 
-def staging_models(sources: Sources) -> dict[str, DataFrame]:
-    """The six staging models by view name."""
-    return {
-        "stg_accounts": stage_accounts(sources.raw("accounts")),
-        "stg_leads": stage_leads(sources.raw("leads")),
-        "stg_opportunities": stage_opportunities(sources.raw("opportunities")),
-        "stg_contracts": stage_contracts(sources.raw("contracts")),
-        "stg_usage": stage_usage(sources.raw("platform_usage")),
-        "stg_tickets": stage_tickets(sources.raw("support_tickets")),
-    }
-
-
-def publish_view(model: DataFrame, name: str) -> DataFrame:
-    """Expose a model to the session's SQL users without storing it, and return the view."""
-    model.createOrReplaceTempView(name)
-    return model.sparkSession.table(name)
+# Each view's raw table and model.
+VIEWS = {
+    "stg_accounts": ("accounts", stage_accounts),
+    "stg_leads": ("leads", stage_leads),
+    "stg_opportunities": ("opportunities", stage_opportunities),
+    "stg_contracts": ("contracts", stage_contracts),
+    "stg_usage": ("platform_usage", stage_usage),
+    "stg_tickets": ("support_tickets", stage_tickets),
+}
+
+
+def publish_view(sources: Sources, view: str) -> DataFrame:
+    """Expose a staging model to the session's SQL users without storing it, and return it."""
+    table, stage = VIEWS[view]
+    model = stage(sources.raw(table))
+    model.createOrReplaceTempView(view)
+    return model

@@ -21,7 +21,7 @@ def sorted_rows(rows: Iterable[Iterable]) -> list[tuple]:
     """Rows in a fixed order, in which floats count last, so that tiny differences do not reorder them."""
 
     def order(row: tuple) -> list:
-        exact = [(value is not None, value if value is not None and not isinstance(value, float) else 0) for value in row]
+        exact = [(value is not None, 0 if value is None or isinstance(value, float) else value) for value in row]
         return [exact, [value for value in row if isinstance(value, float)]]
 
     return sorted(map(tuple, rows), key=order)
@@ -32,13 +32,25 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted_rows(zip(*[column.to_pylist() for column in table.columns]))
 
 
-def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
-    """The same column names, types and rows, repeats included."""
+def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> int:
+    """The same column names, types and rows, repeats included. Returns the number of rows."""
     actual, expected = result.toArrow(), run_sql(folder, sql)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     for got, wanted in zip(rows_of(actual), rows_of(expected)):
         assert all(map(_same, got, wanted)), f"got {got}, expected {wanted}"
     assert actual.num_rows == expected.num_rows
+    return actual.num_rows
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan; once the DataFrame has been collected, as adaptive execution ran it."""
+    return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def assert_scalable_plan(result: DataFrame) -> None:
+    """No all-pairs join, and no row passes through Python."""
+    plan = plan_of(result)
+    assert not [step for step in ("Cartesian", "NestedLoop", "Python", "InPandas", "ExistingRDD") if step in plan]
 
 
 def _same(got, wanted) -> bool:
