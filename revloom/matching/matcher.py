@@ -27,16 +27,16 @@ def with_best_columns(questions: DataFrame, models: DataFrame, count: int) -> Da
     """Add each question's `model_columns`, the `ordinals` of its best `count` of them, and their `scores` above 0.
 
     Ties go to the earlier column, and so columns that score 0 fill a short list in catalog order. Questions whose
-    model is unknown or has no columns are left out.
+    model is unknown or has no columns get null.
     """
     candidate = F.struct(F.col("match_score").alias("score"), (-F.col("ordinal")).alias("tie"), "ordinal")
     best = F.slice(F.sort_array(F.collect_list(candidate), asc=False), 1, count)
     ranked = relevance(questions, models).where(F.col("match_score") > 0).groupBy("query_id").agg(best.alias("best"))
 
-    usable = models.where(F.size("model_columns") > 0)
-    leading = F.sequence(F.lit(1), F.least(F.size("model_columns"), F.lit(count)))
+    size = F.size("model_columns")
+    leading = F.when(size > 0, F.sequence(F.lit(1), F.least(size, F.lit(count))))
     ordinals = F.slice(F.coalesce(F.array_union("best.ordinal", leading), leading), 1, count)
-    with_model = lookup(questions.join(ranked, "query_id", "left").hint("merge"), usable, "model_id", "inner")
+    with_model = lookup(questions.join(ranked.hint("merge"), "query_id", "left"), models, "model_id")
     return with_model.withColumns({"ordinals": ordinals, "scores": F.col("best.score")}).drop("best")
 
 

@@ -43,5 +43,5 @@ def stage_win_probability(spark: SparkSession, source: Source) -> DataFrame:
 
 def _open_stays(history: DataFrame) -> DataFrame:
     """Every entry into an open stage, once, with the deal's `next` entry into any stage."""
-    entries = with_next(history.distinct(), "opportunity_id", "entered_at", "history_id")
+    entries = with_next(history, "opportunity_id", "entered_at", "history_id")
     return entries.where(~F.col("stage_name").isin(*CLOSED_STAGES))

@@ -1,6 +1,7 @@
 """Building tables that repeat rows, and measuring them without counting the repeats."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from math import prod
 
 from pyspark.sql import Column, DataFrame
@@ -25,32 +26,33 @@ def join_children(
     product are salted: their most numerous kind of child is dealt out over the salts, while the parent and its
     other children are copied to every salt.
     """
-    hot = _salt_plan(key, children, rows_per_piece)
-    every_salt = F.sequence(F.lit(0), F.coalesce(F.col("_salts") - 1, F.lit(0)))
-    joined = (
-        parents.join(hot, key, "left")
-        .withColumn("_salt", F.explode(every_salt))
-        .repartition(shuffle_partitions(parents.sparkSession), key, "_salt")
-    )
+    partitions = shuffle_partitions(parents.sparkSession)
+    hot = hot_keys(_product_sizes(key, children), "_size", rows_per_piece)
+    if hot is None:
+        joined = parents.repartition(partitions, key)
+        return reduce(lambda rows, child: rows.join(child.hint("merge"), key, "left"), children.values(), joined)
+
+    salts = F.ceil(F.least(F.coalesce("_size", F.lit(1)) / rows_per_piece, F.lit(MAX_SALTS))).cast("int")
+    every_salt = F.sequence(F.lit(0), salts - 1)
+    joined = parents.join(hot, key, "left").withColumn("_salt", F.explode(every_salt))
+    joined = joined.repartition(partitions, key, "_salt")
     for child_id, child in children.items():
         is_dealt = F.col("_dealt").eqNullSafe(child_id)
-        own_salt = F.array(F.pmod(F.hash(child_id), "_salts"))
-        salt = F.explode(F.when(is_dealt, own_salt).otherwise(every_salt))
+        salt = F.explode(F.when(is_dealt, F.array(F.pmod(F.hash(child_id), salts))).otherwise(every_salt))
         salted = child.join(hot, key, "left").select(*child.columns, salt.alias("_salt"))
+        joined = joined.join(salted.hint("merge"), [key, "_salt"], "left")
         # A salt that was dealt no child must not pass for a parent without children.
-        joined = joined.join(salted, [key, "_salt"], "left").where(~is_dealt | F.col(child_id).isNotNull())
-    return joined.drop("_salt", "_salts", "_dealt")
+        joined = joined.where(~is_dealt | F.col(child_id).isNotNull())
+    return joined.drop("_salt", "_size", "_dealt")
 
 
-def _salt_plan(key: str, children: Mapping[str, DataFrame], rows_per_piece: int) -> DataFrame:
-    """For each parent that needs splitting: into how many `_salts`, and which kind of child is `_dealt` out."""
+def _product_sizes(key: str, children: Mapping[str, DataFrame]) -> DataFrame:
+    """For each key, the `_size` of its product and its most numerous kind of child, the one to be `_dealt` out."""
     kinds = stack(child.select(key, F.lit(child_id).alias("kind")) for child_id, child in children.items())
     counts = {child_id: F.count_if(F.col("kind") == child_id) for child_id in children}
     tallies = F.array(*[F.struct(count.alias("count"), F.lit(kind).alias("kind")) for kind, count in counts.items()])
     size = prod(F.greatest(count, F.lit(1)).cast("double") for count in counts.values())
-    sizes = kinds.dropna(subset=key).groupBy(key).agg(size.alias("size"), F.array_max(tallies)["kind"].alias("_dealt"))
-    salts = F.ceil(F.least(F.col("size") / rows_per_piece, F.lit(MAX_SALTS))).cast("int")
-    return hot_keys(sizes, key, "size", rows_per_piece).select(key, salts.alias("_salts"), "_dealt")
+    return kinds.dropna(subset=key).groupBy(key).agg(size.alias("_size"), F.array_max(tallies)["kind"].alias("_dealt"))
 
 
 def repeat_rows(rows: DataFrame, times: str, rows_per_piece: int = ROWS_PER_PIECE) -> DataFrame:

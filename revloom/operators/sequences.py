@@ -1,8 +1,9 @@
 """Looking one row ahead in the history of a key."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revloom.functions.money import or_zero
 from revloom.operators.skew import hot_keys
 
 ROWS_PER_BLOCK = 100_000
@@ -10,25 +11,30 @@ MAX_BLOCKS_PER_DAY = 1024
 
 
 def with_next(rows: DataFrame, key: str, day: str, serial: str, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
-    """Add the struct `next`: the key's following row by `day` and then `serial` number, null on its last row.
+    """Each distinct row with the struct `next`: its key's following row by `day` and `serial`, or null on the last.
 
     A long history is cut into consecutive blocks, by day and range of serial numbers, that are sorted in
     different tasks. Each block borrows the first row of the block after it, so no step across a cut is lost.
     """
     fields = F.struct(day, serial, *[name for name in rows.columns if name not in (key, day, serial)])
-    sizes = rows.groupBy(key).agg(
-        F.count("*").alias("_size"), F.min(serial).alias("_low"), F.max(serial).alias("_high")
-    )
+
+    def following(*partition: str) -> Column:
+        return F.lead(fields).over(Window.partitionBy(F.hash(*partition), *partition).orderBy(day, serial))
+
+    extent = [F.count("*").alias("_size"), F.min(serial).alias("_low"), F.max(serial).alias("_high")]
+    long_histories = hot_keys(rows.groupBy(key).agg(*extent), "_size", rows_per_block)
+    if long_histories is None:
+        return rows.distinct().withColumn("next", following(key))
+
+    sized, is_long = rows.join(long_histories, key, "left"), F.col("_size").isNotNull()
     ranges = F.least(F.ceil(F.col("_size") / rows_per_block), F.lit(MAX_BLOCKS_PER_DAY))
-    block = F.struct(day, F.width_bucket(serial, "_low", "_high", ranges).alias("serial_range"))
-    blocked = rows.join(hot_keys(sizes, key, "_size", rows_per_block), key, "left").select(
-        key, F.when(F.col("_size").isNotNull(), block).alias("_block"), fields.alias("_row"), "_size"
-    )
-
-    heads = blocked.where(F.col("_size").isNotNull()).groupBy(key, "_block").agg(F.min("_row").alias("_row"))
-    borrowed = heads.withColumn("_block", F.lag("_block").over(Window.partitionBy(key).orderBy("_block")))
-    together = blocked.select(key, "_block", "_row.*", F.lit(True).alias("_own")).unionByName(
-        borrowed.where(F.col("_block").isNotNull()).select(key, "_block", "_row.*", F.lit(False).alias("_own"))
-    )
-    following = F.lead(fields).over(Window.partitionBy(key, "_block").orderBy(day, serial))
-    return together.withColumn("next", following).where("_own").select(*rows.columns, "next")
+    serial_range = or_zero(F.width_bucket(serial, "_low", "_high", ranges))
+    block = F.unix_date(day).cast("long") * (MAX_BLOCKS_PER_DAY + 2) + serial_range
+    own = sized.select(*rows.columns, F.when(is_long, block).alias("_block"), F.lit(True).alias("_own"))
+
+    heads = sized.where(is_long).groupBy(key, block.alias("_block")).agg(F.min(fields).alias("_head"))
+    block_before = F.lag("_block").over(Window.partitionBy(key).orderBy("_block"))
+    borrowed = heads.select(key, "_head.*", block_before.alias("_block"), F.lit(False).alias("_own"))
+
+    together = own.distinct().unionByName(borrowed.dropna(subset="_block"))
+    return together.withColumn("next", following(key, "_block")).where("_own").select(*rows.columns, "next")

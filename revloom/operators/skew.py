@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revloom.session import literal_rows
+
 # Bounds the broadcast list of hot keys. A key that misses the list holds under 1/10,000 of the work,
 # and is processed whole in the ordinary way.
 MAX_HOT_KEYS = 10_000
@@ -23,6 +25,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.select("*", key_hash).join(table.select("*", key_hash), ["_key_hash", *keys], how).drop("_key_hash")
 
 
-def hot_keys(sizes: DataFrame, key: str, size: str, above: int) -> DataFrame:
-    """The rows of `sizes` (one per key) that are too large for one task, ready to broadcast."""
-    return F.broadcast(sizes.where(F.col(size) > above).orderBy(F.desc(size), key).limit(MAX_HOT_KEYS))
+def hot_keys(sizes: DataFrame, size: str, above: int) -> DataFrame | None:
+    """The rows of `sizes` (one per key) that are too large for one task, ready to broadcast; None if none is."""
+    largest = sizes.where(F.col(size) > above).orderBy(F.desc(size)).take(MAX_HOT_KEYS)
+    return F.broadcast(literal_rows(sizes.sparkSession, largest, sizes.schema)) if largest else None

@@ -1,7 +1,6 @@
 """Whole-warehouse runs: the full build with its views and tests, and the recurring incremental run."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -15,17 +14,11 @@ from revloom.quality.queries import store_model_tests
 from revloom.session import literal_rows, run_together
 from revloom.sources.raw import Source, Sources
 from revloom.storage.tables import Store
-from revloom.warehouse import loads, staging
-from revloom.warehouse.loads import Run
+from revloom.warehouse import staging
+from revloom.warehouse.loads import FACT_LOADS, Run, load_dim_accounts
 from revloom.warehouse.models import lead_conversion
 from revloom.warehouse.revenue import REVENUE_SCALE
 
-FACT_LOADS = {
-    "fact_opportunities": loads.load_fact_opportunities,
-    "fact_arr": loads.load_fact_arr,
-    "fact_usage": loads.load_fact_usage,
-}
-
 # The column whose sum shows that a fact is complete.
 CONTROL_COLUMNS = {"fact_opportunities": "arr_usd", "fact_arr": "arr_usd", "fact_usage": "recipe_runs"}
 
@@ -68,9 +61,9 @@ def run_warehouse(
     """
     store = Store(spark, target)
     run_log = store.table("warehouse_runs")
-    run = Run(run_date, lookback_days=lookback_days, full_refresh=full_refresh)
-    label = f"{run_log.version() + 1}: {run_date}, {'full' if full_refresh else f'{lookback_days} days back'}"
-    models = _load_models(Sources.open(spark, source).landed_by(run_date), store, replace(run, label=label))
+    label = f"run {run_log.version() + 1} of {run_date}, {lookback_days=}, {full_refresh=}"
+    run = Run(run_date, lookback_days=lookback_days, full_refresh=full_refresh, label=label)
+    models = _load_models(Sources.open(spark, source).landed_by(run_date), store, run)
 
     by_model = _model_rows(spark, models, "updated_at").groupBy(F.lit(run_date).alias("run_date"), "model_name")
     run_log.append(
@@ -96,7 +89,7 @@ def _load_models(sources: Sources, store: Store, run: Run) -> dict[str, DataFram
         return not run.label or store.table(model).notes().get("run") != run.label
 
     if is_due("dim_accounts"):
-        loads.load_dim_accounts(sources, store, run)
+        load_dim_accounts(sources, store, run)
     accounts = store.read("dim_accounts")
     due = [partial(load, sources, accounts, store, run) for fact, load in FACT_LOADS.items() if is_due(fact)]
     run_together(store.spark, due)

@@ -24,14 +24,16 @@ def score_query_log(
 ) -> DataFrame:
     """Score the table `query_log` of `source`, or else the given CSV exports, and store it as `query_scores`.
 
-    Logs how many queries were scored and how many are eligible, and returns the stored scores.
+    Returns the stored scores. The numbers of all and of eligible queries are logged and kept in `query_score_counts`.
     """
     if (source is None) == (not csv_exports):
         raise ValueError("give either a source or CSV exports")
     queries = read_query_log(spark, *csv_exports) if csv_exports else Sources.open(spark, source).raw("query_log")
     scores = scores_by_query(queries, rules, *SIGNALS, "total_score", "eligible")
-    stored = Store(spark, target).table("query_scores").replace(scores)
-    log.info("scored %d queries, of which %d are eligible", *stored.agg(F.count("*"), F.count_if("eligible")).first())
+    store = Store(spark, target)
+    stored = store.table("query_scores").replace(scores)
+    counts = stored.agg(F.count("*").alias("total_queries"), F.count_if("eligible").alias("eligible_queries"))
+    log.info("scored %d queries, of which %d are eligible", *store.table("query_score_counts").replace(counts).first())
     return stored
 
 

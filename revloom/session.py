@@ -12,12 +12,18 @@ from pyspark.sql.types import ArrayType, StructType
 
 Result = TypeVar("Result")
 
-# Results do not depend on these. Adaptive execution is what splits the hot keys of `lookup` joins.
+# Results do not depend on any of these.
 RECOMMENDED_SETTINGS = {
+    # Adaptive execution is what splits the hot keys of `lookup` joins.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Jobs of many short queries spend much of their time planning and compiling.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
 MAX_CONCURRENT_JOBS = 8

@@ -19,7 +19,6 @@ from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from revloom.functions.dates import period_start
@@ -40,14 +39,22 @@ _POINTER_LOCK = Lock()
 
 @dataclass(frozen=True)
 class ByPeriod:
-    """Partitioning by the calendar period of a date column, which keeps the number of partitions small."""
+    """Partitioning by the calendar period of a date column, which keeps the number of partitions small.
+
+    Every task writes a file to each period that it has rows for. Where a write spans many periods, `gather` first
+    shuffles the rows by period, in evenly sized pieces, to avoid a mass of small files.
+    """
 
     column: str
     grain: str
+    gather: bool = False
 
     def period(self) -> Column:
         return period_start(self.column, self.grain)
 
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        return [str(start or DEFAULT_PARTITION) for (start,) in rows.select(self.period()).distinct().collect()]
+
 
 @dataclass(frozen=True)
 class _Pointer:
@@ -149,19 +156,21 @@ class Table:
         self.replace_partitions(latest_rows(rivals, keys, version), touched)
         return touched
 
-    def not_stored(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Those of `rows` whose key the table does not hold."""
-        return rows.join(self.read(), list(keys), "left_anti").select(*rows.columns) if self.exists() else rows
+    def not_stored(self, rows: DataFrame, keys: Sequence[str], partitions: Collection[str] | None = None) -> DataFrame:
+        """Those of `rows` whose key is not in the table, or not in the given partitions of it."""
+        if not self.exists():
+            return rows
+        return rows.join(self.read(partitions), list(keys), "left_anti").select(*rows.columns)
 
     def _partitions_holding(self, keys: DataFrame) -> list[str]:
         """Where rows with these keys are. If the layout does not follow from the key, the key columns are searched."""
-        rows = keys
-        if self.layout is None or self.layout.column not in keys.columns:
-            if not self.exists():
-                return []
-            rows = self.read().join(keys.distinct(), keys.columns, "left_semi")
-        period = self.layout.period() if self.layout else F.lit(None)
-        return [str(start or DEFAULT_PARTITION) for (start,) in rows.select(period).distinct().collect()]
+        if self.layout is None:
+            return [DEFAULT_PARTITION]
+        if self.layout.column in keys.columns:
+            return self.layout.partitions_of(keys)
+        if not self.exists():
+            return []
+        return self.layout.partitions_of(self.read().join(keys.distinct(), keys.columns, "left_semi"))
 
     def _write(self, rows: DataFrame, batch: str | None = None) -> list[str]:
         write_id = uuid4().hex
@@ -170,8 +179,10 @@ class Table:
             folder = f"{write_id}/part={batch or DEFAULT_PARTITION}"
             rows.write.save(f"{self.path}/data/{folder}", **options)
             return [folder]
-        target = f"{self.path}/data/{write_id}"
-        rows.withColumn("part", self.layout.period()).write.save(target, partitionBy="part", **options)
+        target, parted = f"{self.path}/data/{write_id}", rows.withColumn("part", self.layout.period())
+        if self.layout.gather:
+            parted = parted.hint("rebalance", "part")
+        parted.write.save(target, partitionBy="part", **options)
         return [f"{write_id}/{name}" for name in Folder(self.spark, target).names() if name.startswith("part=")]
 
     def _pointer(self) -> _Pointer:

@@ -8,37 +8,24 @@ from revloom.functions.dates import period_start
 from revloom.storage.tables import ByPeriod, Store
 from revloom.streaming.runner import Landing, start_stream
 
-ACTIVITY_KEY = ("workspace_id", "activity_date")
 
+def start_workspace_activity(landing: Landing, store: Store, grain: str = "week") -> StreamingQuery:
+    """Keep `workspace_activity`, the exact runs and distinct users per workspace and day, current after every batch.
 
-def daily_activity(events: DataFrame) -> DataFrame:
-    """Exact runs and distinct users per workspace and day, on a table or a stream.
-
-    An event is split into a sighting of its run and one of its user. Repeated sightings are dropped and the rest
-    are counted, so state is many small keys, spread evenly even if one workspace has most of the events.
+    An event or its repeat must count rightly however late it comes, so no watermark could ever expire stream state.
+    Instead the table `workspace_runs` holds each run once, partitioned by `grain`. A batch appends its new runs, and
+    only the partitions that it touches are read and recounted; older history costs nothing.
     """
-    nothing = F.lit(None)
-    run = F.struct("run_id", nothing.alias("user_id"))
-    user = F.struct(nothing.alias("run_id"), "user_id")
-    return (
-        events.select("workspace_id", period_start("ts", "day").alias("activity_date"), F.inline(F.array(run, user)))
-        .dropna(how="all", subset=["run_id", "user_id"])
-        .dropDuplicates()
-        .groupBy(*ACTIVITY_KEY)
-        .agg(F.count("run_id").alias("run_count"), F.count("user_id").alias("active_users"))
-    )
-
-
-def start_workspace_activity(landing: Landing, store: Store) -> StreamingQuery:
-    """Keep the table `workspace_activity` current, merging only the workspace days that a batch changed.
-
-    There is no watermark, because an event or its repeat must count rightly however late it comes. The state
-    therefore keeps one small key per run; it is held on disk, and a batch touches only its own keys.
-    """
-    table = store.table("workspace_activity", ByPeriod("activity_date", "month"))
-
-    def handle(changed_days: DataFrame, batch_id: int) -> None:
-        table.upsert(changed_days, ACTIVITY_KEY)
-
-    counts = daily_activity(landing.read(store.spark, "run_events"))
-    return start_stream("workspace_activity", counts, handle, landing, store)
+    layout = ByPeriod("activity_date", grain, gather=True)
+    runs, activity = store.table("workspace_runs", layout), store.table("workspace_activity", layout)
+
+    def handle(events: DataFrame, batch_id: int) -> None:
+        touched = layout.partitions_of(events)
+        runs.append(runs.not_stored(events.distinct(), ["run_id"], touched))
+        days = runs.read(touched).groupBy("workspace_id", "activity_date")
+        counts = days.agg(F.count("*").alias("run_count"), F.count_distinct("user_id").alias("active_users"))
+        activity.replace_partitions(counts, touched)
+
+    day = period_start("ts", "day").alias("activity_date")
+    events = landing.read(store.spark, "run_events").select("run_id", "workspace_id", "user_id", day)
+    return start_stream("workspace_activity", events, handle, landing, store)

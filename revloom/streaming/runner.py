@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -18,6 +19,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_SETTINGS_LOCK = Lock()
 
 
 @dataclass(frozen=True)
@@ -48,7 +50,8 @@ def start_stream(
     """
     trigger = {"processingTime": landing.interval} if landing.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
-    with _fallback_settings(store.spark, STATE_SETTINGS):
+    one_state_store_per_core = {"spark.sql.shuffle.partitions": str(store.spark.sparkContext.defaultParallelism)}
+    with _SETTINGS_LOCK, _fallback_settings(store.spark, STATE_SETTINGS | one_state_store_per_core):
         return writer.option("checkpointLocation", store.path(f"checkpoints/{name}")).start()
 
 

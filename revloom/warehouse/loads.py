@@ -100,6 +100,9 @@ def load_fact_arr(sources: Sources, accounts: DataFrame, store: Store, run: Run)
     return table.read()
 
 
+FACT_LOADS = {"fact_opportunities": load_fact_opportunities, "fact_arr": load_fact_arr, "fact_usage": load_fact_usage}
+
+
 def _recent_changes(table: Table, run: Run) -> Column | None:
     """The filter of an incremental load, or None if the fact is to be built whole.
 

@@ -1,6 +1,5 @@
 """Entry points that build or refresh one warehouse model. `revloom.plans.warehouse` runs them all together."""
 
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +13,6 @@ from revloom.storage.tables import Store
 from revloom.warehouse import loads, models, staging
 from revloom.warehouse.loads import Run
 
-FactLoad = Callable[[Sources, DataFrame, Store, Run], DataFrame]
-
 
 def stage_accounts(spark: SparkSession, source: Source) -> DataFrame:
     """Publish the view `stg_accounts`: each account once, in its latest version."""
@@ -75,8 +72,7 @@ def build_dim_accounts(spark: SparkSession, source: Source, target: str | None =
 
 def build_fact_opportunities(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Store the whole opportunity fact, and return it as stored."""
-    run = Run(full_refresh=True)
-    return _load(loads.load_fact_opportunities, Sources.open(spark, source), Store(spark, target), run)
+    return _load("fact_opportunities", Sources.open(spark, source), Store(spark, target), Run(full_refresh=True))
 
 
 def build_fact_arr(
@@ -88,40 +84,46 @@ def build_fact_arr(
 ) -> DataFrame:
     """Store the whole recurring-revenue fact, from `first_month` through the month of `report_day`."""
     run = Run(report_day, first_month, full_refresh=True)
-    return _load(loads.load_fact_arr, Sources.open(spark, source), Store(spark, target), run)
+    return _load("fact_arr", Sources.open(spark, source), Store(spark, target), run)
 
 
 def build_fact_usage(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Store the whole platform usage fact, and return it as stored."""
-    return _load(loads.load_fact_usage, Sources.open(spark, source), Store(spark, target), Run(full_refresh=True))
+    return _load("fact_usage", Sources.open(spark, source), Store(spark, target), Run(full_refresh=True))
 
 
 def refresh_fact_opportunities(
     spark: SparkSession, source: Source, target: str | None = None, first_run: date = PREVIOUS_CLOSE
 ) -> DataFrame:
-    """Store the opportunity fact as it stood on `first_run`, then merge the changes made since."""
-    return _catch_up(loads.load_fact_opportunities, Sources.open(spark, source), Store(spark, target), first_run)
+    """Merge recently changed deals into the stored fact. If there is none, it starts as it stood on `first_run`."""
+    return _refresh("fact_opportunities", Sources.open(spark, source), Store(spark, target), first_run, Run())
 
 
 def refresh_fact_arr(
-    spark: SparkSession, source: Source, target: str | None = None, first_run: date = PREVIOUS_CLOSE
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    first_run: date = PREVIOUS_CLOSE,
+    report_day: date = REPORT_DAY,
 ) -> DataFrame:
-    """Store the revenue fact as it stood on `first_run`, then replace changed contracts and add the new months."""
-    return _catch_up(loads.load_fact_arr, Sources.open(spark, source), Store(spark, target), first_run)
+    """Replace changed contracts and add new months. If no fact is stored, it starts as it stood on `first_run`."""
+    return _refresh("fact_arr", Sources.open(spark, source), Store(spark, target), first_run, Run(report_day))
 
 
 def refresh_fact_usage(
     spark: SparkSession, source: Source, target: str | None = None, first_run: date = PREVIOUS_CLOSE
 ) -> DataFrame:
-    """Store the usage fact as it stood on `first_run`, then merge the new and corrected snapshots."""
-    return _catch_up(loads.load_fact_usage, Sources.open(spark, source), Store(spark, target), first_run)
+    """Merge new and corrected snapshots into the fact. If none is stored, it starts as it stood on `first_run`."""
+    return _refresh("fact_usage", Sources.open(spark, source), Store(spark, target), first_run, Run())
 
 
-def _load(load: FactLoad, sources: Sources, store: Store, run: Run) -> DataFrame:
+def _load(fact: str, sources: Sources, store: Store, run: Run) -> DataFrame:
     """Load one fact on its own, and return its stored rows without their load time."""
-    return load(sources, staging.stage_accounts(sources.raw("accounts")), store, run).drop("loaded_at")
+    accounts = staging.stage_accounts(sources.raw("accounts"))
+    return loads.FACT_LOADS[fact](sources, accounts, store, run).drop("loaded_at")
 
 
-def _catch_up(load: FactLoad, sources: Sources, store: Store, first_run: date) -> DataFrame:
-    _load(load, sources.landed_by(first_run), store, Run(first_run, full_refresh=True))
-    return _load(load, sources, store, Run())
+def _refresh(fact: str, sources: Sources, store: Store, first_run: date, run: Run) -> DataFrame:
+    if not store.table(fact).exists():
+        _load(fact, sources.landed_by(first_run), store, Run(first_run))
+    return _load(fact, sources, store, run)

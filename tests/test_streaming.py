@@ -59,23 +59,23 @@ def test_verified_query_stream(run_with_outage, awkward, store):
     assert_matches_sql(store.read("skipped_queries").select("query_id", "total_score"), awkward, skipped)
 
 
-def test_workspace_activity_stream(spark, run_with_outage, awkward, store):
+def test_workspace_activity_stream(run_with_outage, awkward, store):
     run_with_outage(start_workspace_activity, "run_events", "workspace_activity")
     sql = """
         SELECT workspace_id, ts::DATE AS activity_date, count(DISTINCT run_id) AS run_count,
                count(DISTINCT user_id) AS active_users
         FROM run_events GROUP BY ALL"""
     assert_matches_sql(store.read("workspace_activity"), awkward, sql)
-    assert [key for key in STATE_SETTINGS if spark.conf.get(key, None)] == []
 
 
-def test_open_deal_stream(run_with_outage, awkward, store):
+def test_open_deal_stream(spark, run_with_outage, awkward, store):
     run_with_outage(start_open_deals, "opportunities", "open_deal_totals")
     sql = f"""
         SELECT stage_name, date_trunc('quarter', close_date)::DATE AS close_quarter, count(*) AS deal_count,
                coalesce(sum(amount), 0) AS open_amount
         FROM ({crosscheck_sql("metrics/open_deals")}) GROUP BY ALL"""
     assert_matches_sql(store.read("open_deal_totals"), awkward, sql)
+    assert [key for key in STATE_SETTINGS if spark.conf.get(key, None)] == []
 
 
 def test_a_closed_deal_leaves_the_totals_and_a_late_old_version_does_not_bring_it_back(tmp_path, landing, store):

@@ -65,6 +65,12 @@ def test_the_lookback_excludes_a_change_exactly_on_its_limit(spark, tables):
     assert rows_of(fact.select("opportunity_id")) == [("inside",), ("stored",)]
 
 
+def test_repeating_a_refresh_changes_nothing(spark, awkward, store):
+    first = rows_of(queries.refresh_fact_opportunities(spark, awkward, store.root))
+    assert rows_of(queries.refresh_fact_opportunities(spark, awkward, store.root)) == first
+    assert store.table("fact_opportunities").version() == 3
+
+
 def test_refreshing_revenue_drops_stale_months_and_adds_the_new_one(spark, tables):
     contracts = [
         contract("running", "2024-10-01", "2025-10-01"),
