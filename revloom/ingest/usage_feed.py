@@ -14,6 +14,7 @@ from revloom.ingest.usage_records import ASSET_KEY, ASSET_KINDS, ASSET_VERSION,
 from revloom.ingest.watermarks import ControlTable
 from revloom.operators.quarantine import quarantine
 from revloom.operators.ranking import latest_rows
+from revloom.operators.skew import spread
 from revloom.operators.stacking import stack
 from revloom.session import run_together
 from revloom.sources.raw import Source, Sources
@@ -26,7 +27,7 @@ BY_WEEK = ByPeriod("usage_date", "week")
 @contextmanager
 def split_feed(feed: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
     """The good records with typed fields, and the bad ones with their reason and payload. Parses the feed once."""
-    with materialized(judge_records(feed)) as judged:
+    with materialized(judge_records(spread(feed, "record_id"))) as judged:
         good, bad = quarantine(judged)
         yield good.drop("payload"), bad.select("record_id", "fetched_at", "reason", "payload")
 
@@ -51,7 +52,7 @@ def daily_connection_counts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _winning_records(feed: DataFrame) -> DataFrame:
-    good, _ = quarantine(judge_records(feed))
+    good, _ = quarantine(judge_records(spread(feed, "record_id")))
     return latest_rows(good, ASSET_KEY, ASSET_VERSION)
 
 

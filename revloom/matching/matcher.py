@@ -8,7 +8,7 @@ from revloom.functions.text import find_all, word_tokens
 from revloom.matching.relevance import pruned_relevance, relevance
 from revloom.operators.columns import with_computed
 from revloom.operators.ranking import top_per_key
-from revloom.operators.skew import lookup
+from revloom.operators.skew import lookup, spread
 from revloom.scoring.rules import DEFAULT_RULES, ScoringRules
 from revloom.scoring.scorer import eligible_queries, score_queries
 from revloom.session import shuffle_partitions
@@ -105,7 +105,7 @@ def missed_columns(
 
 def _column_uses(sources: Sources, count: int, rules: ScoringRules) -> DataFrame:
     """One row per eligible query and `entry` of its model that its SQL names, and whether the entry `is_found`."""
-    verified = eligible_queries(score_queries(sources.raw("query_log"), rules))
+    verified = eligible_queries(score_queries(spread(sources.raw("query_log"), "query_id"), rules))
     identifiers = F.array_distinct(find_all(F.upper("query_text"), "[A-Z0-9_]+"))
     questions = logged_questions(verified.withColumn("identifiers", identifiers), "identifiers")
     upper_names = F.transform("model_columns", lambda entry: F.upper(entry["column_name"]))

@@ -1,4 +1,4 @@
-"""Joining on keys of very uneven weight."""
+"""Keeping tasks evenly loaded when keys or files are not."""
 
 from collections.abc import Sequence
 
@@ -29,3 +29,10 @@ def hot_keys(sizes: DataFrame, size: str, above: int) -> DataFrame | None:
     """The rows of `sizes` (one per key) that are too large for one task, ready to broadcast; None if none is."""
     largest = sizes.where(F.col(size) > above).orderBy(F.desc(size)).take(MAX_HOT_KEYS)
     return F.broadcast(literal_rows(sizes.sparkSession, largest, sizes.schema)) if largest else None
+
+
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Deal a scan out by `key` if it has too few file splits to occupy all cores, ahead of costly work on each row."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    is_narrow = 0 < len(scan.inputFiles()) < cores and scan.rdd.getNumPartitions() < cores
+    return scan.repartition(cores, key) if is_narrow else scan

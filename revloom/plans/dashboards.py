@@ -5,17 +5,18 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from revloom.defaults import REPORT_DAY
 from revloom.metrics import adoption, deals, revenue, stages, support
-from revloom.operators.stacking import stack
 from revloom.session import literal_rows, run_together
 from revloom.sources.raw import Source, Sources
+from revloom.sources.schemas import EXTRACTS
 from revloom.storage.tables import Store
 
 Metric = Callable[[SparkSession, Sources], DataFrame]
 
+SOURCE_TABLES = (*EXTRACTS, "stage_history", "owner_targets", "run_events")
+
 # The change logs that four or five metrics each need in their latest state.
 SHARED_TABLES = ("opportunities", "support_tickets")
 
@@ -58,15 +59,16 @@ def refresh_dashboards(
     Every table is replaced on its own, so a refresh that stops leaves each one readable and can be run again.
     """
     store = Store(spark, target)
-    sources = Sources.open(spark, source).pinned(SHARED_TABLES)
+    sources = Sources.open(spark, source).pinned(SOURCE_TABLES, SHARED_TABLES)
     dashboards = dashboard_metrics(report_day)
-    tables = {name: metric(spark, sources) for metrics in dashboards.values() for name, metric in metrics.items()}
-    stored = run_together(spark, [partial(store.table(name).replace, rows) for name, rows in tables.items()])
 
-    listed = literal_rows(
-        spark,
-        [(name, dashboard) for dashboard, metrics in dashboards.items() for name in metrics],
-        "metric string, dashboard string",
-    )
-    counts = stack(rows.select(F.lit(name).alias("metric")) for name, rows in zip(tables, stored)).groupBy("metric")
-    return listed.join(counts.agg(F.count("*").alias("row_count")), "metric", "left").fillna(0, "row_count")
+    def refresh(name: str, metric: Metric) -> int:
+        return store.table(name).replace(metric(spark, sources)).count()
+
+    steps = {
+        (name, dashboard): partial(refresh, name, metric)
+        for dashboard, metrics in dashboards.items()
+        for name, metric in metrics.items()
+    }
+    report = [(*table, rows) for table, rows in zip(steps, run_together(spark, steps.values()))]
+    return literal_rows(spark, report, "metric string, dashboard string, row_count long")

@@ -6,10 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revloom.operators.skew import spread
 from revloom.scoring.rules import DEFAULT_RULES, SIGNALS, ScoringRules
-from revloom.scoring.scorer import recommendation, score_queries, scores_by_query, signal_breakdown
+from revloom.scoring.scorer import open_log, recommendation, score_queries, scores_by_query, signal_breakdown
 from revloom.sources.csv_files import QUERY_LOG_FIELDS, read_query_log
-from revloom.sources.raw import Source, Sources
+from revloom.sources.raw import Source, current_rows
 from revloom.storage.tables import Store
 
 log = logging.getLogger(__name__)
@@ -28,7 +29,7 @@ def score_query_log(
     """
     if (source is None) == (not csv_exports):
         raise ValueError("give either a source or CSV exports")
-    queries = read_query_log(spark, *csv_exports) if csv_exports else Sources.open(spark, source).raw("query_log")
+    queries = spread(read_query_log(spark, *csv_exports), "query_id") if csv_exports else open_log(spark, source)
     scores = scores_by_query(queries, rules, *SIGNALS, "total_score", "eligible")
     store = Store(spark, target)
     stored = store.table("query_scores").replace(scores)
@@ -41,7 +42,7 @@ def export_score_breakdown(
     spark: SparkSession, source: Source, target: str | None = None, rules: ScoringRules = DEFAULT_RULES
 ) -> DataFrame:
     """Export every query with its advice and nested signals as JSON Lines, and read it back, one row per signal."""
-    records = score_queries(Sources.open(spark, source).latest("query_log"), rules).select(
+    records = score_queries(current_rows("query_log", open_log(spark, source)), rules).select(
         *QUERY_LOG_FIELDS,
         "total_score",
         "eligible",

@@ -11,9 +11,9 @@ from revloom.functions.text import single_line, slug, strip
 from revloom.operators.ranking import first_rows
 from revloom.operators.stacking import stack
 from revloom.scoring.rules import DEFAULT_RULES, FULL_SCORE, SIGNALS, ScoringRules
-from revloom.scoring.scorer import score_queries
+from revloom.scoring.scorer import open_log, score_queries
 from revloom.sources.csv_files import QUERY_LOG_FIELDS
-from revloom.sources.raw import Source, Sources
+from revloom.sources.raw import Source, current_rows
 from revloom.storage.scratch import materialize
 from revloom.storage.tables import ByPeriod, Store, Table
 
@@ -47,7 +47,7 @@ def draft_documents(log: DataFrame, publication: Publication) -> DataFrame:
         "document": verified_document(publication.scored_at),
         "checksum": F.xxhash64(*QUERY_LOG_FIELDS, *SIGNALS, "total_score"),
     }
-    return score_queries(log.dropDuplicates(["query_id"]), publication.rules).select(
+    return score_queries(current_rows("query_log", log), publication.rules).select(
         "query_id",
         "total_score",
         "eligible",
@@ -131,7 +131,7 @@ def publish_verified_queries(
     backlog_before: date = QUARTER_START,
 ) -> DataFrame:
     """Publish the backlog of queries that started before a day, then the whole log, and return the second outcome."""
-    log, store = Sources.open(spark, source).raw("query_log"), Store(spark, target)
+    log, store = open_log(spark, source), Store(spark, target)
     publish_queries(log.where(F.col("start_time") < F.lit(backlog_before).cast("timestamp_ntz")), store, publication)
     return publish_queries(log, store, publication)
 
@@ -140,7 +140,7 @@ def preview_verified_queries(
     spark: SparkSession, source: Source, publication: Publication = DEFAULT_PUBLICATION
 ) -> DataFrame:
     """Dry run: the path, document and short preview that each eligible query would get. Writes nothing."""
-    return draft_documents(Sources.open(spark, source).raw("query_log"), publication).select(
+    return draft_documents(open_log(spark, source), publication).select(
         "query_id",
         F.when(F.col("eligible"), "dry_run").otherwise("skipped").alias("status"),
         "path",

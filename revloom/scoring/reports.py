@@ -12,13 +12,13 @@ from revloom.functions.text import normalize_sql
 from revloom.operators.ranking import number_rows
 from revloom.scoring import signals
 from revloom.scoring.rules import DEFAULT_RULES, SIGNALS, STOP_WORDS, ScoringRules
-from revloom.scoring.scorer import band, eligible_queries, failed_signals, score_queries, scores_by_query
-from revloom.sources.raw import Source, Sources
+from revloom.scoring.scorer import band, eligible_queries, failed_signals, open_log, score_queries, scores_by_query
+from revloom.sources.raw import Source
 
 
 def rank_scored_queries(spark: SparkSession, source: Source, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
     """Every query with its place by score, its verdict and band, and what it must fix to be published."""
-    scores = scores_by_query(_log(spark, source), rules, *SIGNALS, "total_score", "eligible")
+    scores = scores_by_query(open_log(spark, source), rules, *SIGNALS, "total_score", "eligible")
     return number_rows(scores, [F.desc("total_score"), "query_id"]).select(
         "place",
         "query_id",
@@ -45,7 +45,7 @@ def score_summary(
         )
         for threshold in thresholds
     ]
-    scores = scores_by_query(_log(spark, source), rules, "total_score", "execution_success")
+    scores = scores_by_query(open_log(spark, source), rules, "total_score", "execution_success")
     return scores.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
 
 
@@ -60,20 +60,20 @@ def signal_failure_summary(spark: SparkSession, source: Source, rules: ScoringRu
             F.count_if(~F.col(signal) & would_pass).alias("one_fix_away"),
         )
 
-    scores = scores_by_query(_log(spark, source), rules, *SIGNALS, "total_score", "eligible")
+    scores = scores_by_query(open_log(spark, source), rules, *SIGNALS, "total_score", "eligible")
     return scores.agg(F.array(*map(summary, SIGNALS)).alias("summaries")).select(F.inline("summaries"))
 
 
 def eligible_query_list(spark: SparkSession, source: Source, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
     """The queries fit for publishing, each once, with their question, SQL and score."""
-    eligible = eligible_queries(score_queries(_log(spark, source), rules))
+    eligible = eligible_queries(score_queries(open_log(spark, source), rules))
     return eligible.select("query_id", "prompt", "query_text", "execution_status", "total_score").distinct()
 
 
 def scan_cost_by_score_band(spark: SparkSession, source: Source, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
     """What each compute warehouse scanned and returned for good and poor queries, month by month."""
     volumes = ("bytes_scanned", "rows_produced")
-    scores = scores_by_query(_log(spark, source), rules, "warehouse_name", "start_time", "total_score", *volumes)
+    scores = scores_by_query(open_log(spark, source), rules, "warehouse_name", "start_time", "total_score", *volumes)
     groups = scores.groupBy("warehouse_name", month_start("start_time").alias("start_month"), band(rules).alias("band"))
     return groups.agg(
         F.count("*").alias("query_count"),
@@ -122,7 +122,7 @@ def prompt_keyword_match(
         passed = signals.table_names_match_prompt(keywords, matched, rules.min_keyword_percent)
         return [keywords, matched, passed.alias(f"{prefix}passed")]
 
-    stems = _log(spark, source).select(
+    stems = open_log(spark, source).select(
         "query_id",
         signals.stem_text(F.upper("query_text")).alias("sql_stems"),
         signals.stems(F.upper("prompt")).alias("stems"),
@@ -132,9 +132,5 @@ def prompt_keyword_match(
     return measured.select("query_id", *with_verdict(""), *with_verdict("content_"))
 
 
-def _log(spark: SparkSession, source: Source) -> DataFrame:
-    return Sources.open(spark, source).raw("query_log")
-
-
 def _normalized(spark: SparkSession, source: Source) -> DataFrame:
-    return _log(spark, source).select("query_id", normalize_sql("query_text").alias("sql"))
+    return open_log(spark, source).select("query_id", normalize_sql("query_text").alias("sql"))

@@ -1,12 +1,19 @@
 """From signals to scores, bands and advice. Scoring is a projection: it shuffles nothing."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revloom.functions.text import normalize_sql, or_empty
 from revloom.operators.columns import with_computed
+from revloom.operators.skew import spread
 from revloom.scoring import signals
 from revloom.scoring.rules import DEFAULT_RULES, SIGNALS, ScoringRules
+from revloom.sources.raw import Source, Sources
+
+
+def open_log(spark: SparkSession, source: Source) -> DataFrame:
+    """The raw query log, on enough tasks for the pattern matching that follows."""
+    return spread(Sources.open(spark, source).raw("query_log"), "query_id")
 
 
 def score_queries(log: DataFrame, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:

@@ -6,7 +6,7 @@ A file with quoted line breaks cannot be split, so Spark reads each in one task:
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructField, StructType
 
@@ -33,10 +33,16 @@ def read_extract(spark: SparkSession, path: str, schema: str) -> DataFrame:
     declared = StructType.fromDDL(schema)
     decimals = [field for field in declared if isinstance(field.dataType, DecimalType)]
     widened = StructType([StructField(field.name, _WIDE_DECIMAL) if field in decimals else field for field in declared])
-    rows = spark.read.schema(widened).options(**_STRICT_CSV).csv(path)
+    rows = _reader(spark, path).schema(widened).csv(path)
     return rows.withColumns({field.name: _narrowed(field) for field in decimals})
 
 
+def _reader(spark: SparkSession, path: str) -> DataFrameReader:
+    """A strict reader for the line ending that the header has. Left to guess, Spark turns a quoted CRLF into LF."""
+    header = spark.read.text(path, lineSep="\n").first()
+    return spark.read.options(**_STRICT_CSV, lineSep="\r\n" if header and header.value.endswith("\r") else "\n")
+
+
 def _narrowed(field: StructField) -> Column:
     value = F.col(field.name)
     narrow = value.try_cast(field.dataType)
@@ -63,7 +69,7 @@ def read_query_log(spark: SparkSession, *exports: str) -> DataFrame:
 
 
 def _read_query_export(spark: SparkSession, path: str) -> DataFrame:
-    rows = spark.read.options(**_STRICT_CSV).csv(path)
+    rows = _reader(spark, path).csv(path)
     absent = [name for name in QUERY_LOG_FIELDS if name not in rows.columns]
     if required := [name for name in absent if name not in QUERY_LOG_FALLBACKS]:
         raise ValueError(f"the export {path} has no column {' or '.join(required)}")

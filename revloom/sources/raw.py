@@ -90,11 +90,11 @@ class Sources(Mapping[str, DataFrame]):
 
         return Sources(read)
 
-    def pinned(self, tables: Sequence[str]) -> Sources:
-        """The same sources, with the latest rows of `tables` computed once for the queries that share them."""
-        latest = [self.latest(table) for table in tables]
-        computed = run_together(latest[0].sparkSession, [partial(materialize, rows) for rows in latest])
-        return Sources(self.raw, dict(zip(tables, computed)))
+    def pinned(self, tables: Sequence[str], shared: Sequence[str]) -> Sources:
+        """One state of `tables` for several queries. The latest rows of the `shared` ones are computed only once."""
+        opened = {table: self.raw(table) for table in tables}
+        steps = [partial(materialize, self.latest(table)) for table in shared]
+        return Sources(opened.__getitem__, dict(zip(shared, run_together(opened[tables[0]].sparkSession, steps))))
 
 
 Source = str | Sources

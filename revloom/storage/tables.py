@@ -59,6 +59,7 @@ class ByPeriod:
 @dataclass(frozen=True)
 class _Pointer:
     schema: dict
+    layout: str | None
     folders: list[str]
     notes: dict[str, str]
 
@@ -194,11 +195,15 @@ class Table:
         self, schema: StructType, added: list[str], dropped: Collection[str] | None, notes: Notes | None
     ) -> None:
         """Add the next pointer. `dropped` names the partitions that go; None stands for all of them."""
+        layout = self.layout and f"{self.layout.grain} of {self.layout.column}"
         with _POINTER_LOCK:
             version, kept = self.version(), []
             if version and dropped is not None:
-                kept = [folder for folder in self._pointer().folders if _partition_of(folder) not in dropped]
-            pointer = _Pointer(schema.jsonValue(), kept + added, dict(notes or {}))
+                current = self._pointer()
+                if current.layout != layout:
+                    raise ValueError(f"{self.path} is laid out by {current.layout}; only `replace` can change that")
+                kept = [folder for folder in current.folders if _partition_of(folder) not in dropped]
+            pointer = _Pointer(schema.jsonValue(), layout, kept + added, dict(notes or {}))
             self._versions.create_text(f"{version + 1}.json", json.dumps(asdict(pointer)))
 
 

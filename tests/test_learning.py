@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from revloom import Sources
 from revloom.learning import deal_wins, ticket_categories
-from revloom.learning.prompt_topics import NO_TOPIC, cluster_unanswered_prompts
+from revloom.learning.prompt_topics import NO_TOPIC, cluster_unanswered_prompts, unanswered_topic_summary
 from revloom.learning.registry import load_model
 from revloom.scoring.jobs import score_query_log
 from tests.comparing import rows_of
@@ -96,6 +96,13 @@ def test_planted_topics_are_found(spark, tables):
         assert set(label.split(", ")) <= set(themes[number])
 
 
+def test_the_topic_summary_names_the_model_asked_most(spark, tables):
+    asked = [("refunds", "m2"), ("refunds", "m2"), ("refunds", "m1"), ("seats", None), ("seats", None), ("seats", "m1")]
+    log = [{"query_id": str(n), "prompt": prompt, "model_id": model} for n, (prompt, model) in enumerate(asked)]
+    summary = unanswered_topic_summary(spark, tables(query_log=log)).drop("topic_id")
+    assert rows_of(summary) == [("refunds", 3, 50.0, 2, "m2"), ("seats", 3, 50.0, 1, "m1")]
+
+
 @pytest.mark.parametrize("dataset", ["awkward", "empty"])
 def test_every_unanswered_query_gets_one_topic(spark, request, dataset):
     folder = request.getfixturevalue(dataset)

@@ -22,9 +22,10 @@ def write_csv(path, *rows, line_end="\n") -> str:
     return str(path)
 
 
-def test_extract_values_survive(spark, tmp_path):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_extract_values_survive(spark, tmp_path, line_end):
     lines = [[number, name, "TRUE", "-1.50", " 2024-03-10 02:30:00.000001"] for number, name in enumerate(NAMES)]
-    path = write_csv(tmp_path / "t.csv", HEADER, *lines, [99, "", "", "", ""])
+    path = write_csv(tmp_path / "t.csv", HEADER, *lines, [99, "", "", "", ""], line_end=line_end)
     moment = datetime(2024, 3, 10, 2, 30, 0, 1)
     expected = [(number, name or None, True, Decimal("-1.5"), moment) for number, name in enumerate(NAMES)]
     assert rows_of(read_extract(spark, path, SCHEMA)) == [*expected, (99, None, None, None, None)]

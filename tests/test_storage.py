@@ -65,6 +65,12 @@ def test_upsert_takes_on_added_removed_and_retyped_columns(spark, store):
         assert rows_of(table.read()) == [(None, 1, Decimal("1.25")), ("new", 2, Decimal("2.0001"))]
 
 
+def test_a_merge_under_another_layout_is_refused(store, table, rows):
+    with pytest.raises(ValueError, match="month of day"):
+        store.table("facts").upsert(rows((1, JANUARY, 2)), ["id"])
+    assert table.version() == 1
+
+
 def test_replace_keys_can_empty_a_partition(table, rows):
     table.replace_keys(rows((1, None, None)).select("id"), rows())
     assert rows_of(table.read().select("id")) == [(2,), (3,)]
