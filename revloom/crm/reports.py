@@ -11,14 +11,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revloom.crm.wide_table import WideParts, combinations
-from revloom.defaults import REPORT_DAY
-from revloom.functions.dates import month_start, period_start
-from revloom.functions.money import as_total, or_zero
+from revloom.defaults import QUARTER_START, REPORT_DAY
+from revloom.functions import not_null
+from revloom.functions.arithmetic import or_zero
+from revloom.functions.dates import month_start
+from revloom.functions.money import as_total
 from revloom.operators.fanout import distinct_entities, repeat_rows
 from revloom.operators.ranking import top_rows
 from revloom.operators.skew import lookup
 from revloom.operators.stacking import stack
-from revloom.sources.raw import Source, Sources, live_rows
+from revloom.sources.raw import Source, current_rows
 from revloom.warehouse.revenue import revenue_contracts
 
 
@@ -47,11 +49,13 @@ def large_active_contracts(spark: SparkSession, source: Source, above: Decimal =
     return repeat_rows(rows, "repeats")
 
 
-def leads_converted_in_quarter(spark: SparkSession, source: Source, report_day: date = REPORT_DAY) -> DataFrame:
-    """The lead of every wide row whose lead converted in the quarter of `report_day`, repeats included."""
+def leads_converted_between(
+    spark: SparkSession, source: Source, first_day: date = QUARTER_START, last_day: date = REPORT_DAY
+) -> DataFrame:
+    """The lead of every wide row whose lead converted in a period, by default the quarter, repeats included."""
     parts = WideParts.open(spark, source)
-    in_quarter = period_start("converted_date", "quarter") == period_start(F.lit(report_day), "quarter")
-    converted = parts.leads.where(F.col("account_to_lead_conversion") & in_quarter)
+    in_period = F.col("converted_date").between(first_day, last_day)
+    converted = current_rows("leads", parts.lead_copies.where(F.col("account_to_lead_conversion") & in_period))
     accounts = parts.counted(["account_name"], {"deals": parts.deals, "contracts": parts.contracts})
     rows = lookup(converted, accounts, "account_id", "inner").select(
         "lead_id", "account_name", "converted_date", combinations("deals", "contracts").alias("repeats")
@@ -75,9 +79,9 @@ def wide_distinct_counts(spark: SparkSession, source: Source) -> DataFrame:
         F.count("*").alias("total_accounts"),
         F.count_if(F.col("leads") > 0).alias("accounts_with_lead"),
     )
-    by_lead = lookup(_attached_leads(parts.sources), parts.accounts, "account_id", "left_semi").agg(
+    by_lead = lookup(parts.lead_copies, parts.accounts, "account_id", "left_semi").agg(
         distinct_entities("converted_opportunity_id").alias("converted_opportunities"),
-        distinct_entities("account_id", F.col("is_converted")).alias("accounts_with_converted_lead"),
+        distinct_entities("account_id", F.col("account_to_lead_conversion")).alias("accounts_with_converted_lead"),
     )
     counts = (
         "wide_rows",
@@ -92,8 +96,7 @@ def wide_distinct_counts(spark: SparkSession, source: Source) -> DataFrame:
 def account_funnel(spark: SparkSession, source: Source) -> DataFrame:
     """Live accounts, those with a lead, and those with a lead that names an opportunity."""
     parts = WideParts.open(spark, source)
-    leads = _attached_leads(parts.sources)
-    progress = leads.groupBy("account_id").agg(F.count("converted_opportunity_id").alias("deals"))
+    progress = parts.lead_copies.groupBy("account_id").agg(F.count("converted_opportunity_id").alias("deals"))
     return parts.accounts.join(progress, "account_id", "left").agg(
         F.count("*").alias("total_accounts"),
         F.count("deals").alias("accounts_with_leads"),
@@ -101,12 +104,6 @@ def account_funnel(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _attached_leads(sources: Sources) -> DataFrame:
-    """Live leads by the account they became, with their repeats, for measures that repeats do not change."""
-    leads = live_rows(sources.raw("leads")).dropna(subset="converted_account_id")
-    return leads.select(F.col("converted_account_id").alias("account_id"), "is_converted", "converted_opportunity_id")
-
-
 def fanout_safe_amounts(spark: SparkSession, source: Source) -> DataFrame:
     """Deal amounts per account type, summed once per deal, beside the two shortcuts that get it wrong.
 
@@ -151,7 +148,7 @@ def top_accounts_by_tcv(spark: SparkSession, source: Source, count: int = 10) ->
     parts = WideParts.open(spark, source)
     totals = (
         revenue_contracts(parts.contracts)
-        .dropna(subset="total_contract_value")
+        .where(not_null("total_contract_value"))
         .groupBy("account_id")
         .agg(as_total(F.sum("total_contract_value")).alias("total_tcv"))
     )

@@ -12,20 +12,20 @@ from math import prod
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revloom.functions import not_null
 from revloom.functions.dates import load_stamp
 from revloom.operators.fanout import distinct_entities, join_children, sum_once
 from revloom.operators.stacking import stack
-from revloom.sources.raw import Source, Sources
+from revloom.sources.raw import Source, Sources, current_rows, live_rows
 from revloom.storage.tables import Store
 
-COLUMNS = (
-    *("account_id", "account_name", "account_type", "industry", "annual_revenue", "account_created_date"),
-    *("lead_id", "account_to_lead_conversion", "lead_source", "opportunity_from_lead_type", "lead_created_date"),
-    *("converted_date", "opportunity_id", "converted_opportunity_id", "opportunity_name"),
-    *("opportunity_from_account_type", "stage_name", "is_won", "close_date", "arr", "opp_created_date"),
-    *("contract_id", "contract_name", "contract_status", "contract_start_date", "contract_end_date"),
-    "total_contract_value",
-)
+COLUMNS = """
+    account_id account_name account_type industry annual_revenue account_created_date
+    lead_id account_to_lead_conversion lead_source opportunity_from_lead_type lead_created_date converted_date
+    opportunity_id converted_opportunity_id opportunity_name opportunity_from_account_type
+    stage_name is_won close_date arr opp_created_date
+    contract_id contract_name contract_status contract_start_date contract_end_date total_contract_value
+""".split()
 
 
 @dataclass(frozen=True)
@@ -51,7 +51,12 @@ class WideParts:
 
     @property
     def leads(self) -> DataFrame:
-        return self.sources.live("leads").select(
+        return current_rows("leads", self.lead_copies)
+
+    @property
+    def lead_copies(self) -> DataFrame:
+        """The leads with their repeats, which spares a shuffle for measures that repeats do not change."""
+        return live_rows(self.sources.raw("leads").where(not_null("converted_account_id"))).select(
             F.col("converted_account_id").alias("account_id"),
             "lead_id",
             F.col("is_converted").alias("account_to_lead_conversion"),

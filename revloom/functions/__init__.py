@@ -1,5 +1,8 @@
 """Column expressions for dates, money and text. All are built-in Spark functions; none calls Python."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,3 +11,8 @@ ColumnOrName = Column | str
 
 def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
+
+
+def not_null(*names: str) -> Column:
+    """Whether all the columns have a value. Unlike `dropna`, this filter reaches the Parquet scan."""
+    return reduce(and_, [F.isnotnull(name) for name in names])

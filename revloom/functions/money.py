@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from revloom.functions import ColumnOrName, as_column
+from revloom.functions.arithmetic import or_zero
 
 
 def dollars_to_cents(dollars: ColumnOrName) -> Column:
@@ -15,21 +16,6 @@ def cents_to_dollars(cents: ColumnOrName, scale: int = 2) -> Column:
     return (as_column(cents).cast(DecimalType(20, 0)) / 100).cast(DecimalType(18, scale))
 
 
-def div_or_zero(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
-    """Division that gives 0 for a zero divisor; null on either side gives null."""
-    dividend, divisor = as_column(dividend), as_column(divisor)
-    return F.when(divisor != 0, dividend / divisor).when((divisor == 0) & dividend.isNotNull(), 0)
-
-
-def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
-    """`part` / `whole` as a double, null where `whole` is 0 or null."""
-    return F.try_divide(as_column(part).cast("double"), as_column(whole).cast("double"))
-
-
-def or_zero(value: ColumnOrName) -> Column:
-    return F.coalesce(value, F.lit(0))
-
-
 def as_total(amount: ColumnOrName, scale: int = 2) -> Column:
     """Widen an amount to the type in which reports give totals."""
     return as_column(amount).cast(DecimalType(38, scale))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revloom.defaults import DEAL_TRAINING_END
-from revloom.functions.money import or_zero, ratio
+from revloom.functions.arithmetic import or_zero, ratio
 from revloom.learning.registry import save_model
 from revloom.operators.skew import lookup
 from revloom.sources.raw import Source, Sources

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from revloom.functions.money import or_zero
+from revloom.functions.arithmetic import or_zero
 from revloom.functions.text import word_tokens
 from revloom.session import shuffle_partitions
 from revloom.sources.raw import Source, Sources
@@ -49,9 +49,9 @@ def weighted_terms(models: DataFrame) -> DataFrame:
 
     A model is a single source row, so all its statistics fit one task and only the models themselves are shuffled.
     """
-    spread = models.repartition(shuffle_partitions(models.sparkSession), "model_id")
+    by_model = models.repartition(shuffle_partitions(models.sparkSession), "model_id")
     return (
-        term_counts(catalog_columns(spread), ["model_id", "total_columns", "ordinal"], "description")
+        term_counts(catalog_columns(by_model), ["model_id", "total_columns", "ordinal"], "description")
         .withColumn("description_count", F.count("*").over(Window.partitionBy("term", "model_id")).cast("int"))
         .withColumn("weight", F.col("term_count") * idf(F.col("description_count")))
         .withColumn("squared_length", F.sum(F.col("weight") ** 2).over(Window.partitionBy("ordinal", "model_id")))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revloom.functions.money import or_zero, ratio
+from revloom.functions import not_null
+from revloom.functions.arithmetic import or_zero, ratio
 from revloom.functions.text import find_all, word_tokens
 from revloom.matching.relevance import pruned_relevance, relevance
 from revloom.operators.columns import with_computed
@@ -19,7 +20,7 @@ DEFAULT_MATCHES = 10
 
 def logged_questions(log: DataFrame, *extra: str) -> DataFrame:
     """Each query that names a model, once, spread over all tasks because each row grows into many terms."""
-    questions = log.dropna(subset="model_id").select("query_id", "model_id", "prompt", *extra).distinct()
+    questions = log.where(not_null("query_id", "model_id")).select("query_id", "model_id", "prompt", *extra).distinct()
     return questions.repartition(shuffle_partitions(log.sparkSession), "query_id")
 
 
@@ -29,6 +30,7 @@ def with_best_columns(questions: DataFrame, models: DataFrame, count: int) -> Da
     Ties go to the earlier column, and so columns that score 0 fill a short list in catalog order. Questions whose
     model is unknown or has no columns get null.
     """
+    # A question has no more candidates than its model's row has columns.
     candidate = F.struct(F.col("match_score").alias("score"), (-F.col("ordinal")).alias("tie"), "ordinal")
     best = F.slice(F.sort_array(F.collect_list(candidate), asc=False), 1, count)
     ranked = relevance(questions, models).where(F.col("match_score") > 0).groupBy("query_id").agg(best.alias("best"))

@@ -13,7 +13,7 @@ One join on model and term then serves all questions, and pairs that share nothi
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revloom.functions.money import or_zero
+from revloom.functions.arithmetic import or_zero
 from revloom.matching.catalog import catalog_columns, idf, term_counts, weighted_terms
 from revloom.operators.skew import lookup
 from revloom.session import shuffle_partitions

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revloom.defaults import REPORT_DAY
-from revloom.functions.money import or_zero, total
+from revloom.functions.arithmetic import or_zero
+from revloom.functions.money import total
 from revloom.metrics.deals import is_open
 from revloom.operators.stacking import stack
 from revloom.sources.picklists import OPEN_TICKET_STATUSES

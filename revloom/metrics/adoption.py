@@ -1,13 +1,15 @@
 """Product adoption: active users, connections, run volumes and connectors."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revloom.defaults import QUARTER_START
+from revloom.functions import not_null
+from revloom.functions.arithmetic import or_zero
 from revloom.functions.dates import boundary_diff, period_start
-from revloom.functions.money import or_zero
 from revloom.operators.ranking import latest_rows, top_rows
 from revloom.sources.raw import Source, Sources
 from revloom.storage.tables import Store
@@ -86,11 +88,11 @@ def connections_by_workspace(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def run_volume_trend(spark: SparkSession, source: Source) -> DataFrame:
-    """Recipe runs per week and per month, with the change from the previous period that has a snapshot."""
+def run_volume_trend(spark: SparkSession, source: Source, grains: Sequence[str] = ("week", "month")) -> DataFrame:
+    """Recipe runs per period of each grain, with the change from the previous period that has a snapshot."""
     periods = [
         F.struct(F.lit(grain).alias("grain"), period_start("snapshot_date", grain).alias("period_start"))
-        for grain in ("week", "month")
+        for grain in grains
     ]
     previous = F.lag("total_runs").over(Window.partitionBy("grain").orderBy("period_start"))
     return (
@@ -116,6 +118,6 @@ def _snapshot_runs(sources: Sources) -> DataFrame:
 
 def top_connectors(spark: SparkSession, source: Source, count: int = 10) -> DataFrame:
     """The connectors with the most recipe runs, each run counted once."""
-    runs = Sources.open(spark, source).raw("run_events").dropna(subset="connector")
+    runs = Sources.open(spark, source).raw("run_events").where(not_null("connector"))
     connectors = runs.groupBy("connector").agg(F.count_distinct("run_id").alias("run_count"))
     return top_rows(connectors, [F.desc("run_count"), "connector"], count)

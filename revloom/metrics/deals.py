@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revloom.defaults import REPORT_DAY
+from revloom.functions.arithmetic import or_zero, ratio
 from revloom.functions.dates import boundary_diff, period_start
-from revloom.functions.money import as_total, or_zero, ratio, total
+from revloom.functions.money import as_total, total
 from revloom.metrics.targets import targets_by_period
 from revloom.operators.ranking import first_rows
 from revloom.operators.skew import lookup

@@ -11,8 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revloom.defaults import FIRST_REVENUE_MONTH, REPORT_DAY
+from revloom.functions import not_null
+from revloom.functions.arithmetic import or_zero, ratio
 from revloom.functions.dates import month_spine, month_start, shift_date
-from revloom.functions.money import as_total, or_zero, ratio, total
+from revloom.functions.money import as_total, total
 from revloom.metrics.targets import targets_by_period
 from revloom.operators.skew import lookup
 from revloom.operators.stacking import stack
@@ -165,7 +167,7 @@ def _pooled_months(spans: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def _account_steps(sources: Sources, first_month: date, report_day: date) -> DataFrame:
     """Two rows per contract of a known account: a `step` up in its first month, and down after its last."""
-    spans = revenue_spans(sources.latest("contracts"), first_month, report_day).dropna(subset=["account_id", "arr_usd"])
+    spans = revenue_spans(sources.latest("contracts"), first_month, report_day).where(not_null("account_id", "arr_usd"))
     up = F.struct(F.col("from_month").alias("arr_month"), F.col("arr_usd").alias("step"))
     down = F.struct(shift_date("month", 1, "through_month").alias("arr_month"), (-F.col("arr_usd")).alias("step"))
     return spans.select("account_id", F.inline(F.array(up, down)))

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revloom.defaults import REPORT_DAY
+from revloom.functions import not_null
+from revloom.functions.arithmetic import or_zero
 from revloom.functions.dates import boundary_diff
-from revloom.functions.money import or_zero
 from revloom.operators.markov import reach_probability
 from revloom.operators.sequences import with_next
 from revloom.sources.picklists import CLOSED_STAGES, WON_STAGE
@@ -28,7 +29,7 @@ def stage_win_probability(spark: SparkSession, source: Source) -> DataFrame:
 
     Steps back and repeated stages count as moves, and there is no limit on their number.
     """
-    history = Sources.open(spark, source).raw("stage_history").dropna(subset="stage_name")
+    history = Sources.open(spark, source).raw("stage_history").where(not_null("stage_name"))
     moves = materialize(
         _open_stays(history)
         .where(F.col("next").isNotNull())

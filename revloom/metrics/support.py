@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revloom.functions import not_null
+from revloom.functions.arithmetic import ratio
 from revloom.functions.dates import month_start
-from revloom.functions.money import ratio
 from revloom.operators.percentiles import exact_percentiles
 from revloom.sources.raw import Source, Sources
 from revloom.warehouse.staging import with_ticket_measures
@@ -28,14 +29,14 @@ def first_response_percentiles(spark: SparkSession, source: Source) -> DataFrame
         F.struct(F.lit("priority").alias("report_level"), F.col("priority")),
         F.struct(F.lit("overall").alias("report_level"), F.lit(None).alias("priority")),
     )
-    responses = _tickets(spark, source).select(F.inline(groups), "first_response_minutes")
+    responses = with_ticket_measures(_tickets(spark, source)).select(F.inline(groups), "first_response_minutes")
     report = exact_percentiles(responses, ["report_level", "priority"], "first_response_minutes", RESPONSE_PERCENTILES)
     return report.withColumnRenamed("count", "answered_count")
 
 
 def approx_response_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """The median and 95th percentile of minutes to first response per month, estimated in bounded memory."""
-    answered = _tickets(spark, source).dropna(subset="first_response_at")
+    answered = with_ticket_measures(_tickets(spark, source)).where(not_null("first_response_at"))
     estimates = F.percentile_approx("first_response_minutes", list(RESPONSE_PERCENTILES.values()), PERCENTILE_ACCURACY)
     return answered.groupBy(_created_month()).agg(
         F.count("*").alias("answered_count"),
@@ -62,7 +63,7 @@ def escalation_rate(spark: SparkSession, source: Source, priorities: Sequence[st
 
 
 def _tickets(spark: SparkSession, source: Source) -> DataFrame:
-    return with_ticket_measures(Sources.open(spark, source).latest("support_tickets"))
+    return Sources.open(spark, source).latest("support_tickets")
 
 
 def _created_month() -> Column:

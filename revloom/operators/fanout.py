@@ -7,7 +7,7 @@ from math import prod
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revloom.functions import ColumnOrName, as_column
+from revloom.functions import ColumnOrName, as_column, not_null
 from revloom.functions.money import as_total
 from revloom.operators.skew import hot_keys
 from revloom.operators.stacking import stack
@@ -52,7 +52,8 @@ def _product_sizes(key: str, children: Mapping[str, DataFrame]) -> DataFrame:
     counts = {child_id: F.count_if(F.col("kind") == child_id) for child_id in children}
     tallies = F.array(*[F.struct(count.alias("count"), F.lit(kind).alias("kind")) for kind, count in counts.items()])
     size = prod(F.greatest(count, F.lit(1)).cast("double") for count in counts.values())
-    return kinds.dropna(subset=key).groupBy(key).agg(size.alias("_size"), F.array_max(tallies)["kind"].alias("_dealt"))
+    most_numerous = F.array_max(tallies)["kind"]
+    return kinds.where(not_null(key)).groupBy(key).agg(size.alias("_size"), most_numerous.alias("_dealt"))
 
 
 def repeat_rows(rows: DataFrame, times: str, rows_per_piece: int = ROWS_PER_PIECE) -> DataFrame:

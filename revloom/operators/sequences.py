@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revloom.functions.money import or_zero
+from revloom.functions import not_null
+from revloom.functions.arithmetic import or_zero
 from revloom.operators.skew import hot_keys
 
 ROWS_PER_BLOCK = 100_000
@@ -36,5 +37,5 @@ def with_next(rows: DataFrame, key: str, day: str, serial: str, rows_per_block:
     block_before = F.lag("_block").over(Window.partitionBy(key).orderBy("_block"))
     borrowed = heads.select(key, "_head.*", block_before.alias("_block"), F.lit(False).alias("_own"))
 
-    together = own.distinct().unionByName(borrowed.dropna(subset="_block"))
+    together = own.distinct().unionByName(borrowed.where(not_null("_block")))
     return together.withColumn("next", following(key, "_block")).where("_own").select(*rows.columns, "next")

@@ -21,7 +21,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     Spark still broadcasts `table` when it finds it small.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.xxhash64(*[F.col(key).cast("string") for key in keys]).alias("_key_hash")
+    key_hash = F.hash(*[F.col(key).cast("string") for key in keys]).alias("_key_hash")
     return rows.select("*", key_hash).join(table.select("*", key_hash), ["_key_hash", *keys], how).drop("_key_hash")
 
 

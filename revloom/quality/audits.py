@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revloom.defaults import LOOKBACK_DAYS, PREVIOUS_CLOSE
+from revloom.functions.arithmetic import or_zero
 from revloom.functions.dates import boundary_diff
-from revloom.functions.money import or_zero
 from revloom.operators.merging import changed_since
 from revloom.operators.ranking import first_rows
 from revloom.operators.stacking import stack

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revloom.functions.money import or_zero
+from revloom.functions.arithmetic import or_zero
 from revloom.operators.stacking import stack
 from revloom.quality.checks import Tables
 from revloom.session import literal_rows

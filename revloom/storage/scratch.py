@@ -27,41 +27,41 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and read them back, which cuts their lineage and tells the planner their real size.
+class ScratchFolder(Folder):
+    """A folder under a fresh name of its own: the only kind that the library ever removes.
 
-    The copy is in a new folder of its own, and is removed when the application ends.
+    As a context manager it gives its path, and goes at the end of the block.
     """
-    copy, folder = _write_copy(rows)
-    folder.remove_at_exit()
-    return copy
 
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, new_folder(spark, "scratch"))
 
-@contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `materialize`, but the copy goes at the end of the block, so that a long stream does not pile them up."""
-    copy, folder = _write_copy(rows)
-    try:
-        yield copy
-    finally:
-        folder.remove()
+    def __enter__(self) -> str:
+        return self.path
 
+    def __exit__(self, *error) -> None:
+        self._fs.delete(self._path, True)
 
-def _write_copy(rows: DataFrame) -> tuple[DataFrame, "_ScratchFolder"]:
-    spark = rows.sparkSession
-    folder = _ScratchFolder(spark)
-    rows.write.parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path), folder
+    def remove_at_exit(self) -> None:
+        """Keep what has been written until the application ends."""
+        self._fs.deleteOnExit(self._path)
 
 
-class _ScratchFolder(Folder):
-    """A folder with a fresh name of its own: the only kind that the library ever removes."""
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once and read them back, which cuts their lineage and tells the planner their real size."""
+    folder = ScratchFolder(rows.sparkSession)
+    copy = _write_and_read(rows, folder.path)
+    folder.remove_at_exit()
+    return copy
 
-    def __init__(self, spark: SparkSession):
-        super().__init__(spark, new_folder(spark, "scratch"))
 
-    def remove(self) -> None:
-        self._fs.delete(self._path, True)
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but the copy goes at the end of the block, so that a long stream does not pile them up."""
+    with ScratchFolder(rows.sparkSession) as path:
+        yield _write_and_read(rows, path)
 
-    def remove_at_exit(self) -> None:
-        self._fs.deleteOnExit(self._path)
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revloom.defaults import FIRST_REVENUE_MONTH, LOOKBACK_DAYS, REPORT_DAY
-from revloom.functions.dates import load_stamp, month_start
+from revloom.functions.dates import load_stamp
 from revloom.operators.merging import changed_since
 from revloom.sources.raw import Sources
 from revloom.storage.scratch import materialized
@@ -20,6 +20,10 @@ from revloom.storage.tables import ByPeriod, Store, Table
 from revloom.warehouse import models, staging
 from revloom.warehouse.revenue import revenue_spans
 
+# Records that have long been still sit in partitions of their own, which a merge rarely has to rewrite.
+BY_LAST_CHANGE = ByPeriod("updated_at", "year")
+BY_SNAPSHOT = ByPeriod("snapshot_date", "month")
+
 
 @dataclass(frozen=True)
 class Run:
@@ -35,8 +39,13 @@ class Run:
     def stamp(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("loaded_at", load_stamp(self.loaded_at))
 
+    def months(self) -> tuple[date, date]:
+        """The first and the last month that the run reports."""
+        return self.first_month.replace(day=1), self.report_day.replace(day=1)
+
     def notes(self) -> dict[str, str]:
-        return {"run": self.label, "first_month": str(self.first_month), "report_day": str(self.report_day)}
+        first_month, last_month = self.months()
+        return {"run": self.label, "first_month": str(first_month), "last_month": str(last_month)}
 
 
 def load_dim_accounts(sources: Sources, store: Store, run: Run) -> DataFrame:
@@ -46,8 +55,8 @@ def load_dim_accounts(sources: Sources, store: Store, run: Run) -> DataFrame:
 
 
 def load_fact_opportunities(sources: Sources, accounts: DataFrame, store: Store, run: Run) -> DataFrame:
-    """Bring the opportunity fact up to date. Deals that have long been still sit in partitions of their own."""
-    table = store.table("fact_opportunities", ByPeriod("updated_at", "year"))
+    """Bring the opportunity fact up to date."""
+    table = store.table("fact_opportunities", BY_LAST_CHANGE)
     raw, leads = sources.raw("opportunities"), sources.raw("leads")
 
     def build(rows: DataFrame) -> DataFrame:
@@ -61,7 +70,7 @@ def load_fact_opportunities(sources: Sources, accounts: DataFrame, store: Store,
 
 def load_fact_usage(sources: Sources, accounts: DataFrame, store: Store, run: Run) -> DataFrame:
     """Bring the usage fact up to date. Only the months with a new or corrected snapshot are rewritten."""
-    table = store.table("fact_usage", ByPeriod("snapshot_date", "month"))
+    table = store.table("fact_usage", BY_SNAPSHOT)
     raw = sources.raw("platform_usage")
 
     def build(rows: DataFrame) -> DataFrame:
@@ -79,23 +88,23 @@ def load_fact_arr(sources: Sources, accounts: DataFrame, store: Store, run: Run)
     A contract is rebuilt if it changed recently, or if it earns in a month that the previous run did not cover.
     All its stored months are then replaced, so a shortened or terminated contract loses some or all of them.
     """
-    table = store.table("fact_arr", ByPeriod("updated_at", "year"))
+    table = store.table("fact_arr", BY_LAST_CHANGE)
     raw = sources.raw("contracts")
-    contracts = staging.stage_contracts(raw)
 
-    def build(rows: DataFrame) -> DataFrame:
-        return run.stamp(models.fact_arr(rows, accounts, run.first_month, run.report_day))
+    def build(contracts: DataFrame) -> DataFrame:
+        return run.stamp(models.fact_arr(contracts, accounts, run.first_month, run.report_day))
 
     if (is_recent := _recent_changes(table, run)) is None:
-        return table.replace(build(contracts), run.notes())
-
-    previous = table.notes()
-    is_uncovered = (F.col("from_month") < month_start(F.lit(previous["first_month"]))) | (
-        F.col("through_month") > month_start(F.lit(previous["report_day"]))
-    )
-    extended = revenue_spans(contracts.where(~is_recent), run.first_month, run.report_day).where(is_uncovered)
-    changed = staging.stage_contracts(raw.where(is_recent))
-    with materialized(changed.unionByName(extended.select(*changed.columns))) as rebuilt:
+        return table.replace(build(staging.stage_contracts(raw)), run.notes())
+
+    due = staging.stage_contracts(raw.where(is_recent))
+    first_covered, last_covered = (date.fromisoformat(table.notes()[end]) for end in ("first_month", "last_month"))
+    # Only a run that reaches a new month needs to look at the unchanged contracts.
+    if run.months() != (first_covered, last_covered):
+        spans = revenue_spans(staging.stage_contracts(raw).where(~is_recent), run.first_month, run.report_day)
+        extended = spans.where((F.col("from_month") < first_covered) | (F.col("through_month") > last_covered))
+        due = due.unionByName(extended.select(*due.columns))
+    with materialized(due) as rebuilt:
         table.replace_keys(rebuilt.select("contract_id"), build(rebuilt), run.notes())
     return table.read()
 

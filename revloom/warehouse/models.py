@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revloom.functions import not_null
+from revloom.functions.arithmetic import or_zero
 from revloom.functions.dates import boundary_diff
-from revloom.functions.money import or_zero
 from revloom.operators.ranking import first_rows
 from revloom.operators.skew import lookup
 from revloom.warehouse.revenue import contract_months, revenue_spans
@@ -36,7 +37,7 @@ def with_account(facts: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def with_lead(opportunities: DataFrame, leads: DataFrame) -> DataFrame:
     """Add the id, source and type of the lead that became each deal; of several, the first to convert."""
-    converted = leads.withColumnRenamed("converted_opportunity_id", "opportunity_id").dropna(subset="opportunity_id")
+    converted = leads.withColumnRenamed("converted_opportunity_id", "opportunity_id").where(not_null("opportunity_id"))
     origins = first_rows(converted, ["opportunity_id"], _conversion_order())
     return opportunities.join(
         origins.select("opportunity_id", "lead_id", "lead_source", "lead_type"), "opportunity_id", "left"

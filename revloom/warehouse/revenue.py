@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from revloom.functions.arithmetic import div_or_zero
 from revloom.functions.dates import boundary_diff, each_month, month_start, shift_date
-from revloom.functions.money import div_or_zero
 from revloom.sources.picklists import REVENUE_STATUSES
 
 REVENUE_SCALE = 6

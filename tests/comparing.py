@@ -1,6 +1,7 @@
 """Comparing a Spark result with DuckDB's answer on the same Parquet tables."""
 
 import math
+import re
 from collections.abc import Iterable
 
 import duckdb
@@ -48,9 +49,11 @@ def plan_of(result: DataFrame) -> str:
 
 
 def assert_scalable_plan(result: DataFrame) -> None:
-    """No all-pairs join, and no row passes through Python."""
+    """No all-pairs join, no row through Python, and every ranking per key is cut short before its shuffle."""
     plan = plan_of(result)
     assert not [step for step in ("Cartesian", "NestedLoop", "Python", "InPandas", "ExistingRDD") if step in plan]
+    rankings = re.findall(r"Window \[row_number\(\).*?\], \[\w[^]]*\], \[\w", plan)
+    assert plan.count("WindowGroupLimit") >= len(rankings)
 
 
 def _same(got, wanted) -> bool:

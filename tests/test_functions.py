@@ -4,7 +4,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from revloom.functions import dates, money, text
+from revloom.functions import arithmetic, dates, money, text
 
 
 @pytest.fixture
@@ -67,8 +67,8 @@ def test_halves_of_money_go_away_from_zero(evaluate):
 
 def test_division_by_zero(evaluate):
     six, zero, unknown = F.lit(6), F.lit(0), F.lit(None).cast("int")
-    quotients = [money.div_or_zero(*pair) for pair in [(six, six), (six, zero), (six, unknown), (unknown, zero)]]
-    assert evaluate(*quotients, money.ratio(six, zero)) == (1, 0, None, None, None)
+    quotients = [arithmetic.div_or_zero(*pair) for pair in [(six, six), (six, zero), (six, unknown), (unknown, zero)]]
+    assert evaluate(*quotients, arithmetic.ratio(six, zero)) == (1, 0, None, None, None)
 
 
 def test_text_functions_know_unicode_white_space(evaluate):
