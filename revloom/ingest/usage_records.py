@@ -23,7 +23,11 @@ PAYLOAD_SCHEMA = """workspace_id variant, asset_id variant, kind string, date st
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = _DATE + r"T([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unparsed",
+}
 
 
 def judge_records(feed: DataFrame) -> DataFrame:
@@ -67,21 +71,23 @@ def judge_records(feed: DataFrame) -> DataFrame:
 def _with_record(feed: DataFrame) -> DataFrame:
     """Add `record`: the payload's fields with their JSON types, or null unless it is exactly one JSON object.
 
-    Spark's parser stops after the first value and would overlook trailing text. So the payload is parsed as the
-    first of two list items. The second holds the payload's hash, which the payload cannot imitate.
+    Spark's parser stops after the first value and would overlook trailing text. So the payload is parsed inside an
+    envelope that ends in the payload's hash, which the payload cannot imitate. What exceeds the parser's limits, such
+    as nesting a thousand levels deep, counts as no object.
     """
-    seal = F.xxhash64("payload")
-    sealed = F.concat(F.lit("["), "payload", F.lit(',{"seal":'), seal.cast("string"), F.lit("}]"))
-    items = F.col("items")
-    is_whole = (F.size(items) == 2) & (F.get(items, 1)["seal"] == seal)
-    schema = f"array<struct<{PAYLOAD_SCHEMA}, seal long>>"
-    parsed = feed.withColumn("items", F.from_json(sealed, schema, _STANDARD_JSON))
-    return parsed.withColumn("record", F.when(is_whole, F.get(items, 0)))
+    seal, envelope = F.xxhash64("payload"), F.col("envelope")
+    text = F.concat(F.lit('{"items":['), "payload", F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
+    schema = f"items array<struct<{PAYLOAD_SCHEMA}>>, seal long, unparsed string"
+    is_whole = (F.size(envelope["items"]) == 1) & (envelope["seal"] == seal) & envelope["unparsed"].isNull()
+    parsed = feed.withColumn("envelope", F.from_json(text, schema, _STANDARD_JSON))
+    return parsed.withColumn("record", F.when(is_whole, F.get(envelope["items"], 0)))
 
 
 def _exactly(json_type: str, value: Column) -> Column:
     """The value if it has this JSON type, else null."""
-    return F.when(F.schema_of_variant(value) == json_type, value.try_cast(json_type))
+    # Describing a deeply nested value overflows the executor's stack, so lists and objects are ruled out first.
+    is_scalar = value.try_cast("array<variant>").isNull() & value.try_cast("map<string, variant>").isNull()
+    return F.when(is_scalar & (F.schema_of_variant(value) == json_type), value.try_cast(json_type))
 
 
 def _parsed(text: Column, form: str, data_type: str) -> Column:

@@ -23,6 +23,9 @@ SCORE_STEPS = 10_000
 # Descriptions of this total length have under 700,000 terms, which make an index of under 150 MB.
 MAX_BROADCAST_CHARACTERS = 1_000_000
 
+# Pruning hands each term of a question the list of candidates. A question with more terms is matched in full.
+MAX_PRUNED_TERMS = 64
+
 
 def relevance(questions: DataFrame, models: DataFrame) -> DataFrame:
     """`shared_terms` and `match_score` for every `query_id` and `ordinal` that share a term."""
@@ -41,13 +44,14 @@ def pruned_relevance(questions: DataFrame, models: DataFrame, floor: float) -> D
     repeats = F.filter("postings", lambda posting: posting["count"] > 1)
     index = _term_index(models).withColumn("repeats", F.map_from_arrays(repeats["ordinal"], repeats["count"]))
 
-    commonest_first = Window.partitionBy("query_id").orderBy(F.desc("holders"))
-    share_so_far = F.sum("squared_weight").over(commonest_first) / F.col("question_squared_length")
-    is_major, ordinals, ordinal = F.col("is_major"), F.col("postings.ordinal"), F.col("ordinal")
-    candidates = F.flatten(F.collect_list(F.when(is_major, ordinals)).over(Window.partitionBy("query_id")))
+    question = Window.partitionBy("query_id")
+    share_so_far = F.sum("squared_weight").over(question.orderBy(F.desc("holders"))) / F.col("question_squared_length")
+    is_short, is_major = F.col("known_terms") <= MAX_PRUNED_TERMS, F.col("is_major")
+    ordinals, ordinal = F.col("postings.ordinal"), F.col("ordinal")
+    candidates = F.flatten(F.collect_list(F.when(is_short & is_major, ordinals)).over(question))
     terms = (
         _question_terms(questions, index)
-        .withColumn("is_major", F.sqrt(share_so_far) >= floor - 1 / SCORE_STEPS)
+        .withColumn("is_major", ~is_short | (F.sqrt(share_so_far) >= floor - 1 / SCORE_STEPS))
         .withColumn("hits", F.when(is_major, ordinals).otherwise(F.array_intersect(ordinals, candidates)))
     )
     posting = F.when(is_major, F.get("postings", F.col("at")))
@@ -81,13 +85,14 @@ def _question_terms(questions: DataFrame, index: DataFrame) -> DataFrame:
     """
     terms = term_counts(questions, ["query_id", "model_id"], "prompt")
     shared = lookup(terms, index, ["model_id", "term"], "inner")
-    count, holders = F.col("term_count"), F.size("postings")
+    count, holders, question = F.col("term_count"), F.size("postings"), Window.partitionBy("query_id")
     squared_idf, unseen_squared_idf = idf(holders + 1) ** 2, idf(F.lit(1)) ** 2
     # The question's length is that of one whose terms no description has, less what its shared terms lose.
-    lost = F.sum(count**2 * (unseen_squared_idf - squared_idf)).over(Window.partitionBy("query_id"))
+    lost = F.sum(count**2 * (unseen_squared_idf - squared_idf)).over(question)
     return shared.repartition(shuffle_partitions(questions.sparkSession), "query_id").withColumns(
         {
             "holders": holders,
+            "known_terms": F.count("*").over(question),
             "squared_weight": count**2 * squared_idf,
             "gain": count * squared_idf,
             "correction": squared_idf - idf(holders) ** 2,

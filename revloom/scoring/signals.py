@@ -16,6 +16,7 @@ NOT_TABLES = ("WHERE", "ON", "SET", "SELECT", "WITH", "LATERAL", "UNNEST")
 
 # A keyword is a run of at least four letters, and is compared by its first four.
 STEM_LENGTH = 4
+SHORT_PROMPT_STEMS = 100
 
 
 def large_tables_named(sql: Column, large_tables: Sequence[str]) -> Column:
@@ -54,13 +55,21 @@ def stem_text(upper_text: Column) -> Column:
 
 
 def matched_stems(prompt_stems: Column, sql_stem_text: Column) -> Column:
-    """How many of the prompt's stems the SQL has too.
+    """How many of the prompt's stems, repeats included, the SQL has too. Pass both as named columns.
 
-    Pass `sql_stem_text` as a named column. Using it outside the lambda as well keeps the optimizer from moving its
-    computation inside, where it would be repeated for every keyword.
+    Searching for each stem is quickest, but takes quadratic time on long texts; those are matched by sorting.
     """
-    shared = F.filter(prompt_stems, lambda stem: F.contains(sql_stem_text, stem))
-    return F.when(sql_stem_text != "", F.size(shared)).otherwise(0)
+    searched = F.size(F.filter(prompt_stems, lambda stem: F.contains(sql_stem_text, stem)))
+    by_sorting = _matched_by_sorting(prompt_stems, F.split(sql_stem_text, " "))
+    return F.when(F.size(prompt_stems) <= SHORT_PROMPT_STEMS, searched).otherwise(by_sorting)
+
+
+def _matched_by_sorting(prompt_stems: Column, sql_stems: Column) -> Column:
+    """Sort each shared stem just before its uses, as in `LEAD LEAD+ LEAD+`, and count the uses that follow theirs."""
+    uses = F.transform(prompt_stems, lambda stem: F.concat(stem, F.lit("+")))
+    in_order = F.array_join(F.sort_array(F.concat(F.array_intersect(sql_stems, prompt_stems), uses)), " ")
+    matched = F.array_join(find_all(in_order, r"([A-Z]+)(?: \1\+)++"), "")
+    return F.regexp_count(matched, F.lit(r"\+"))
 
 
 def no_cross_join(sql: Column) -> Column:

@@ -35,7 +35,7 @@ SQL_PARTS = [
 ]
 BROKEN_PAYLOADS = [
     *("", " ", "null", "[]", "{}", "7", '"text"', "%s trailing", "%s%s", "%s,%s", "[%s]", "%s]", " %s\n"),
-    *('{"workspace_id": "w', "{'workspace_id': 'w'}", '%s,{"seal":1}]'),
+    *('{"workspace_id": "w', "{'workspace_id': 'w'}", '%s],"seal":1}'),
 ]
 BROKEN_FIELDS = {
     "workspace_id": ["", None, 5, True, ["w"], {"id": "w"}],

@@ -25,12 +25,14 @@ REASONS = {
     payload(extra={"kind": "other", "list": [1, {}]}, seal="wax"): None,
     payload(note=1).replace('"note": 1', '"note": 1, "note": 2'): None,
     payload() + " and more": "malformed",
-    payload() + ',{"seal": 0}]': "malformed",
+    payload() + '],"seal":0}': "malformed",
+    payload().replace('"w",', '"w\n,'): "malformed",
     payload()[:-1]: "malformed",
     payload(note=float("nan")): "malformed",
     f"[{payload()}]": "malformed",
     payload(workspace_id=7, kind="other"): "bad_workspace_id",
     payload(asset_id=""): "bad_asset_id",
+    payload(asset_id="deep").replace('"deep"', '{"a":' * 990 + "1" + "}" * 990): "bad_asset_id",
     payload(kind=["recipe"]): "bad_kind",
     payload(date="2023-02-29"): "bad_date",
     payload(date="2024-2-9"): "bad_date",

@@ -43,7 +43,7 @@ def large_model(tables) -> tuple[str, dict]:
     random = Random(7)
     words = [f"word{number}" for number in range(60)]
     descriptions = [" ".join(["the"] * random.randint(0, 2) + random.choices(words, k=3) + ["of"]) for _ in range(150)]
-    questions = ["the", "of the of", "", " ".join(words * 40)]
+    questions = ["the", "of the of", "", " ".join(descriptions * 3)]
     questions += ["{} the {} of {} unheard words".format(*random.choices(words, k=3)) for _ in range(30)]
     expected = {
         (str(number), ordinal): round(cosine, 4)

@@ -1,7 +1,9 @@
 """All prompts and SQL here are made up for the tests."""
 
 import json
+import re
 from datetime import datetime, timezone
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -87,9 +89,18 @@ def test_a_fault_at_the_end_of_a_long_query_is_found(log):
     assert score_queries(log(("q", "invoices", sql, "SUCCESS"))).first().total_score == 80
 
 
+def test_every_keyword_of_a_long_prompt_counts(log):
+    words = ["".join(letters) for letters in product("abcdefghijklmn", repeat=4)]
+    scored = score_queries(log(("q", " ".join(words * 2), " ".join(reversed(words[::2])), "SUCCESS"))).first()
+    assert (scored.keyword_count, scored.matched_count) == (2 * len(words), len(words))
+
+
 def test_scoring_shuffles_nothing_and_normalizes_once(spark, sample):
     plan = plan_of(eligible_queries(score_queries(Sources.open(spark, sample).raw("query_log"))).select("query_id"))
-    assert ("Exchange" in plan, plan.count("regexp_replace("), plan.count("regexp_extract_all(")) == (False, 1, 3)
+    assert "Exchange" not in plan
+    assert plan.count("regexp_replace(") == 1
+    extracted_from = re.findall(r"regexp_extract_all\((?:coalesce\(|upper\()*(_sql|prompt)#", plan)
+    assert sorted(extracted_from) == ["_sql", "_sql", "prompt"]
 
 
 def test_csv_exports_can_be_scored(spark, tmp_path, store, caplog):
