@@ -16,8 +16,8 @@ def top_per_key(
 
     Spark applies the limit on both sides of the shuffle, so a hot key sends `count` rows per task at most.
     """
-    # Sorting by a compound key's hash first spares most column-by-column comparisons.
-    partition = [F.hash(*keys), *keys] if len(keys) > 1 else keys
+    # Sorting by the hash of a compound key's first column spares most comparisons, and keeps alike rows together.
+    partition = [F.hash(keys[0]), *keys] if len(keys) > 1 else keys
     position = F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
     return rows.withColumn(rank, position).where(F.col(rank) <= count)
 
