@@ -19,6 +19,27 @@ def test_a_warehouse_run_reports_its_four_tables(run, sample):
     assert run("run-warehouse", sample, "--day", "2024-06-30", "--lookback", "7").count() == 4
 
 
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [
+        ("test-sources", "source_test_results"),
+        ("build-wide-table", "crm_wide"),
+        ("load-usage-feed --day 2024-12-31", "daily_recipes"),
+        ("score-queries --threshold 80", "query_scores"),
+        ("match-columns --matches 2", "column_matches"),
+    ],
+)
+def test_a_job_stores_its_table(run, sample, store, command, table):
+    job, *options = command.split()
+    assert not run(job, sample, *options).isEmpty()
+    assert not store.read(table).isEmpty()
+
+
+def test_dashboards_end_at_the_given_day(run, sample, store):
+    run("refresh-dashboards", sample, "--day", "2020-06-15")
+    assert store.read("net_new_arr_vs_plan").count() == 6
+
+
 def test_the_report_day_must_be_given(run, sample):
     with pytest.raises(SystemExit):
         run("refresh-dashboards", sample)
