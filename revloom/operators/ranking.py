@@ -1,8 +1,8 @@
 """Choosing and numbering rows by an order."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revloom.functions import ColumnOrName
@@ -51,3 +51,23 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     # `shifts` has one row per shuffle partition.
     placed = ranged.join(F.broadcast(shifts), "_range")
     return placed.select((F.col("_id") + F.col("_shift")).alias("place"), *rows.columns)
+
+
+def totals_before(
+    rows: DataFrame,
+    order: Sequence[ColumnOrName],
+    amounts: Mapping[str, Column],
+    store: Callable[[DataFrame], DataFrame] = materialize,
+) -> DataFrame:
+    """Give every row, under each name in `amounts`, the sum of that amount over all rows before it in `order`.
+
+    As in `number_rows`, the rows are cut into ranges, which `store` fixes, and only the range totals meet in one task.
+    """
+    ranged = store(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    totals = ranged.groupBy("_range").agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
+    by_range = Window.orderBy("_range")
+    starts = totals.select("_range", *[(F.sum(name).over(by_range) - F.col(name)).alias(name) for name in amounts])
+    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = {name: F.col(name) + F.sum(amount).over(so_far) - amount for name, amount in amounts.items()}
+    # `starts` has one row per shuffle partition.
+    return ranged.join(F.broadcast(starts), "_range").withColumns(before).select(*rows.columns, *amounts)

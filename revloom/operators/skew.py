@@ -17,8 +17,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
 
     Adaptive execution splits an oversized join partition only if both sides come straight from a shuffle
     and nothing downstream reuses it. A table that was just reduced by the same key fails that test. Adding
-    the key's hash to the join makes the shuffle the join's own, so hot and null keys are always split.
-    Spark still broadcasts `table` when it finds it small.
+    the key's hash to the join makes the shuffle the join's own, so a hot or null key is split once its
+    partition passes the session's skew threshold. Spark still broadcasts `table` when it finds it small.
     """
     keys = [on] if isinstance(on, str) else list(on)
     key_hash = F.hash(*[F.col(key).cast("string") for key in keys]).alias("_key_hash")

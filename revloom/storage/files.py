@@ -14,6 +14,13 @@ class Folder:
         self._path = self._path_type(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The full address, which means the same on every machine."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
+    def create(self) -> None:
+        self._fs.mkdirs(self._path)
+
     def names(self) -> list[str]:
         """The names of the files and folders directly inside."""
         if not self._fs.exists(self._path):

@@ -1,8 +1,9 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
+from tempfile import TemporaryDirectory
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from revloom.storage.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -23,8 +25,13 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="revloom-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder().name
+
+
+@cache
+def _single_machine_folder() -> TemporaryDirectory:
+    """Stands in for an unset checkpoint folder in local mode. It leaves the session alone and goes with the process."""
+    return TemporaryDirectory(prefix="revloom-", ignore_cleanup_errors=True)
 
 
 class ScratchFolder(Folder):
@@ -40,6 +47,9 @@ class ScratchFolder(Folder):
         return self.path
 
     def __exit__(self, *error) -> None:
+        self.remove()
+
+    def remove(self) -> None:
         self._fs.delete(self._path, True)
 
     def remove_at_exit(self) -> None:
@@ -47,6 +57,39 @@ class ScratchFolder(Folder):
         self._fs.deleteOnExit(self._path)
 
 
+class Steps:
+    """The intermediate results of one job of many steps, which go at the end of its `with` block.
+
+    A stored step is never recomputed, so inside the block Spark frees each shuffle as soon as its query has ended.
+    The job then needs disk for its largest step rather than for all of them.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: dict[DataFrame, ScratchFolder] = {}
+
+    def __enter__(self) -> "Steps":
+        self._cleanup_before = self._spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+        self._spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._spark.conf.set(SHUFFLE_CLEANUP_SETTING, self._cleanup_before)
+        self.release(*self._folders)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`, for the length of the block."""
+        folder = ScratchFolder(self._spark)
+        copy = _write_and_read(rows, folder.path)
+        self._folders[copy] = folder
+        return copy
+
+    def release(self, *stored: DataFrame) -> None:
+        """Remove results that no later step reads."""
+        for copy in stored:
+            self._folders.pop(copy).remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and read them back, which cuts their lineage and tells the planner their real size."""
     folder = ScratchFolder(rows.sparkSession)
