@@ -77,17 +77,24 @@ class Steps:
         self._spark.conf.set(SHUFFLE_CLEANUP_SETTING, self._cleanup_before)
         self.release(*self._folders)
 
-    def store(self, rows: DataFrame) -> DataFrame:
-        """Like `materialize`, for the length of the block."""
+    def store(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Like `materialize`, for the length of the block. `replacing` is released once the rows are written."""
         folder = ScratchFolder(self._spark)
         copy = _write_and_read(rows, folder.path)
         self._folders[copy] = folder
+        self.release(replacing)
         return copy
 
-    def release(self, *stored: DataFrame) -> None:
-        """Remove results that no later step reads."""
-        for copy in stored:
-            self._folders.pop(copy).remove()
+    def release(self, *results: DataFrame | None) -> None:
+        """Remove those of these results that were stored here, since no later step reads them."""
+        for result in results:
+            if folder := self._folders.pop(result, None):
+                folder.remove()
+
+    def keep(self, result: DataFrame) -> None:
+        """Let a result that was stored here stay until the application ends."""
+        if folder := self._folders.pop(result, None):
+            folder.remove_at_exit()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
