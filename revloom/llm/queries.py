@@ -7,10 +7,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revloom.llm.decontamination import find_contamination
+from revloom.llm.language_id import identify_language, learn_languages
 from revloom.llm.line_dedup import remove_repeated_lines
+from revloom.llm.mixing.mixture import cyclic_weights, mix_sources
+from revloom.llm.near_dedup.groups import near_duplicate_groups
+from revloom.llm.ngram.corpus import encode_corpus
+from revloom.llm.ngram.model import TrigramModel
 from revloom.llm.substring_dedup import remove_repeated_windows
 from revloom.llm.top_k import quantise, top_inner_products
+from revloom.llm.toxicity.jobs import score_toxicity, train_toxicity
 from revloom.operators.skew import spread
+from revloom.storage.scratch import ScratchFolder
 
 
 def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
@@ -33,6 +40,32 @@ def substring_dedup(spark: SparkSession, source: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
 
 
+def toxicity_holdout() -> Column:
+    return in_fold(2, 4)
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """How toxic each document is, by a model that has not seen the labels of the `held_out` quarter."""
+    labels = read_table(spark, source, "labels").where(~toxicity_holdout())
+    model = train_toxicity(read_table(spark, source, "documents"), labels)
+    scored = score_toxicity(read_documents(spark, source), model)
+    return scored.select("doc_id", toxicity_holdout().alias("held_out"), "score", "predicted")
+
+
+def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's group of near copies, and whether it is the one to keep."""
+    return near_duplicate_groups(read_documents(spark, source))
+
+
+def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
+    """How probable each document is under a trigram model of all but the `held_out` seventh of them."""
+    held_out = in_fold(2, 7)
+    corpus = encode_corpus(read_documents(spark, source), ~held_out)
+    with ScratchFolder(spark) as folder:
+        scored = TrigramModel.train(corpus, folder).score(corpus)
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.drop("doc_id").columns)
+
+
 def nearest_vectors(spark: SparkSession, source: str) -> DataFrame:
     """The 20 best matches among all embeddings for each one whose id is divisible by 20."""
     vectors = quantise(read_table(spark, source, "embeddings"))
@@ -52,6 +85,22 @@ def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def languages(spark: SparkSession, source: str) -> DataFrame:
+    """The predicted language of each document, learned from all but the `held_out` fifth of them."""
+    held_out = in_fold(0, 5)
+    profiles = learn_languages(read_table(spark, source, "documents").where(~held_out))
+    predicted = identify_language(read_documents(spark, source), profiles)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def source_mix(spark: SparkSession, source: str) -> DataFrame:
+    """How many words of each document go into a mix whose sources weigh 1, 2, 3 in turn, and into how many shards."""
+    weights = cyclic_weights(read_table(spark, source, "documents"))
+    mixture = mix_sources(read_documents(spark, source), weights)
+    used = mixture.draws.groupBy("row_id").agg(F.sum("words").alias("taken"), F.count_distinct("shard").alias("n_shards"))
+    return mixture.documents.join(used, "row_id", "left").fillna(0, ["taken", "n_shards"]).drop("row_id", "source")
+
+
 def line_dedup(spark: SparkSession, source: str) -> DataFrame:
     """Each document without the lines that repeat an earlier line."""
     return remove_repeated_lines(read_documents(spark, source).select("doc_id", "text"))

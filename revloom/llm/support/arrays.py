@@ -56,18 +56,30 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def opens_run(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it."""
+    opens = np.ones(len(values), bool)
+    opens[1:] = values[1:] != values[:-1]
+    return opens
+
+
 def runs_of(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The start and length of every run of equal neighbours."""
-    is_start = np.ones(len(values), bool)
-    is_start[1:] = values[1:] != values[:-1]
-    starts = np.flatnonzero(is_start)
+    starts = np.flatnonzero(opens_run(values))
     return starts, np.diff(starts, append=len(values))
 
 
 def distinct(values: np.ndarray) -> np.ndarray:
     """The distinct values in ascending order."""
     ordered = np.sort(values)
-    return ordered[runs_of(ordered)[0]]
+    return ordered[opens_run(ordered)]
+
+
+def sum_by(keys: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in ascending order, and the total of the amounts (or rows of amounts) of each."""
+    order = np.argsort(keys)
+    starts = np.flatnonzero(opens_run(keys[order]))
+    return keys[order[starts]], np.add.reduceat(amounts[order], starts)
 
 
 def positions_in(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:

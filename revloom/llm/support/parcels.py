@@ -77,7 +77,7 @@ def send(rows: DataFrame, emit: Emitter, buckets: int, fan_out: int = FAN_OUT) -
     parcels = rows.mapInArrow(partial(_address, emit, span), _SCHEMA)
     while span > 1:
         span //= fan_out
-        parcels = _deal(parcels).mapInArrow(partial(_address, _in_transit, span), _SCHEMA)
+        parcels = _deal(parcels, whole_buckets=False).mapInArrow(partial(_address, _in_transit, span), _SCHEMA)
     return parcels
 
 
@@ -101,26 +101,35 @@ def _in_transit(batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
 
 
 def receive(
-    parcels: DataFrame,
-    handle: Callable[[int, Iterator[Records]], Iterable[pa.RecordBatch]],
-    schema: str,
-    whole_buckets: bool = True,
+    parcels: DataFrame, handle: Callable[[int, Iterator[Records]], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
-    """Shuffle the parcels, and let `handle` turn each bucket's records, which arrive in bounded chunks, into rows.
+    """Shuffle the parcels, and let `handle` turn all records of each bucket, in bounded chunks, into rows."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket, chunks in _arrivals(batches):
+            yield from handle(bucket, chunks)
+
+    return _deal(parcels, whole_buckets=True).mapInArrow(run, schema)
+
+
+def answer(
+    parcels: DataFrame, handle: Callable[[int, Iterator[Records]], Iterable[Records]], buckets: int, whole_buckets: bool
+) -> DataFrame:
+    """Shuffle the parcels, and `send` what `handle` makes of each bucket's records.
 
     Without `whole_buckets`, Spark may split a large bucket among several tasks.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
         for bucket, chunks in _arrivals(batches):
             yield from handle(bucket, chunks)
 
-    dealt = parcels.repartition("bucket").sortWithinPartitions("bucket") if whole_buckets else _deal(parcels)
-    return dealt.mapInArrow(run, schema)
+    return send(_deal(parcels, whole_buckets), emit, buckets)
 
 
-def _deal(parcels: DataFrame) -> DataFrame:
-    return parcels.hint("rebalance", "bucket").sortWithinPartitions("bucket")
+def _deal(parcels: DataFrame, whole_buckets: bool) -> DataFrame:
+    dealt = parcels.repartition("bucket") if whole_buckets else parcels.hint("rebalance", "bucket")
+    return dealt.sortWithinPartitions("bucket")
 
 
 def _arrivals(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[Records]]]:

@@ -14,10 +14,11 @@ from revloom.llm.support.arrays import BASE, mix, offsets_of, ranges
 WORD = r"[^\x20\x09-\x0D]+"
 WHITESPACE = b" \t\n\v\f\r"
 
-# Tables for `bytes.translate` that turn separators into spaces. The last two also lower-case A to Z.
+# Tables for `bytes.translate` that turn separators into spaces. All but the first also lower-case A to Z.
 AS_WRITTEN = bytes.maketrans(WHITESPACE, b" " * len(WHITESPACE))
 LOWER_CASE = AS_WRITTEN.lower()
 ALPHANUMERIC = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in LOWER_CASE)
+ALPHABETIC = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in LOWER_CASE)
 
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 _SHORT_WORD_BYTES = 32
@@ -82,4 +83,5 @@ class Words:
     def byte_spans(self, text: int, starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
         """Where the given non-empty ranges of one text's words lie in its original bytes."""
         first, origin = self.first[text], self.origins[text]
-        return list(zip((self.starts[first + starts] - origin).tolist(), (self.ends[first + ends - 1] - origin).tolist()))
+        opens, closes = self.starts[first + starts] - origin, self.ends[first + ends - 1] - origin
+        return list(zip(opens.tolist(), closes.tolist()))
