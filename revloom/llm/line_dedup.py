@@ -1,5 +1,6 @@
 """Removing lines that repeat an earlier line, exactly or with one character changed."""
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +18,6 @@ from revloom.operators.ranking import first_rows
 from revloom.operators.skew import lookup
 from revloom.storage.scratch import Steps, materialize
 
-MAX_EDITS = 1
 # Every character makes a variant, so slices are smaller than where every word makes a record.
 _SLICE_BYTES = 400_000
 _HALF_STEP = 8
@@ -119,7 +119,21 @@ def _near_repeats(lines: DataFrame, steps: Steps) -> DataFrame:
 
     earlier = lines.select(F.col("line_id").alias("earlier_id"), F.col("text").alias("earlier_text"))
     both = lookup(pairs.join(lines, "line_id"), earlier, "earlier_id", "inner")
-    return both.where(F.levenshtein("text", "earlier_text", MAX_EDITS) >= 0).select("place.*")
+    return annotate(both, _verify, "is_near boolean", "earlier_text").where("is_near").select("place.*")
+
+
+def _verify(lines: pa.Array, earlier_lines: pa.Array) -> dict:
+    return {"is_near": list(map(within_one_edit, _decoded(lines), _decoded(earlier_lines)))}
+
+
+def within_one_edit(one: str, other: str) -> bool:
+    """Whether the edit distance is at most 1. Spark's `levenshtein` takes quadratic time even with a threshold."""
+    same = bisect_left(range(min(len(one), len(other))), True, key=lambda last: one[: last + 1] != other[: last + 1])
+    return one[same + 1 :] in (other[same + 1 :], other[same:]) or one[same:] == other[same + 1 :]
+
+
+def _decoded(lines: pa.Array) -> list[str]:
+    return [line.decode(errors="replace") for line in lines.cast(pa.large_binary()).to_pylist()]
 
 
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
@@ -128,7 +142,7 @@ def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
     Deleting any character of a run of equal ones gives the same variant. The whole line fits an insertion anywhere.
     """
     for batch in sliced(batches, _SLICE_BYTES):
-        lines = [line.decode(errors="replace") for line in batch["text"].cast(pa.large_binary()).to_pylist()]
+        lines = _decoded(batch["text"])
         lengths = np.array([len(line) for line in lines])
         characters = np.frombuffer("".join(lines).encode("utf-32-le"), "<u4")
         bounds, line_of_character = offsets_of(lengths), owners_of(lengths)
