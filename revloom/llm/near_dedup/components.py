@@ -19,7 +19,7 @@ def no_components(spark: SparkSession) -> DataFrame:
 def to_root(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by their roots."""
     found = lookup(rows, roots.select(F.col("node").alias(column), F.col("root").alias("_root")), column)
-    return found.withColumn(column, F.coalesce("_root", column)).drop("_root")
+    return found.withColumn(column, F.coalesce("_root", column)).select(*rows.columns)
 
 
 def add_links(roots: DataFrame, links: DataFrame, steps: Steps) -> DataFrame:

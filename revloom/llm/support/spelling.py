@@ -46,8 +46,11 @@ class LetterWords:
         return mix(self._hashes.spans(self._starts, self._ends))
 
     def gram_keys(self, size: int, spellings: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The key of every n-gram of these spellings, or of all, padded by a space; and the spelling it is from."""
-        chosen = np.arange(self.spellings) if spellings is None else spellings
-        counts = np.maximum(self._ends[chosen] - self._starts[chosen] + 3 - size, 0)
-        starts = ranges(self._starts[chosen] - 1, counts)
+        """The key of every n-gram of these spellings, or of all, and the spelling that it is from.
+
+        N-grams of more than one character also take in the space before and after a word.
+        """
+        chosen, padding = np.arange(self.spellings) if spellings is None else spellings, int(size > 1)
+        counts = np.maximum(self._ends[chosen] - self._starts[chosen] + 2 * padding + 1 - size, 0)
+        starts = ranges(self._starts[chosen] - padding, counts)
         return self._hashes.spans(starts, starts + size), np.repeat(chosen, counts)
