@@ -17,7 +17,7 @@ PLAIN = PADDING + 1
 # Embeddings go to the commonest words, which give context, and to the features that tell most about the label.
 COMMON_WORDS, TELLING_FEATURES = 1000, 20_000
 # On the scale of the G statistic: the least that earns an embedding, and where evidence is as likely real as chance.
-MIN_SURPRISE, EVEN_ODDS_SURPRISE = 9.0, 14.0
+MIN_SURPRISE, EVEN_ODDS_SURPRISE = 10.0, 20.0
 _COUNTING_SLICE_BYTES = 500_000
 _SIEVE_BITS = 20
 

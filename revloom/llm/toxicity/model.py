@@ -12,7 +12,7 @@ from revloom.llm.toxicity.network import Adam, Pass, Weights, initial_weights, s
 
 WINDOW_WORDS, STRIDE_WORDS = 64, 48
 EMBEDDING_SIZE, HIDDEN_SIZE = 8, 16
-ROUNDS, STEPS_PER_ROUND, WINDOWS_PER_STEP = 4, 50, 96
+ROUNDS, STEPS_PER_ROUND, WINDOWS_PER_STEP = 3, 50, 64
 LEARNING_RATE, EMBEDDING_LEARNING_RATE = 0.02, 0.1
 _WINDOWS_AT_ONCE = 512
 
