@@ -10,6 +10,8 @@ from revloom.session import literal_rows
 # Bounds the broadcast list of hot keys. A key that misses the list holds under 1/10,000 of the work,
 # and is processed whole in the ordinary way.
 MAX_HOT_KEYS = 10_000
+MAX_BROADCAST_BYTES = 64 << 20
+_ROW_OVERHEAD_BYTES = 64
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -25,6 +27,12 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.select("*", key_hash).join(table.select("*", key_hash), ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure `rows`, which should be cheap to read again. If they fit, a join with them shuffles neither side."""
+    size = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
+    return F.broadcast(rows) if (rows.agg(F.sum(size)).first()[0] or 0) <= MAX_BROADCAST_BYTES else rows
+
+
 def hot_keys(sizes: DataFrame, size: str, above: int) -> DataFrame | None:
     """The rows of `sizes` (one per key) that are too large for one task, ready to broadcast; None if none is."""
     largest = sizes.where(F.col(size) > above).orderBy(F.desc(size)).take(MAX_HOT_KEYS)

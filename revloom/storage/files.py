@@ -18,8 +18,9 @@ class Folder:
         """The full address, which means the same on every machine."""
         return self._fs.makeQualified(self._path).toUri().toASCIIString()
 
-    def create(self) -> None:
-        self._fs.mkdirs(self._path)
+    def size(self) -> int:
+        """The bytes of all files inside."""
+        return self._fs.getContentSummary(self._path).getLength()
 
     def names(self) -> list[str]:
         """The names of the files and folders directly inside."""

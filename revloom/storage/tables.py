@@ -8,22 +8,29 @@ a new folder, and a small numbered pointer file then names the folders that make
 
 A write that stops midway never gets its pointer, and leaves the table as it was. One application writes to a
 table at a time. Nothing is ever deleted; `Table.unused_folders` tells a retention job what it may remove.
+
+A merge costs what its batch costs: the stored rows are filtered by the batch's keys rather than shuffled, and only
+the folders that lose a row are rewritten. Small folders are merged as they pile up, so the pointer stays short.
 """
 
 import json
 import logging
 from bisect import bisect_left
-from collections.abc import Collection, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from revloom.functions.dates import period_start
 from revloom.operators.merging import merge_rows, schema_changes, sync_columns
 from revloom.operators.ranking import latest_rows
+from revloom.operators.skew import broadcast_if_small
+from revloom.operators.stacking import stack
 from revloom.session import literal_rows
 from revloom.storage.files import Folder
 from revloom.storage.scratch import materialized, new_folder
@@ -34,7 +41,9 @@ Notes = Mapping[str, str]
 
 # Spark's name for the partition of null values. It also holds all rows of a table without a layout.
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_POINTER_LOCK = Lock()
+# A partition with more folders is compacted. A batch stays a partition of its own until so many more have come.
+MAX_FOLDERS, REPLAYABLE_BATCHES = 16, 16
+_POINTER_LOCK, _COMPACTION_LOCK = Lock(), Lock()
 
 
 @dataclass(frozen=True)
@@ -101,32 +110,31 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table as it is now, or only some partitions of it. Later writes do not change the result."""
-        pointer = self._pointer()
-        schema = StructType.fromJson(pointer.schema)
-        paths = [
-            f"{self.path}/data/{folder}"
-            for folder in pointer.folders
-            if partitions is None or _partition_of(folder) in partitions
-        ]
-        if not paths:
-            return literal_rows(self.spark, [], schema)
-        return self.spark.read.schema(schema).option("mode", "FAILFAST").load(paths, self.file_format)
+        return self._read(lambda folder: partitions is None or _partition_of(folder) in partitions)
+
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The stored rows that equal a row of `keys` in its columns. `keys` should be cheap to read again."""
+        return self._candidates(keys).join(broadcast_if_small(keys), keys.columns, "left_semi")
+
+    def not_stored(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Those of `rows` whose key is not in the table."""
+        if not self.exists():
+            return rows
+        return rows.join(self.matching(rows.select(*keys)), list(keys), "left_anti").select(*rows.columns)
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
         self._point(rows.schema, self._write(rows), None, notes)
         return self.read()
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[str], notes: Notes | None = None) -> None:
-        """Drop the given partitions and add `rows`."""
-        self._point(rows.schema, self._write(rows), partitions, notes)
-
     def append(self, rows: DataFrame) -> None:
-        self.replace_partitions(rows, ())
+        self._point(rows.schema, self._write(rows), lambda folder: False, None)
+        self._compact()
 
     def put_batch(self, rows: DataFrame, batch: str) -> None:
-        """Append `rows` as the partition named `batch`. A replay of the batch replaces it."""
-        self._point(rows.schema, self._write(rows, batch), [batch], None)
+        """Append `rows` as the partition named `batch`. A replay of one of the last batches replaces it."""
+        self._point(rows.schema, self._write(rows, batch), lambda folder: _partition_of(folder) == batch, None)
+        self._compact()
 
     def upsert(self, batch: DataFrame, keys: Sequence[str], notes: Notes | None = None) -> None:
         """Replace the stored rows that share a key with the batch, and add the rest of the batch."""
@@ -137,47 +145,71 @@ class Table:
             self.replace_keys(rows.select(*keys), rows, notes)
 
     def replace_keys(self, stale: DataFrame, batch: DataFrame, notes: Notes | None = None) -> None:
-        """Drop the rows whose key is in `stale` and add the batch. Only partitions that lose a row are rewritten.
+        """Drop the rows whose key is in `stale` and add the batch. Only folders that lose a row are rewritten.
 
         A batch with other columns rewrites the whole table, which takes on the batch's schema.
         """
         if not self.exists():
             self.replace(batch, notes)
-        elif changes := schema_changes(stored := self.read(), batch):
+            return
+        stale = broadcast_if_small(stale)
+        if changes := schema_changes(stored := self.read(), batch):
             log.info("%s takes on a new schema: %s", self.path, changes)
             self.replace(merge_rows(sync_columns(stored, batch), stale, batch), notes)
-        else:
-            touched = self._partitions_holding(stale)
-            self.replace_partitions(merge_rows(self.read(touched), stale, batch) if touched else batch, touched, notes)
-
-    def keep_latest(self, batch: DataFrame, keys: Sequence[str], version: Sequence[str]) -> list[str]:
-        """Merge a batch in which a stored row gives way only to a later version. Returns the partitions merged."""
-        touched = self._partitions_holding(batch.select(*keys))
-        rivals = self.read(touched).unionByName(batch) if self.exists() else batch
-        self.replace_partitions(latest_rows(rivals, keys, version), touched)
-        return touched
-
-    def not_stored(self, rows: DataFrame, keys: Sequence[str], partitions: Collection[str] | None = None) -> DataFrame:
-        """Those of `rows` whose key is not in the table, or not in the given partitions of it."""
-        if not self.exists():
-            return rows
-        return rows.join(self.read(partitions), list(keys), "left_anti").select(*rows.columns)
-
-    def _partitions_holding(self, keys: DataFrame) -> list[str]:
-        """Where rows with these keys are. If the layout does not follow from the key, the key columns are searched."""
-        if self.layout is None:
-            return [DEFAULT_PARTITION]
-        if self.layout.column in keys.columns:
-            return self.layout.partitions_of(keys)
+            return
+        folder = F.regexp_extract("_metadata.file_path", "([^/]+/part=[^/]+)/[^/]+$", 1).alias("_folder")
+        touched = set()
+        if (candidates := self._candidates(stale, stored)).inputFiles():
+            holders = candidates.select(folder, *stale.columns).join(stale, stale.columns, "left_semi")
+            touched = {name for (name,) in holders.select("_folder").distinct().collect()}
+        rows = merge_rows(self._read(touched.__contains__), stale, batch) if touched else batch
+        self._point(rows.schema, self._write(rows), touched.__contains__, notes)
+        self._compact()
+
+    def keep_latest(self, batch: DataFrame, keys: Sequence[str], version: Sequence[str]) -> None:
+        """Merge a batch in which a stored row gives way only to a later version. Repeats rewrite nothing."""
         if not self.exists():
-            return []
-        return self.layout.partitions_of(self.read().join(keys.distinct(), keys.columns, "left_semi"))
+            self.replace(latest_rows(batch, keys, version))
+            return
+        stored = self.matching(batch.select(*keys)).select(*keys, *version, F.lit(True).alias("_is_stored"))
+        winners = latest_rows(stack([batch, stored]), keys, [*version, "_is_stored"])
+        self.upsert(winners.where(F.col("_is_stored").isNull()).drop("_is_stored"), keys)
 
-    def _write(self, rows: DataFrame, batch: str | None = None) -> list[str]:
+    def _candidates(self, keys: DataFrame, whole: DataFrame | None = None) -> DataFrame:
+        """The partitions that can hold these keys: the whole table, unless the layout follows from the key."""
+        if self.layout and self.layout.column in keys.columns:
+            return self.read(self.layout.partitions_of(keys))
+        return self.read() if whole is None else whole
+
+    def _read(self, is_wanted: Callable[[str], bool]) -> DataFrame:
+        pointer = self._pointer()
+        schema = StructType.fromJson(pointer.schema)
+        if not (paths := [f"{self.path}/data/{folder}" for folder in filter(is_wanted, pointer.folders)]):
+            return literal_rows(self.spark, [], schema)
+        return self.spark.read.schema(schema).option("mode", "FAILFAST").load(paths, self.file_format)
+
+    def _compact(self) -> None:
+        """Merge the folders of each crowded partition. One larger than all smaller ones together is left alone.
+
+        So a row is rewritten a logarithmic number of times. Batches too old for a replay count as one partition.
+        """
+        with _COMPACTION_LOCK:
+            pointer, partitions = self._pointer(), defaultdict(list)
+            for folder in pointer.folders if self.layout else pointer.folders[:-REPLAYABLE_BATCHES]:
+                partitions[_partition_of(folder) if self.layout else DEFAULT_PARTITION].append(folder)
+            for partition, folders in partitions.items():
+                if len(folders) > MAX_FOLDERS:
+                    sizes = {folder: Folder(self.spark, f"{self.path}/data/{folder}").size() for folder in folders}
+                    while len(sizes) > 2 and 2 * max(sizes.values()) > sum(sizes.values()):
+                        del sizes[max(sizes, key=sizes.get)]
+                    rows = self._read(sizes.__contains__).hint("rebalance")
+                    self._point(rows.schema, self._write(rows, partition), sizes.__contains__, pointer.notes)
+
+    def _write(self, rows: DataFrame, partition: str | None = None) -> list[str]:
         write_id = uuid4().hex
         options = {"format": self.file_format, "ignoreNullFields": False}
-        if batch or self.layout is None:
-            folder = f"{write_id}/part={batch or DEFAULT_PARTITION}"
+        if partition or self.layout is None:
+            folder = f"{write_id}/part={partition or DEFAULT_PARTITION}"
             rows.write.save(f"{self.path}/data/{folder}", **options)
             return [folder]
         target, parted = f"{self.path}/data/{write_id}", rows.withColumn("part", self.layout.period())
@@ -192,17 +224,17 @@ class Table:
         return _Pointer(**json.loads(self._versions.read_text(f"{version}.json")))
 
     def _point(
-        self, schema: StructType, added: list[str], dropped: Collection[str] | None, notes: Notes | None
+        self, schema: StructType, added: list[str], is_dropped: Callable[[str], bool] | None, notes: Notes | None
     ) -> None:
-        """Add the next pointer. `dropped` names the partitions that go; None stands for all of them."""
+        """Add the next pointer. `is_dropped` tells which folders go; None stands for all of them."""
         layout = self.layout and f"{self.layout.grain} of {self.layout.column}"
         with _POINTER_LOCK:
             version, kept = self.version(), []
-            if version and dropped is not None:
+            if version and is_dropped is not None:
                 current = self._pointer()
                 if current.layout != layout:
                     raise ValueError(f"{self.path} is laid out by {current.layout}; only `replace` can change that")
-                kept = [folder for folder in current.folders if _partition_of(folder) not in dropped]
+                kept = [folder for folder in current.folders if not is_dropped(folder)]
             pointer = _Pointer(schema.jsonValue(), layout, kept + added, dict(notes or {}))
             self._versions.create_text(f"{version + 1}.json", json.dumps(asdict(pointer)))
 

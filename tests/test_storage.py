@@ -10,7 +10,7 @@ from revloom.storage.files import Folder
 from revloom.storage.scratch import materialize, materialized, new_folder
 from revloom.storage.tables import ByPeriod
 from tests.building import day
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 
 JANUARY, FEBRUARY, MARCH = day("2024-01-05"), day("2024-02-05"), day("2024-03-05")
 
@@ -81,6 +81,42 @@ def test_keep_latest_ignores_older_versions(table, rows):
     assert rows_of(table.read()) == [(1, JANUARY, 1), (2, JANUARY, 3), (3, None, 1)]
 
 
+def test_a_merge_rewrites_only_the_folders_that_lose_a_row(table, rows):
+    table.append(rows((4, JANUARY, 1), (5, JANUARY, 1)))
+    *first_write, _ = table.folders()
+    table.keep_latest(rows((1, JANUARY, 1), (2, FEBRUARY, 0), (4, JANUARY, 2), (6, FEBRUARY, 1)), ["id"], ["v"])
+    assert table.folders()[:3] == first_write and len(table.folders()) == 5
+    assert rows_of(table.read().select("id", "v")) == [(1, 1), (2, 1), (3, 1), (4, 2), (5, 1), (6, 1)]
+
+
+def test_a_small_batch_shuffles_no_stored_history(spark, store, configure):
+    history = store.table("history")
+    history.replace(spark.range(100_000))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    matches = history.matching(spark.range(99_999, 100_001))
+    assert rows_of(matches) == [(99_999,)] and "Exchange hashpartitioning" not in plan_of(matches)
+    assert rows_of(history.not_stored(spark.range(99_999, 100_001), ["id"])) == [(100_000,)]
+
+
+def test_a_large_batch_is_not_broadcast(table, rows, configure, monkeypatch):
+    monkeypatch.setattr("revloom.operators.skew.MAX_BROADCAST_BYTES", 10)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    matches = table.matching(rows((1, None, None)).select("id"))
+    assert rows_of(matches) == [(1, JANUARY, 1)] and "Broadcast" not in plan_of(matches)
+
+
+def test_folders_stay_few_over_many_batches(spark, store, table, rows, monkeypatch):
+    monkeypatch.setattr("revloom.storage.tables.MAX_FOLDERS", 2)
+    monkeypatch.setattr("revloom.storage.tables.REPLAYABLE_BATCHES", 2)
+    log = store.table("log")
+    for number in range(10, 19):
+        table.append(rows((number, JANUARY, 1)))
+        log.put_batch(rows((number, None, 1)), f"batch-{number}")
+        assert len(table.folders()) <= 4 and len(log.folders()) <= 4
+    log.put_batch(rows((18, None, 1)), "batch-18")
+    assert rows_of(log.read().select("id")) == rows_of(table.read().select("id"))[3:] == [(n,) for n in range(10, 19)]
+
+
 def test_batches_written_side_by_side_all_arrive_and_a_replay_replaces_its_own(spark, store, rows):
     log = store.table("log")
     run_together(spark, [lambda n=n: log.put_batch(rows((n, None, 1)), f"batch-{n}") for n in range(5)])
