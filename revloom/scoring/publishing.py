@@ -1,5 +1,6 @@
-"""Publishing eligible queries as documented SQL texts in the verified store, a table with one row per path."""
+"""Publishing eligible queries as documented SQL texts in the verified store, which has one row per path and id."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -13,8 +14,8 @@ from revloom.operators.stacking import stack
 from revloom.scoring.rules import DEFAULT_RULES, FULL_SCORE, SIGNALS, ScoringRules
 from revloom.scoring.scorer import open_log, score_queries
 from revloom.sources.csv_files import QUERY_LOG_FIELDS
-from revloom.sources.raw import Source, current_rows
-from revloom.storage.scratch import materialize
+from revloom.sources.raw import Source
+from revloom.storage.scratch import materialize, materialized
 from revloom.storage.tables import ByPeriod, Store, Table
 
 # The layout of a document's comment header.
@@ -22,6 +23,8 @@ HEADER_TITLE = "VQR VERIFIED QUERY"
 HEADER_RULE = "=" * 60
 LABEL_WIDTH = 11
 PREVIEW_LENGTH = 300
+# Two ids can give one path, as `q` with the slug `a_b` and `q_a` with `b` do. Each keeps its own document.
+DOCUMENT_KEY = ["path", "query_id"]
 
 
 @dataclass(frozen=True)
@@ -39,7 +42,8 @@ DEFAULT_PUBLICATION = Publication()
 def draft_documents(log: DataFrame, publication: Publication) -> DataFrame:
     """One row per query with its score. Eligible queries also get a `path`, a `document` and its `checksum`.
 
-    The checksum leaves out the scoring time, so it changes only if the query or its verdict does.
+    The checksum leaves out the scoring time, so it changes only if the query or its verdict does. Repeats go after
+    scoring, so only eligible text is shuffled.
     """
     path = F.format_string("%s/%s_%s.sql", F.lit(publication.folder), "query_id", slug("prompt"))
     drafted = {
@@ -47,7 +51,7 @@ def draft_documents(log: DataFrame, publication: Publication) -> DataFrame:
         "document": verified_document(publication.scored_at),
         "checksum": F.xxhash64(*QUERY_LOG_FIELDS, *SIGNALS, "total_score"),
     }
-    return score_queries(current_rows("query_log", log), publication.rules).select(
+    drafts = score_queries(log, publication.rules).select(
         "query_id",
         "total_score",
         "eligible",
@@ -55,6 +59,7 @@ def draft_documents(log: DataFrame, publication: Publication) -> DataFrame:
         F.lit(publication.scored_at.date()).alias("scored_on"),
         *[F.when(F.col("eligible"), value).alias(name) for name, value in drafted.items()],
     )
+    return first_rows(drafts, ["query_id"], [F.desc("total_score"), "checksum"])
 
 
 def verified_document(scored_at: datetime) -> Column:
@@ -92,14 +97,14 @@ def rejections(drafts: DataFrame) -> DataFrame:
 
 
 def verified_table(store: Store) -> Table:
-    """The verified store. New documents are appended; an update rewrites only the day that held the old one."""
+    """The verified store. New documents are appended; an update rewrites only the folder that held the old one."""
     return store.table("verified_queries", ByPeriod("scored_on", "day"))
 
 
-def store_documents(drafts: DataFrame, verified: Table) -> None:
-    """Create or update the documents of publishable drafts. Should two ids give one path, the smaller id has it."""
-    documents = drafts.select("path", "query_id", "total_score", "scored_at", "scored_on", "document", "checksum")
-    verified.replace_keys(documents.select("path"), first_rows(documents, ["path"], ["query_id"]))
+def store_documents(drafts: DataFrame, verified: Table, compared: Sequence[str] = ("checksum", "scored_at")) -> None:
+    """Create or update the documents of publishable drafts. One whose `compared` columns are as stored is skipped."""
+    documents = drafts.select(*DOCUMENT_KEY, "total_score", "scored_at", "scored_on", "document", "checksum")
+    verified.upsert(verified.not_stored(documents, [*DOCUMENT_KEY, *compared]), DOCUMENT_KEY)
 
 
 def publish_queries(log: DataFrame, store: Store, publication: Publication = DEFAULT_PUBLICATION) -> DataFrame:
@@ -114,12 +119,12 @@ def publish_queries(log: DataFrame, store: Store, publication: Publication = DEF
     if publishable.isEmpty():
         return rejected
 
-    outcome = publishable.select("query_id", "total_score", "path")
+    keys, outcome = publishable.select(*DOCUMENT_KEY), publishable.select(*DOCUMENT_KEY, "total_score")
     if verified.exists():
-        known = verified.read().select("path", F.lit("updated").alias("status"))
-        outcome = outcome.join(known, "path", "left")
+        known = verified.matching(keys).select(*DOCUMENT_KEY, F.lit("updated").alias("status"))
+        outcome = outcome.join(known, DOCUMENT_KEY, "left")
     store_documents(publishable, verified)
-    published = outcome.join(verified.read().select("path", "document"), "path")
+    published = outcome.join(verified.matching(keys).select(*DOCUMENT_KEY, "document"), DOCUMENT_KEY)
     return stack([rejected, published]).fillna("pushed", "status")
 
 

@@ -124,7 +124,7 @@ def prompt_keyword_match(
 
     stems = open_log(spark, source).select(
         "query_id",
-        signals.stem_text(F.upper("query_text")).alias("sql_stems"),
+        signals.stems(F.upper("query_text")).alias("sql_stems"),
         signals.stems(F.upper("prompt")).alias("stems"),
         signals.stems(F.upper("prompt"), stop_words).alias("content_stems"),
     )

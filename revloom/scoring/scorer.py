@@ -25,12 +25,12 @@ def score_queries(log: DataFrame, rules: ScoringRules = DEFAULT_RULES) -> DataFr
     prepared = log.withColumns(
         {"_sql": normalize_sql("query_text"), "_keywords": signals.stems(F.upper("prompt"), rules.stop_words)}
     )
-    evidence = prepared.withColumn("_sql_stems", signals.stem_text(sql)).withColumns(
+    evidence = prepared.withColumns(
         {
             "large_tables": signals.large_tables_named(sql, rules.large_tables),
             "tables": signals.tables_read(sql),
             "keyword_count": F.size(keywords),
-            "matched_count": signals.matched_stems(keywords, F.col("_sql_stems")),
+            "matched_count": signals.matched_stems(keywords, signals.stems(sql)),
         }
     )
     outcomes = {
@@ -43,7 +43,7 @@ def score_queries(log: DataFrame, rules: ScoringRules = DEFAULT_RULES) -> DataFr
         "no_select_star": signals.no_select_star(sql),
         "execution_success": signals.execution_success(F.col("execution_status")),
     }
-    judged = with_computed(evidence, outcomes).drop("_sql", "_sql_stems", "_keywords")
+    judged = with_computed(evidence, outcomes).drop("_sql", "_keywords")
     total_score = sum(_points(name, rules) for name in SIGNALS)
     return judged.withColumns({"total_score": total_score, "eligible": total_score >= rules.threshold})
 

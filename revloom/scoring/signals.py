@@ -16,7 +16,6 @@ NOT_TABLES = ("WHERE", "ON", "SET", "SELECT", "WITH", "LATERAL", "UNNEST")
 
 # A keyword is a run of at least four letters, and is compared by its first four.
 STEM_LENGTH = 4
-SHORT_PROMPT_STEMS = 100
 
 
 def large_tables_named(sql: Column, large_tables: Sequence[str]) -> Column:
@@ -49,23 +48,12 @@ def stems(upper_text: Column, stop_words: Sequence[str] = ()) -> Column:
     return F.transform(content, lambda word: F.substring(word, 1, STEM_LENGTH))
 
 
-def stem_text(upper_text: Column) -> Column:
-    """A text's stems with spaces between them, which is quicker to search than a list."""
-    return F.concat_ws(" ", stems(upper_text))
+def matched_stems(prompt_stems: Column, sql_stems: Column) -> Column:
+    """How many of the prompt's stems, repeats included, the SQL has too.
 
-
-def matched_stems(prompt_stems: Column, sql_stem_text: Column) -> Column:
-    """How many of the prompt's stems, repeats included, the SQL has too. Pass both as named columns.
-
-    Searching for each stem is quickest, but takes quadratic time on long texts; those are matched by sorting.
+    Searching for each stem would take quadratic time on long texts. So each shared stem is sorted just before its
+    uses, as in `LEAD LEAD+ LEAD+`, and the uses that follow theirs are counted.
     """
-    searched = F.size(F.filter(prompt_stems, lambda stem: F.contains(sql_stem_text, stem)))
-    by_sorting = _matched_by_sorting(prompt_stems, F.split(sql_stem_text, " "))
-    return F.when(F.size(prompt_stems) <= SHORT_PROMPT_STEMS, searched).otherwise(by_sorting)
-
-
-def _matched_by_sorting(prompt_stems: Column, sql_stems: Column) -> Column:
-    """Sort each shared stem just before its uses, as in `LEAD LEAD+ LEAD+`, and count the uses that follow theirs."""
     uses = F.transform(prompt_stems, lambda stem: F.concat(stem, F.lit("+")))
     in_order = F.array_join(F.sort_array(F.concat(F.array_intersect(sql_stems, prompt_stems), uses)), " ")
     matched = F.array_join(find_all(in_order, r"([A-Z]+)(?: \1\+)++"), "")

@@ -29,10 +29,11 @@ def start_query_publishing(
     def handle(log: DataFrame, batch_id: int) -> None:
         now = replace(publication, scored_at=datetime.now(timezone.utc))
         with materialized(publishing.draft_documents(log, now)) as drafts:
-            changed = verified.not_stored(drafts.where(publishing.is_publishable()), ["path", "checksum"])
+            publishable = drafts.where(publishing.is_publishable())
+            publish = partial(publishing.store_documents, publishable, verified, compared=["checksum"])
             unlogged = skipped.not_stored(publishing.rejections(drafts), ["query_id", "total_score"])
             log_skipped = partial(skipped.append, unlogged.withColumn("batch_id", F.lit(batch_id).cast("long")))
-            run_together(store.spark, [partial(publishing.store_documents, changed, verified), log_skipped])
+            run_together(store.spark, [publish, log_skipped])
 
     return start_stream("query_publishing", landing.read(store.spark, "query_log"), handle, landing, store)
 

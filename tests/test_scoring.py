@@ -150,10 +150,22 @@ def test_publishing_creates_then_updates_and_never_deletes(log, store):
     ]
 
 
-def test_two_ids_with_one_path_leave_one_document(log, store):
-    publish_queries(log(("q", "a invoices", GOOD_SQL, ""), ("q_a", "invoices", GOOD_SQL, "")), store)
-    stored = store.read("verified_queries")
-    assert rows_of(stored.select("query_id", "path")) == [("q", "verified_queries/q_a_invoices.sql")]
+@pytest.mark.parametrize("batches", [[["q", "q_a"]], [["q"], ["q_a"]], [["q_a"], ["q"]]], ids=str)
+def test_two_ids_with_one_path_each_keep_their_document(log, store, batches):
+    prompts = {"q": "a invoices", "q_a": "invoices"}
+    for ids in batches:
+        for row in publish_queries(log(*[(name, prompts[name], GOOD_SQL, "") for name in ids]), store).collect():
+            assert row.status == "pushed" and f"-- query_id   : {row.query_id}\n" in row.document
+    path = "verified_queries/q_a_invoices.sql"
+    assert rows_of(store.read("verified_queries").select("query_id", "path")) == [("q", path), ("q_a", path)]
+
+
+def test_publishing_again_leaves_unchanged_documents_where_they_are(log, store):
+    queries = log(("q", "invoices", GOOD_SQL, ""))
+    publish_queries(queries, store)
+    folders = store.table("verified_queries").folders()
+    assert rows_of(publish_queries(queries, store).select("status")) == [("updated",)]
+    assert store.table("verified_queries").folders() == folders
 
 
 def test_nothing_is_written_when_nothing_is_eligible(log, store):
