@@ -3,16 +3,15 @@
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revloom.defaults import TICKET_RUN_DAYS
 from revloom.operators.quarantine import first_broken_rule, quarantine
-from revloom.session import run_together
+from revloom.session import literal_rows, run_together
 from revloom.sources.picklists import TICKET_PRIORITIES, TICKET_STATUSES
-from revloom.sources.raw import Source, Sources
+from revloom.sources.raw import Source, Sources, landed_batches
 from revloom.storage.tables import ByPeriod, Store
 
 
@@ -29,8 +28,9 @@ def apply_ticket_batch(store: Store, changes: DataFrame, batch: str) -> None:
         }
     )
     good, bad = quarantine(changes.withColumn("reason", reason))
-    copy = store.table("tickets", ByPeriod("created_at", "year"))
-    report = partial(store.table("ticket_job_report").put_batch, bad.withColumn("batch", F.lit(batch)), batch)
+    copy = store.table("tickets", ByPeriod("created_at", "month", gather=True))
+    this_batch = literal_rows(store.spark, [(batch,)], "batch string")
+    report = partial(store.table("ticket_job_report").replace_keys, this_batch, bad.withColumn("batch", F.lit(batch)))
     merge = partial(copy.keep_latest, good.drop("landed_on"), ["ticket_id"], ["updated_at"])
     run_together(store.spark, [report, merge])
 
@@ -39,9 +39,7 @@ def replicate_support_tickets(
     spark: SparkSession, source: Source, target: str | None = None, earlier_runs: Sequence[date] = TICKET_RUN_DAYS
 ) -> DataFrame:
     """Replicate the change log in batches: the rows landed up to each of `earlier_runs`, and then the rest."""
-    changes, store = Sources.open(spark, source).raw("support_tickets"), Store(spark, target)
-    for after, through in pairwise([None, *earlier_runs, None]):
-        batch = changes.where(F.col("landed_on") > after) if after else changes
-        batch = batch.where(F.col("landed_on") <= through) if through else batch
-        apply_ticket_batch(store, batch, f"after-{after}" if after else "first")
+    store = Store(spark, target)
+    for name, batch in landed_batches(Sources.open(spark, source).raw("support_tickets"), earlier_runs):
+        apply_ticket_batch(store, batch, name)
     return store.read("tickets")

@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 
 from revloom.defaults import FEED_RUN_DAYS, REPORT_DAY
 from revloom.functions.dates import load_stamp
-from revloom.ingest.usage_records import ASSET_KEY, ASSET_KINDS, ASSET_VERSION, daily_asset_counts, judge_records
+from revloom.ingest.usage_records import (
+    ASSET_KEY,
+    ASSET_KINDS,
+    ASSET_VERSION,
+    counts_of_kind,
+    daily_asset_counts,
+    judge_records,
+    review_malformed,
+)
 from revloom.ingest.watermarks import ControlTable
 from revloom.operators.quarantine import quarantine
 from revloom.operators.ranking import latest_rows
@@ -18,17 +26,18 @@ from revloom.operators.skew import spread
 from revloom.operators.stacking import stack
 from revloom.session import run_together
 from revloom.sources.raw import Source, Sources
-from revloom.storage.scratch import materialized
+from revloom.storage.scratch import materialize, materialized
 from revloom.storage.tables import ByPeriod, Store
 
-BY_WEEK = ByPeriod("usage_date", "week")
+BY_DAY = ByPeriod("usage_date", "day", gather=True)
+DAY_KEY = ("workspace_id", "usage_date")
 
 
 @contextmanager
 def split_feed(feed: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
     """The good records with typed fields, and the bad ones with their reason and payload. Parses the feed once."""
     with materialized(judge_records(spread(feed, "record_id"))) as judged:
-        good, bad = quarantine(judged)
+        good, bad = quarantine(review_malformed(judged))
         yield good.drop("payload"), bad.select("record_id", "fetched_at", "reason", "payload")
 
 
@@ -43,37 +52,37 @@ def quarantine_usage_records(spark: SparkSession, source: Source, target: str |
 
 def daily_recipe_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Active and total recipes per workspace and day, straight from the whole feed and without storing anything."""
-    return daily_asset_counts(_winning_records(Sources.open(spark, source).raw("usage_feed")), "recipe")
+    return counts_of_kind(_count_feed(Sources.open(spark, source).raw("usage_feed")), "recipe")
 
 
 def daily_connection_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Active and total connections per workspace and day, straight from the whole feed."""
-    return daily_asset_counts(_winning_records(Sources.open(spark, source).raw("usage_feed")), "connection")
+    return counts_of_kind(_count_feed(Sources.open(spark, source).raw("usage_feed")), "connection")
 
 
-def _winning_records(feed: DataFrame) -> DataFrame:
-    good, _ = quarantine(judge_records(spread(feed, "record_id")))
-    return latest_rows(good, ASSET_KEY, ASSET_VERSION)
+def _count_feed(feed: DataFrame) -> DataFrame:
+    with split_feed(feed) as (good, _):
+        return materialize(daily_asset_counts(latest_rows(good, ASSET_KEY, ASSET_VERSION)))
 
 
 def apply_usage_batch(store: Store, records: DataFrame, batch: str) -> None:
-    """Report a batch's bad records, merge its good ones, and recount the weeks that they fall in.
+    """Report a batch's bad records, merge its good ones, and recount their workspace-days.
 
     `usage_assets` keeps the winning record of each asset and day, so a correction or a stale repeat is judged
     rightly in whatever batch it comes. Applying a batch again changes nothing.
     """
-    assets = store.table("usage_assets", BY_WEEK)
+    assets, loaded_at = store.table("usage_assets", BY_DAY), load_stamp()
+
+    def store_counts(counts: DataFrame, kind: str) -> None:
+        rows = counts_of_kind(counts, kind).withColumn("loaded_at", loaded_at)
+        store.table(f"daily_{kind}s", BY_DAY).replace_keys(rows.select(*DAY_KEY), rows)
+
     with split_feed(records) as (good, bad):
         report = partial(store.table("usage_job_report").put_batch, bad.withColumn("batch", F.lit(batch)), batch)
         merge = partial(assets.keep_latest, good.drop("fetched_at"), ASSET_KEY, ASSET_VERSION)
-        _, weeks = run_together(store.spark, [report, merge])
-    loaded_at = load_stamp()
-
-    def recount(kind: str) -> None:
-        counts = daily_asset_counts(assets.read(weeks), kind).withColumn("loaded_at", loaded_at)
-        store.table(f"daily_{kind}s", BY_WEEK).replace_partitions(counts, weeks)
-
-    run_together(store.spark, [partial(recount, kind) for kind in ASSET_KINDS])
+        run_together(store.spark, [report, merge])
+        with materialized(daily_asset_counts(assets.matching(good.select(*DAY_KEY).distinct()))) as counts:
+            run_together(store.spark, [partial(store_counts, counts, kind) for kind in ASSET_KINDS])
 
 
 def load_usage_feed(feed: DataFrame, store: Store, run_date: date) -> None:

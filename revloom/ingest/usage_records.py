@@ -6,9 +6,12 @@ A good payload is one asset's state on one day:
      "is_active": true, "updated_at": "2024-12-18T01:30:00"}
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revloom.functions.deep_json import top_level_fields
 from revloom.operators.columns import with_computed
 from revloom.operators.quarantine import first_broken_rule
 
@@ -16,6 +19,7 @@ ASSET_KINDS = ("recipe", "connection")
 ASSET_KEY = ("workspace_id", "kind", "asset_id", "usage_date")
 ASSET_VERSION = ("updated_at", "record_id")
 
+FIELD_TYPES = {"workspace_id": str, "asset_id": str, "kind": str, "date": str, "is_active": bool, "updated_at": str}
 # Read as text, a number would pass for an id, so ids and the flag keep their JSON type. The other fields can meet
 # their rules only as JSON strings.
 PAYLOAD_SCHEMA = """workspace_id variant, asset_id variant, kind string, date string, is_active variant,
@@ -23,6 +27,7 @@ PAYLOAD_SCHEMA = """workspace_id variant, asset_id variant, kind string, date st
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = _DATE + r"T([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 
+_SMALLEST_PARSER_LIMIT = 1000
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -33,19 +38,39 @@ _STANDARD_JSON = {
 def judge_records(feed: DataFrame) -> DataFrame:
     """Parse every payload once, and give each record its typed fields and a `reason`, null if it is good.
 
-    Only bad records keep their `payload`. No content can make the parse raise an error.
+    Only bad records keep their `payload`. No content can make the parse raise an error, but a payload beyond the
+    limits of Spark's parser comes out as malformed until `review_malformed` has seen it.
     """
     record = F.col("record")
-    fields = {
-        "is_object": record.isNotNull(),
-        "workspace_id": _exactly("STRING", record["workspace_id"]),
-        "asset_id": _exactly("STRING", record["asset_id"]),
-        "kind": record["kind"],
-        "usage_date": _parsed(record["date"], _DATE, "date"),
-        "is_active": _exactly("BOOLEAN", record["is_active"]),
-        "updated_at": _parsed(record["updated_at"], _TIME, "timestamp_ntz"),
-    }
-    typed = with_computed(_with_record(feed), fields)
+    fields = {name: record[name] for name in FIELD_TYPES}
+    for name, json_type in (("workspace_id", "STRING"), ("asset_id", "STRING"), ("is_active", "BOOLEAN")):
+        fields[name] = _exactly(json_type, fields[name])
+    return _apply_rules(_with_record(feed), record.isNotNull(), fields)
+
+
+def review_malformed(judged: DataFrame) -> DataFrame:
+    """Judge again, without any limits, the records of a stored `judge_records` result that may be valid JSON after all.
+
+    Spark's parser refuses very long numbers and names, very deep nesting, and a repeated name inside an id or the flag.
+    Only a long payload, or one with an inner object, can have those, so the bulk of a feed never leaves the JVM.
+    """
+    payload = F.col("payload")
+    may_exceed_limits = (F.length(payload) > _SMALLEST_PARSER_LIMIT) | (F.regexp_count(payload, F.lit(r"\{")) > 1)
+    is_closed = F.btrim(payload, F.lit(" \t\r\n")).endswith("}")
+    is_doubtful = ((F.col("reason") == "malformed") & is_closed & may_exceed_limits).eqNullSafe(True)
+    doubtful = judged.where(is_doubtful).select("record_id", "fetched_at", payload, F.lit(200).alias("http_status"))
+    if doubtful.isEmpty():
+        return judged
+    parsed, record = doubtful.withColumn("record", top_level_fields(payload, FIELD_TYPES)), F.col("record")
+    reviewed = _apply_rules(parsed, record.isNotNull(), {name: record[name] for name in FIELD_TYPES})
+    return judged.where(~is_doubtful).unionByName(reviewed)
+
+
+def _apply_rules(feed: DataFrame, is_object: Column, fields: Mapping[str, Column]) -> DataFrame:
+    columns = {name: fields[name] for name in ("workspace_id", "asset_id", "kind", "is_active")}
+    columns["usage_date"] = _parsed(fields["date"], _DATE, "date")
+    columns["updated_at"] = _parsed(fields["updated_at"], _TIME, "timestamp_ntz")
+    typed = with_computed(feed, {"is_object": is_object, **columns})
     reason = first_broken_rule(
         {
             "http_error": F.col("http_status") == 200,
@@ -95,7 +120,13 @@ def _parsed(text: Column, form: str, data_type: str) -> Column:
     return F.regexp_extract(text, rf"\A{form}\z", 0).try_cast(data_type)
 
 
-def daily_asset_counts(assets: DataFrame, kind: str) -> DataFrame:
-    """Active and total assets of one kind per workspace and day, from one row per asset and day."""
-    days = assets.where(F.col("kind") == kind).groupBy("workspace_id", "usage_date")
-    return days.agg(F.count_if("is_active").alias(f"active_{kind}s"), F.count("*").alias(f"total_{kind}s"))
+def daily_asset_counts(assets: DataFrame) -> DataFrame:
+    """The `active` and `total` assets per workspace, day and kind, from one row per asset and day."""
+    days = assets.groupBy("workspace_id", "usage_date", "kind")
+    return days.agg(F.count_if("is_active").alias("active"), F.count("*").alias("total"))
+
+
+def counts_of_kind(counts: DataFrame, kind: str) -> DataFrame:
+    """The daily counts of one kind, under names such as `active_recipes`."""
+    names = {name: f"{name}_{kind}s" for name in ("active", "total")}
+    return counts.where(F.col("kind") == kind).drop("kind").withColumnsRenamed(names)

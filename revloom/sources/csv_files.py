@@ -16,8 +16,16 @@ from revloom.session import run_together
 from revloom.sources.schemas import EXTRACTS, TABLES
 from revloom.storage.tables import Store
 
-# `enforceSchema` off makes Spark compare every file's header with the schema.
-_STRICT_CSV = {"header": True, "multiLine": True, "escape": '"', "mode": "FAILFAST", "enforceSchema": False}
+# `enforceSchema` off makes Spark compare every file's header with the schema. Left unset, the character that
+# escapes an escape is U+0000, which would then vanish next to a quote.
+_STRICT_CSV = {
+    "header": True,
+    "multiLine": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "mode": "FAILFAST",
+    "enforceSchema": False,
+}
 _WIDE_DECIMAL = DecimalType(38, 18)
 
 # The query-log fields that scoring needs, and what stands in where an export lacks the column.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import date
 from functools import cache, partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,13 @@ def live_rows(current: DataFrame) -> DataFrame:
     return current.where(~F.col("is_deleted"))
 
 
+def landed_batches(changes: DataFrame, cutoffs: Sequence[date]) -> Iterator[tuple[str, DataFrame]]:
+    """A change log as named batches: the rows landed up to each of the ascending `cutoffs`, and then the rest."""
+    for after, through in pairwise([None, *cutoffs, None]):
+        batch = changes.where(F.col("landed_on") > after) if after else changes
+        yield f"after-{after}" if after else "first", batch.where(F.col("landed_on") <= through) if through else batch
+
+
 class Sources(Mapping[str, DataFrame]):
     """The raw tables by name, given as a function that reads one. Each is opened once, when first needed."""
 

@@ -5,26 +5,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from revloom.functions.dates import period_start
+from revloom.storage.scratch import materialized
 from revloom.storage.tables import ByPeriod, Store
 from revloom.streaming.runner import Landing, start_stream
 
+DAY_KEY = ("workspace_id", "activity_date")
 
-def start_workspace_activity(landing: Landing, store: Store, grain: str = "week") -> StreamingQuery:
+
+def start_workspace_activity(landing: Landing, store: Store, grain: str = "day") -> StreamingQuery:
     """Keep `workspace_activity`, the exact runs and distinct users per workspace and day, current after every batch.
 
     An event or its repeat must count rightly however late it comes, so no watermark could ever expire stream state.
-    Instead the table `workspace_runs` holds each run once, partitioned by `grain`. A batch appends its new runs, and
-    only the partitions that it touches are read and recounted; older history costs nothing.
+    Instead the table `workspace_runs` holds each run once, partitioned by `grain`. A batch appends its new runs,
+    only the partitions that it touches are read, and only its own workspace-days are recounted.
     """
     layout = ByPeriod("activity_date", grain, gather=True)
     runs, activity = store.table("workspace_runs", layout), store.table("workspace_activity", layout)
 
     def handle(events: DataFrame, batch_id: int) -> None:
-        touched = layout.partitions_of(events)
-        runs.append(runs.not_stored(events.distinct(), ["run_id"], touched))
-        days = runs.read(touched).groupBy("workspace_id", "activity_date")
-        counts = days.agg(F.count("*").alias("run_count"), F.count_distinct("user_id").alias("active_users"))
-        activity.replace_partitions(counts, touched)
+        with materialized(events.distinct()) as batch:
+            runs.append(runs.not_stored(batch, ["run_id", "activity_date"]))
+            days = runs.matching(batch.select(*DAY_KEY).distinct()).groupBy(*DAY_KEY)
+            counts = days.agg(F.count("*").alias("run_count"), F.count_distinct("user_id").alias("active_users"))
+            activity.upsert(counts, DAY_KEY)
 
     day = period_start("ts", "day").alias("activity_date")
     events = landing.read(store.spark, "run_events").select("run_id", "workspace_id", "user_id", day)

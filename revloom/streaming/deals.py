@@ -6,27 +6,47 @@ from pyspark.sql.streaming import StreamingQuery
 
 from revloom.functions.money import total
 from revloom.metrics.deals import close_quarter, is_open
+from revloom.operators.ranking import latest_rows
+from revloom.operators.stacking import stack
 from revloom.storage.scratch import materialized
 from revloom.storage.tables import Store
 from revloom.streaming.runner import Landing, start_stream
 
+GROUP = ("stage_name", "close_quarter")
+BATCHES_PER_CLEANUP = 100
+
 
 def start_open_deals(landing: Landing, store: Store) -> StreamingQuery:
     """Keep `open_deal_totals`, the open deals per stage and close quarter, current after every batch.
 
-    The stream's state holds each deal's latest version, so a late older one changes nothing. The table
-    `open_deals` holds only the deals that are open now, and the totals are summed from it, which also removes
-    emptied groups. The work of a batch does not grow with the deals closed in the past.
+    The stream's state holds each deal's latest version, so a late older one changes nothing. A batch takes its deals'
+    earlier states out of the totals, adds their new ones and appends those to `deal_states`, so its work follows the
+    deals that changed. Now and then that table is cut down to the deals that are open.
     """
-    open_deals, totals = store.table("open_deals"), store.table("open_deal_totals")
+    states, totals = store.table("deal_states"), store.table("open_deal_totals")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with materialized(batch) as changed:
-            open_deals.replace_keys(changed.select("opportunity_id"), changed.where("is_open").drop("is_open"))
-        groups = open_deals.read().groupBy("stage_name", "close_quarter")
-        totals.replace(groups.agg(F.count("*").alias("deal_count"), total("amount").alias("open_amount")))
+        with materialized(batch.withColumn("batch_id", F.lit(batch_id).cast("long"))) as changed:
+            # The totals move first and record their batch, so a replay never applies a difference twice.
+            if totals.notes().get("batch") != str(batch_id):
+                parts = [_contributions(changed, 1)]
+                if states.exists():
+                    parts += [totals.read(), _contributions(states.matching(changed.select("opportunity_id")), -1)]
+                sums = F.sum("deal_count").alias("deal_count"), total("open_amount").alias("open_amount")
+                totals.replace(stack(parts).groupBy(*GROUP).agg(*sums).where("deal_count > 0"), {"batch": str(batch_id)})
+            states.put_batch(changed, f"stream-{batch_id}")
+        if (batch_id + 1) % BATCHES_PER_CLEANUP == 0:
+            states.replace(_open_now(states.read()))
 
     version = F.struct("stage_name", close_quarter(), "amount", (is_open() & ~F.col("is_deleted")).alias("is_open"))
     deals = landing.read(store.spark, "opportunities").groupBy("opportunity_id")
     latest = deals.agg(F.max_by(version, "updated_at").alias("latest")).select("opportunity_id", "latest.*")
     return start_stream("open_deals", latest, handle, landing, store)
+
+
+def _open_now(states: DataFrame) -> DataFrame:
+    return latest_rows(states, ["opportunity_id"], ["batch_id"]).where("is_open")
+
+
+def _contributions(states: DataFrame, sign: int) -> DataFrame:
+    return _open_now(states).select(*GROUP, F.lit(sign).alias("deal_count"), (sign * F.col("amount")).alias("open_amount"))

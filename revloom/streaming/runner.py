@@ -35,7 +35,8 @@ class Landing:
     interval: str | None = None
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        # By default Spark ignores a file that is a week older than the newest one it has seen.
+        # By default Spark ignores a file that is a week older than the newest one it has seen. Taking every late
+        # file has a price: the stream remembers all file names, so start a new landing folder after some millions.
         options = {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": "36500d", "recursiveFileLookup": True}
         return spark.readStream.schema(TABLES[table].schema).options(**options).parquet(self.folder)
 

@@ -24,6 +24,16 @@ REASONS = {
     payload(): None,
     payload(extra={"kind": "other", "list": [1, {}]}, seal="wax"): None,
     payload(note=1).replace('"note": 1', '"note": 1, "note": 2'): None,
+    payload(note="big").replace('"big"', "9" * 5000): None,
+    payload(note="deep").replace('"deep"', '[{"]":' * 20_000 + "1" + "}]" * 20_000): None,
+    payload(**{"n" * 50_001: 1}): None,
+    payload(note="deep").replace('"deep"', "[" * 1500 + "1,," + "]" * 1500): "malformed",
+    payload(note="deep").replace('"deep"', "[" * 1500 + "]" * 1499): "malformed",
+    payload(note={"a": float("inf")}): "malformed",
+    payload() * 2: "malformed",
+    payload(workspace_id="twice").replace('"twice"', '{"a": 1, "a": 2}'): "bad_workspace_id",
+    payload(is_active="twice").replace('"twice"', '{"a": 1, "a": 2}'): "bad_is_active",
+    payload(asset_id="big").replace('"big"', "9" * 1001): "bad_asset_id",
     payload() + " and more": "malformed",
     payload() + '],"seal":0}': "malformed",
     payload().replace('"w",', '"w\n,'): "malformed",
@@ -48,7 +58,7 @@ def test_each_record_gets_its_first_reason_and_none_is_lost(spark, tables, store
     source = tables(usage_feed=[{"record_id": number, "payload": text} for number, text in enumerate(REASONS)])
     report = quarantine_usage_records(spark, source, store.root)
     assert dict(report.select("payload", "reason").collect()) == {text: why for text, why in REASONS.items() if why}
-    assert rows_of(store.read("usage_records").select("usage_date", "is_active")) == [(day("2024-02-29"), False)] * 3
+    assert rows_of(store.read("usage_records").select("usage_date", "is_active")) == [(day("2024-02-29"), False)] * 6
 
 
 def test_a_payload_is_parsed_once(spark, sample):

@@ -1,6 +1,7 @@
 import csv
 from datetime import datetime
 from decimal import Decimal
+from random import Random
 
 import pytest
 
@@ -31,6 +32,13 @@ def test_extract_values_survive(spark, tmp_path, line_end):
     assert rows_of(read_extract(spark, path, SCHEMA)) == [*expected, (99, None, None, None, None)]
 
 
+def test_random_awkward_text_survives_a_round_trip(spark, tmp_path):
+    random = Random(3)
+    names = ["".join(random.choices('"\x00\\,\r\n a\'#', k=random.randint(1, 8))) for _ in range(3000)]
+    path = write_csv(tmp_path / "t.csv", ["id", "name"], *enumerate(names), line_end="\r\n")
+    assert rows_of(read_extract(spark, path, "id int, name string")) == list(enumerate(names))
+
+
 # Deliberately corrupted extracts, made up for the test.
 @pytest.mark.parametrize(
     "lines",

@@ -46,8 +46,13 @@ def test_usage_stream(run_with_outage, awkward, store):
     run_with_outage(start_usage_ingest, "usage_feed", "daily_recipes")
     assert_matches_sql(daily_assets(store), awkward, crosscheck_sql("ingest/daily_assets"))
     assert_matches_sql(store.read("usage_job_report").drop("batch"), awkward, crosscheck_sql("ingest/usage_job_report"))
-    days = daily_assets(store).select("workspace_id", "usage_date").distinct()
-    assert daily_usage(store).dropna().count() == days.count()
+    counts = [
+        f"sum(if(kind = '{kind}', {count}_assets, 0))::BIGINT AS {count}_{kind}s"
+        for kind in ("recipe", "connection")
+        for count in ("active", "total")
+    ]
+    sql = f"SELECT workspace_id, usage_date, {', '.join(counts)} FROM ({crosscheck_sql('ingest/daily_assets')})"
+    assert_matches_sql(daily_usage(store), awkward, f"{sql} GROUP BY ALL")
 
 
 def test_verified_query_stream(run_with_outage, awkward, store):
@@ -68,8 +73,10 @@ def test_workspace_activity_stream(run_with_outage, awkward, store):
     assert_matches_sql(store.read("workspace_activity"), awkward, sql)
 
 
-def test_open_deal_stream(spark, run_with_outage, awkward, store):
-    run_with_outage(start_open_deals, "opportunities", "open_deal_totals")
+@pytest.mark.parametrize("failing_table", ["open_deal_totals", "deal_states"])
+def test_open_deal_stream(spark, run_with_outage, awkward, store, monkeypatch, failing_table):
+    monkeypatch.setattr("revloom.streaming.deals.BATCHES_PER_CLEANUP", 2)
+    run_with_outage(start_open_deals, "opportunities", failing_table)
     sql = f"""
         SELECT stage_name, date_trunc('quarter', close_date)::DATE AS close_quarter, count(*) AS deal_count,
                coalesce(sum(amount), 0) AS open_amount
