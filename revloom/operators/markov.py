@@ -1,67 +1,56 @@
 """The chance that a random walk over observed moves ever reaches a goal."""
 
-import numpy as np
-from pyspark.sql import DataFrame, Row
+from itertools import count
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revloom.operators.skew import lookup
-from revloom.session import literal_rows
-from revloom.storage.scratch import materialize
-
-MAX_DIRECT_EDGES = 2000
-TOLERANCE = 1e-12
-_CHANCES = "state string, chance double"
+from revloom.storage.scratch import Steps, materialize
 
 
-def reach_probability(edges: DataFrame, goal: str, max_direct_edges: int = MAX_DIRECT_EDGES) -> DataFrame:
+def reach_probability(edges: DataFrame, goal: str) -> DataFrame:
     """The `chance` of ever reaching `goal`, for each `state` from which it can be reached.
 
     `edges` has one row per `origin` and `target` with a positive `weight`, and none that leaves the goal. A walk
-    leaves a state along its edges in proportion to their weights. A small graph is solved as one linear system;
-    a larger one is iterated on the cluster until the answer is pinned down to `TOLERANCE`.
+    leaves a state along its edges in proportion to their weights.
+
+    This is state elimination: each pass picks states that are not neighbours, and reroutes every edge into them to
+    where they lead, until all edges end in states without a way out. The result is exact, and the passes do not depend
+    on how long walks last. A sparse graph takes a logarithmic number, and fully connected states take one each.
     """
-    # Staying in place only delays a walk.
+    with Steps(edges.sparkSession) as steps:
+        edges = steps.store(_tidied(edges.withColumn("is_open", F.lit(True))))
+        for number in count():
+            if (remaining := edges.where("is_open")).isEmpty():
+                break
+            pivots = steps.store(_pivots(remaining, number))
+            edges = steps.store(_bypass(edges, pivots), replacing=edges)
+            steps.release(pivots)
+        chance = F.sum(F.when(F.col("target") == goal, F.col("weight"))) / F.sum("weight")
+        return materialize(edges.groupBy(F.col("origin").alias("state")).agg(chance.alias("chance")).dropna())
+
+
+def _tidied(edges: DataFrame) -> DataFrame:
+    """One edge per pair of states. Staying in place only delays a walk, so those edges go."""
     leaving = edges.where(F.col("origin") != F.col("target"))
-    few = leaving.take(max_direct_edges + 1)
-    if len(few) <= max_direct_edges:
-        return literal_rows(edges.sparkSession, _solve(few, goal), _CHANCES)
-    return _iterate(leaving, goal)
-
-
-def _solve(edges: list[Row], goal: str) -> list[tuple[str, float]]:
-    """Solve the balance equations over the states that can reach the goal; only there is the solution unique."""
-    reaching = {goal}
-    while found := {edge.origin for edge in edges if edge.target in reaching} - reaching:
-        reaching |= found
-    index = {state: position for position, state in enumerate(sorted(reaching - {goal}))}
-    balance, to_goal = np.zeros((len(index), len(index))), np.zeros(len(index))
-    for edge in edges:
-        if edge.origin in index:
-            row = index[edge.origin]
-            balance[row, row] += edge.weight
-            if edge.target == goal:
-                to_goal[row] += edge.weight
-            elif edge.target in index:
-                balance[row, index[edge.target]] -= edge.weight
-    return list(zip(index, np.linalg.solve(balance, to_goal).clip(0, 1).tolist()))
-
-
-def _iterate(edges: DataFrame, goal: str) -> DataFrame:
-    """Close in on each chance from below and above. Upper bounds count once no more states are discovered."""
-    totals = edges.groupBy("origin").agg(F.sum("weight").alias("total"))
-    share = (F.col("weight") / F.col("total")).alias("share")
-    steps = materialize(lookup(edges, totals, "origin").select("origin", F.col("target").alias("state"), share))
-    arrived = literal_rows(edges.sparkSession, [(goal, 1.0, 1.0)], "state string, low double, high double")
-    bounds, known_states = arrived, 0
-    while True:
-        stepped = materialize(
-            lookup(steps, bounds, "state", "inner")
-            .groupBy(F.col("origin").alias("state"))
-            .agg(*[F.sum(F.col("share") * F.col(bound)).alias(bound) for bound in ("low", "high")])
-        )
-        states, gap = stepped.agg(F.count("*"), F.max(F.col("high") - F.col("low"))).first()
-        if states > known_states:
-            stepped, known_states = stepped.withColumn("high", F.lit(1.0)), states
-        elif not states or gap <= TOLERANCE:
-            return stepped.select("state", F.least("high", F.lit(1.0)).alias("chance"))
-        bounds = stepped.unionByName(arrived)
+    return leaving.groupBy("origin", "target", "is_open").agg(F.sum(F.col("weight").cast("double")).alias("weight"))
+
+
+def _pivots(edges: DataFrame, seed: int) -> DataFrame:
+    """Each `origin` that ranks before all its neighbours, with its `total` weight. Few ways out rank first."""
+    rank = F.struct(F.count("*"), F.xxhash64("origin", F.lit(seed)), "origin").alias("rank")
+    states = edges.groupBy("origin").agg(rank, F.sum("weight").alias("total"))
+    targets = states.select(F.col("origin").alias("target"), F.col("rank").alias("target_rank"))
+    neighbours = lookup(lookup(edges, states, "origin"), targets, "target", "inner")
+    outranked = neighbours.select(F.greatest("rank", "target_rank")["origin"].alias("origin")).distinct()
+    return states.join(outranked, "origin", "left_anti").drop("rank")
+
+
+def _bypass(edges: DataFrame, pivots: DataFrame) -> DataFrame:
+    marked = lookup(edges, pivots, "origin")
+    onward = marked.dropna(subset="total").selectExpr("origin AS target", "target AS next", "weight / total AS share")
+    rerouted = lookup(marked, onward, "target").selectExpr(
+        "origin", "nvl(next, target) AS target", "weight * nvl(share, 1) AS weight", "is_open AND total IS NULL AS is_open"
+    )
+    return _tidied(rerouted)

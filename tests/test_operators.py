@@ -4,11 +4,13 @@ from collections import Counter
 from datetime import date
 from itertools import product
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from revloom.operators import markov
 from revloom.operators.chains import find_roots
 from revloom.operators.columns import with_computed
 from revloom.operators.fanout import join_children, repeat_rows
@@ -120,18 +122,26 @@ def test_find_roots_follows_long_and_branching_chains(spark):
     assert rows_of(find_roots(nodes)) == sorted((node, *walk(node)) for node in parents)
 
 
-@pytest.mark.parametrize("max_direct_edges", [100, 1], ids=["solved", "iterated"])
-def test_reach_probability_with_loops_traps_and_dead_ends(spark, max_direct_edges):
+def test_reach_probability_with_loops_traps_and_dead_ends(spark):
     edges = [
         *[("a", "a", 10**6), ("a", "b", 1), ("a", "trap", 1), ("a", "dead end", 2)],
         *[("b", "goal", 999), ("b", "a", 1), ("trap", "snare", 1), ("snare", "trap", 1), ("stuck", "stuck", 5)],
     ]
     graph = literal_rows(spark, edges, "origin string, target string, weight long")
     b = 0.999 / (1 - 0.001 / 4)
-    chances = dict(reach_probability(graph, "goal", max_direct_edges).collect())
+    chances = dict(reach_probability(graph, "goal").collect())
     assert chances == pytest.approx({"a": b / 4, "b": b}, abs=1e-11)
 
 
+def test_a_nearly_closed_loop_of_thousands_of_moves_takes_few_passes(spark, monkeypatch):
+    ring = [(str(state), str((state + 1) % 2500), 999) for state in range(2500)]
+    graph = literal_rows(spark, [*ring, ("0", "goal", 1), ("7", "lost", 1)], "origin string, target string, weight long")
+    monkeypatch.setattr(markov, "_bypass", bypass := Mock(wraps=markov._bypass))
+    chances, at_exit = dict(reach_probability(graph, "goal").collect()), 0.001 / (1 - 0.999**2)
+    assert chances == pytest.approx({str(state): at_exit * (0.999 if 0 < state <= 7 else 1) for state in range(2500)})
+    assert bypass.call_count < 30
+
+
 def test_with_computed_keeps_a_filter_from_repeating_the_work(spark):
     hashed = with_computed(spark.range(9), {"digest": F.md5(F.col("id").cast("string"))})
     assert plan_of(hashed.where(F.col("digest") > "8")).count("md5(") == 1
