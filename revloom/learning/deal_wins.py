@@ -4,15 +4,17 @@ from datetime import date
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revloom.defaults import DEAL_TRAINING_END
-from revloom.functions.arithmetic import or_zero, ratio
+from revloom.functions.arithmetic import or_zero
 from revloom.learning.registry import save_model
 from revloom.operators.skew import lookup
+from revloom.session import literal_rows
 from revloom.sources.raw import Source, Sources
 from revloom.storage.scratch import materialize
 from revloom.storage.tables import Store
@@ -24,7 +26,6 @@ SIZES = ("amount", "employee_count")
 
 # Features are hashed, so the model's size is fixed and a value never seen in training needs no special case.
 FEATURE_SLOTS = 4096
-PROBABILITY_BINS = 10_000
 UNINFORMED_PROBABILITY = 0.5
 
 
@@ -59,15 +60,12 @@ def score_deals(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 
 def ranking_quality(scored: DataFrame) -> DataFrame:
-    """One row: the number of decided deals, and the area under their ROC curve, with probabilities to 4 decimals."""
-    bins = scored.groupBy(F.floor(F.col("win_probability") * PROBABILITY_BINS).alias("bin")).agg(
-        F.count_if("actual_won").alias("won"), F.count_if(~F.col("actual_won")).alias("lost")
-    )
-    outranked = F.sum("lost").over(Window.orderBy("bin")) - F.col("lost") / 2
-    return bins.withColumn("outranked", outranked).agg(
-        or_zero(F.sum(F.col("won") + F.col("lost"))).alias("decided_deals"),
-        ratio(F.sum(F.col("won") * F.col("outranked")), F.sum("won").cast("double") * F.sum("lost")).alias("roc_auc"),
-    )
+    """One row: the number of decided deals, and the exact area under their ROC curve, null without both outcomes."""
+    decided = scored.where(F.col("actual_won").isNotNull()).withColumn("label", F.col("actual_won").cast("double"))
+    count, won = decided.agg(F.count("*"), F.count_if("actual_won")).first()
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="win_probability", numBins=0)
+    roc_auc = evaluator.evaluate(decided) if 0 < won < count else None
+    return literal_rows(scored.sparkSession, [(count, roc_auc)], "decided_deals long, roc_auc double")
 
 
 def predict_deal_wins(

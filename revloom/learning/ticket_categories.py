@@ -17,18 +17,16 @@ from revloom.storage.tables import Store
 
 MODEL_NAME = "ticket_category_model"
 
-# Words are hashed into slots. With very many categories there are fewer slots, to keep the model near 32 MB.
-MAX_WORD_SLOTS = 2**14
-MAX_MODEL_CELLS = 2**22
+# Words are hashed into this many slots, so the model takes 128 KB per category.
+NUM_FEATURES = 2**14
 SMOOTHING = 0.1
 
 
-def fit_category_model(training: DataFrame) -> PipelineModel:
+def fit_category_model(training: DataFrame, num_features: int = NUM_FEATURES) -> PipelineModel:
     """Fit on rows with a `subject` and a non-null `category`."""
     labels = StringIndexer(inputCol="category", outputCol="label").fit(training)
-    slots = max(1, min(MAX_WORD_SLOTS, MAX_MODEL_CELLS // len(labels.labels)))
     stages = [
-        HashingTF(inputCol="words", outputCol="features", numFeatures=slots, binary=True),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=num_features, binary=True),
         NaiveBayes(smoothing=SMOOTHING),
         IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels.labels),
     ]
@@ -41,7 +39,11 @@ def categorize(model: PipelineModel, tickets: DataFrame) -> DataFrame:
 
 
 def classify_ticket_category(
-    spark: SparkSession, source: Source, target: str | None = None, training_end: date = TICKET_TRAINING_END
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    training_end: date = TICKET_TRAINING_END,
+    num_features: int = NUM_FEATURES,
 ) -> DataFrame:
     """Learn from the categorised tickets created before `training_end`, and predict a category for all others.
 
@@ -55,7 +57,7 @@ def classify_ticket_category(
     if training.isEmpty():
         return others.select("ticket_id", "category", F.lit(None).cast("string").alias("predicted_category"))
 
-    model = fit_category_model(training)
+    model = fit_category_model(training, num_features)
     predicted = categorize(model, others).select("ticket_id", "category", "predicted_category")
     is_right = (F.col("category") == F.col("predicted_category")).cast("int")
     quality = predicted.agg(F.count("category").alias("checked_tickets"), F.avg(is_right).alias("accuracy"))

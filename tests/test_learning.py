@@ -31,7 +31,7 @@ def test_win_probabilities_beat_the_win_rate_per_deal_type(spark, data_dir, stor
 
     model_auc = roc_auc(won, np.array([deal.win_probability for deal in later]))
     assert model_auc >= roc_auc(won, np.array([rate_of[deal.opportunity_type] for deal in later])) + 0.02
-    assert store.read("deal_win_model_quality").first().roc_auc == pytest.approx(model_auc, abs=1e-3)
+    assert store.read("deal_win_model_quality").first().roc_auc == pytest.approx(model_auc, abs=1e-9)
     reloaded = deal_wins.score_deals(load_model(store, deal_wins.MODEL_NAME), deal_wins.deal_features(sources))
     assert set(rows_of(scored)) <= set(rows_of(reloaded))
 
@@ -72,20 +72,29 @@ def test_a_category_depends_on_the_subject_alone_and_is_always_a_training_label(
     assert predicted[3][2] in ("", "Billing")
 
 
+def test_the_feature_width_does_not_depend_on_the_number_of_categories(spark):
+    def width(categories: int) -> int:
+        tickets = spark.range(categories, numPartitions=1).selectExpr("'word' || id AS subject", "'c' || id AS category")
+        return ticket_categories.fit_category_model(tickets).stages[1].numFeatures
+
+    assert width(5) == width(300) == ticket_categories.NUM_FEATURES
+
+
 def test_without_training_tickets_there_is_no_prediction(spark, tables):
     source = tables(support_tickets=[{"ticket_id": "t", "subject": "help"}])
     assert rows_of(ticket_categories.classify_ticket_category(spark, source)) == [("t", None, None)]
 
 
-def test_planted_topics_are_found(spark, tables):
+def test_planted_topics_are_found_among_filler(spark, tables):
     random = Random(2)
     themes = [
         ("invoice", "refund", "payment", "tax"),
         ("recipe", "trigger", "connector", "retry"),
         ("seat", "plan", "tier", "trial"),
     ]
-    prompts = [f"Show the {' and '.join(random.sample(theme, 3))} this week" for theme in themes for _ in range(20)]
-    wordless = [None, "", "how many?", "zebra"]
+    phrasings = ["Show the {} this week", "anything on {} lately?", "why are the {} numbers so low", "{}, thanks"]
+    prompts = [random.choice(phrasings).format(" and ".join(random.sample(t, 3))) for t in themes for _ in range(20)]
+    wordless = [None, "", "how many?", "zebra", "anything lately?", "anything lately?"]
     log = [{"query_id": str(number), "prompt": prompt} for number, prompt in enumerate(prompts + wordless)]
 
     topics = defaultdict(set)
@@ -96,6 +105,21 @@ def test_planted_topics_are_found(spark, tables):
         assert set(label.split(", ")) <= set(themes[number])
 
 
+def test_no_prompt_that_shares_a_word_is_left_without_a_topic(spark, tables):
+    log = [{"query_id": str(number), "prompt": f"word{number // 2}"} for number in range(24_000)]
+    topics = dict(cluster_unanswered_prompts(spark, tables(query_log=log)).select("query_id", "topic_id").collect())
+    assert all(NO_TOPIC != topics[str(number)] == topics[str(number + 1)] for number in range(0, 24_000, 2))
+
+
+def test_topics_do_not_depend_on_partitioning_and_the_summary_reads_them(spark, sample, empty, store, configure):
+    stored = cluster_unanswered_prompts(spark, sample, store.root)
+    sizes = unanswered_topic_summary(spark, empty, store.root).select("topic_id", "topic_label", "query_count")
+    assert rows_of(sizes) == rows_of(stored.groupBy("topic_id", "topic_label").count())
+    configure({"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    scattered = Sources.of(query_log=Sources.open(spark, sample).raw("query_log").repartition(5))
+    assert rows_of(cluster_unanswered_prompts(spark, scattered)) == rows_of(stored)
+
+
 def test_the_topic_summary_names_the_model_asked_most(spark, tables):
     asked = [("refunds", "m2"), ("refunds", "m2"), ("refunds", "m1"), ("seats", None), ("seats", None), ("seats", "m1")]
     log = [{"query_id": str(n), "prompt": prompt, "model_id": model} for n, (prompt, model) in enumerate(asked)]
