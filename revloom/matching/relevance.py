@@ -10,58 +10,71 @@ each description's length as it is against a question that shares nothing, and t
 One join on model and term then serves all questions, and pairs that share nothing are never formed.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revloom.functions.arithmetic import or_zero
 from revloom.matching.catalog import catalog_columns, idf, term_counts, weighted_terms
 from revloom.operators.skew import lookup
 from revloom.session import shuffle_partitions
+from revloom.storage.scratch import materialize
 
 SCORE_STEPS = 10_000
 
 # Descriptions of this total length have under 700,000 terms, which make an index of under 150 MB.
 MAX_BROADCAST_CHARACTERS = 1_000_000
 
-# Pruning hands each term of a question the list of candidates. A question with more terms is matched in full.
-MAX_PRUNED_TERMS = 64
-
 
 def relevance(questions: DataFrame, models: DataFrame) -> DataFrame:
     """`shared_terms` and `match_score` for every `query_id` and `ordinal` that share a term."""
     terms = _question_terms(questions, _term_index(models))
-    return _cosines(terms.select("*", F.inline("postings")))
+    return _scores(_pair_sums(terms.select("*", F.inline("postings"))))
 
 
 def pruned_relevance(questions: DataFrame, models: DataFrame, floor: float) -> DataFrame:
     """Like `relevance`, with exact scores, but leaving out many of the pairs that score below `floor`.
 
     A question's commonest terms are minor as long as their share of its length stays below `floor`: by the
-    Cauchy-Schwarz inequality, a description that shares nothing else scores less than that. So minor terms bring in
-    no descriptions of their own and only add to those that the other terms found. They have the longest postings,
-    so the saving grows with the model.
+    Cauchy-Schwarz inequality, a description that shares nothing else scores less than that. They have the longest
+    postings, and are told from the counts alone, so their postings are never fetched. The other terms find the
+    candidates. Those that could reach `floor` with the help of the minor terms then look up just these terms.
     """
-    repeats = F.filter("postings", lambda posting: posting["count"] > 1)
-    index = _term_index(models).withColumn("repeats", F.map_from_arrays(repeats["ordinal"], repeats["count"]))
-
-    question = Window.partitionBy("query_id")
-    share_so_far = F.sum("squared_weight").over(question.orderBy(F.desc("holders"))) / F.col("question_squared_length")
-    is_short, is_major = F.col("known_terms") <= MAX_PRUNED_TERMS, F.col("is_major")
-    ordinals, ordinal = F.col("postings.ordinal"), F.col("ordinal")
-    candidates = F.flatten(F.collect_list(F.when(is_short & is_major, ordinals)).over(question))
-    terms = (
-        _question_terms(questions, index)
-        .withColumn("is_major", ~is_short | (F.sqrt(share_so_far) >= floor - 1 / SCORE_STEPS))
-        .withColumn("hits", F.when(is_major, ordinals).otherwise(F.array_intersect(ordinals, candidates)))
+    floor -= 1 / SCORE_STEPS
+    commoner = Window.partitionBy("ordinal", "model_id").orderBy(F.desc("description_count"))
+    commoner_weight = F.sum(F.col("weight") ** 2).over(commoner.rangeBetween(Window.unboundedPreceding, -1))
+    index = weighted_terms(models).withColumn("commoner_weight", or_zero(commoner_weight))
+    index = materialize(index.withColumnsRenamed({"term_count": "count", "description_count": "holders"}))
+    postings = index.select("model_id", "term", "ordinal", "count", "squared_length", "commoner_weight")
+
+    commonest_first = Window.partitionBy("query_id").orderBy(F.desc("holders"))
+    share = F.sqrt(F.sum("squared_weight").over(commonest_first) / F.col("question_squared_length"))
+    counts = index.select("model_id", "term", "total_columns", "holders").distinct()
+    terms = materialize(_question_terms(questions, counts).withColumn("share", share))
+    minor = terms.where(F.col("share") < floor).groupBy("query_id").agg(
+        F.max("share").alias("minor_share"),
+        F.max(idf(F.col("holders")) / idf(F.col("holders") + 1)).alias("stretch"),
+        F.collect_list(F.struct("model_id", "term", "gain", "correction")).alias("minor_terms"),
     )
-    posting = F.when(is_major, F.get("postings", F.col("at")))
-    hits = terms.select("*", F.posexplode("hits").alias("at", "ordinal")).withColumns(
-        {
-            "count": F.coalesce(posting["count"], F.col("repeats")[ordinal], F.lit(1)),
-            "squared_length": posting["squared_length"],
-        }
+
+    posting = F.struct("ordinal", "count", "squared_length", F.ceil("commoner_weight").alias("commoner_weight"))
+    lists = postings.groupBy("model_id", "term").agg(F.collect_list(posting).alias("postings"))
+    major = lookup(terms.where(F.col("share") >= floor), lists, ["model_id", "term"], "inner")
+    hits = major.repartition(shuffle_partitions(major.sparkSession), "query_id").select("*", F.inline("postings"))
+    sums = _pair_sums(hits, F.min("commoner_weight").alias("commoner_weight")).join(minor, "query_id", "left")
+    # Minor terms lie among the description's commoner terms, and sharing them shortens it by `stretch` at most.
+    headroom = or_zero("minor_share") * F.sqrt(F.col("commoner_weight") / F.col("squared_length"))
+    hopeful = sums.where((_cosine() + headroom) * F.nvl("stretch", F.lit(1.0)) >= floor)
+
+    asked = hopeful.select("*", F.inline_outer("minor_terms")).drop("minor_terms")
+    found = lookup(asked, postings.drop("squared_length", "commoner_weight"), ["model_id", "term", "ordinal"])
+    count = F.col("count").cast("double")
+    completed = found.groupBy("query_id", "ordinal").agg(
+        (F.max("shared_terms") + F.count(count)).alias("shared_terms"),
+        (F.max("dot") + or_zero(F.sum(count * F.col("gain")))).alias("dot"),
+        (F.max("squared_length") + or_zero(F.sum(count * count * F.col("correction")))).alias("squared_length"),
+        F.max("question_squared_length").alias("question_squared_length"),
     )
-    return _cosines(hits)
+    return _scores(completed)
 
 
 def _term_index(models: DataFrame) -> DataFrame:
@@ -73,26 +86,24 @@ def _term_index(models: DataFrame) -> DataFrame:
     (characters,) = catalog_columns(models).agg(or_zero(F.sum(F.length("description")))).first()
     posting = F.struct("ordinal", F.col("term_count").alias("count"), "squared_length")
     terms = weighted_terms(models).groupBy("term", "model_id", "total_columns")
-    index = terms.agg(F.collect_list(posting).alias("postings"))
+    index = terms.agg(F.count("*").alias("holders"), F.collect_list(posting).alias("postings"))
     return index.hint("broadcast" if characters <= MAX_BROADCAST_CHARACTERS else "merge")
 
 
 def _question_terms(questions: DataFrame, index: DataFrame) -> DataFrame:
-    """The terms that each question shares with its model, with their postings and the question's length.
+    """The terms that each question shares with its model, with their index entries and the question's length.
 
     The rows end up partitioned by question, so everything after this step, the expansion of the postings
     included, needs no shuffle and is evenly spread however popular one model is.
     """
     terms = term_counts(questions, ["query_id", "model_id"], "prompt")
     shared = lookup(terms, index, ["model_id", "term"], "inner")
-    count, holders, question = F.col("term_count"), F.size("postings"), Window.partitionBy("query_id")
+    count, holders, question = F.col("term_count"), F.col("holders"), Window.partitionBy("query_id")
     squared_idf, unseen_squared_idf = idf(holders + 1) ** 2, idf(F.lit(1)) ** 2
     # The question's length is that of one whose terms no description has, less what its shared terms lose.
     lost = F.sum(count**2 * (unseen_squared_idf - squared_idf)).over(question)
     return shared.repartition(shuffle_partitions(questions.sparkSession), "query_id").withColumns(
         {
-            "holders": holders,
-            "known_terms": F.count("*").over(question),
             "squared_weight": count**2 * squared_idf,
             "gain": count * squared_idf,
             "correction": squared_idf - idf(holders) ** 2,
@@ -101,12 +112,23 @@ def _question_terms(questions: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
-def _cosines(hits: DataFrame) -> DataFrame:
-    """Sum one row per question, description and shared term into a score with four decimals."""
+def _pair_sums(hits: DataFrame, *more: Column) -> DataFrame:
+    """Sum one row per question, description and shared term into the parts of the pair's cosine."""
     count = F.col("count").cast("double")
-    description_squared_length = F.max("squared_length") + F.sum(count * count * F.col("correction"))
-    cosine = F.sum(count * F.col("gain")) / F.sqrt(F.max("question_squared_length") * description_squared_length)
     return hits.groupBy("query_id", "ordinal").agg(
-        F.count("*").cast("int").alias("shared_terms"),
-        (F.floor(cosine * SCORE_STEPS + 0.5) / SCORE_STEPS).alias("match_score"),
+        F.count("*").alias("shared_terms"),
+        F.sum(count * F.col("gain")).alias("dot"),
+        (F.max("squared_length") + F.sum(count * count * F.col("correction"))).alias("squared_length"),
+        F.max("question_squared_length").alias("question_squared_length"),
+        *more,
     )
+
+
+def _cosine() -> Column:
+    return F.col("dot") / F.sqrt(F.col("question_squared_length") * F.col("squared_length"))
+
+
+def _scores(sums: DataFrame) -> DataFrame:
+    """The cosines with four decimals."""
+    score = F.floor(_cosine() * SCORE_STEPS + 0.5) / SCORE_STEPS
+    return sums.select("query_id", "ordinal", F.col("shared_terms").cast("int"), score.alias("match_score"))
