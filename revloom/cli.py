@@ -7,6 +7,7 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from revloom.crm.stored_reports import refresh_wide_table_reports
 from revloom.crm.wide_table import build_crm_wide_table
 from revloom.defaults import LOOKBACK_DAYS
 from revloom.ingest.usage_feed import load_usage_feed
@@ -15,6 +16,7 @@ from revloom.plans.dashboards import refresh_dashboards
 from revloom.plans.warehouse import build_warehouse, run_warehouse
 from revloom.quality.profile import profile_columns
 from revloom.quality.queries import run_source_tests
+from revloom.quality.stored import reconcile_facts, run_stored_tests
 from revloom.scoring.jobs import score_query_log
 from revloom.scoring.publishing import Publication, preview_verified_queries, publish_queries
 from revloom.scoring.rules import DEFAULT_RULES, ScoringRules
@@ -22,6 +24,7 @@ from revloom.session import build_session
 from revloom.sources.csv_files import load_extracts, read_query_log
 from revloom.sources.raw import Sources
 from revloom.storage.tables import Store
+from revloom.warehouse.history import build_account_history
 
 OPTIONS = {
     "--day": {"type": date.fromisoformat, "required": True, "help": "the report day, as yyyy-mm-dd"},
@@ -29,7 +32,7 @@ OPTIONS = {
     "--full-refresh": {"action": "store_true", "help": "rebuild the facts instead of merging changes"},
     "--threshold": {"type": int, "default": DEFAULT_RULES.threshold, "help": "the lowest eligible score"},
     "--csv": {"action": "store_true", "help": "the source is a CSV export of the query history"},
-    "--dry-run": {"action": "store_true", "help": "show what would be published and write nothing"},
+    "--dry-run": {"action": "store_true", "help": "store only publishing_preview, not the verified queries"},
     "--matches": {"type": int, "default": DEFAULT_MATCHES, "help": "columns to suggest per question"},
 }
 ROWS_SHOWN = 30
@@ -56,6 +59,27 @@ def _run_warehouse(spark: SparkSession, args: Namespace) -> DataFrame:
     return runs.where(runs.run_date == args.day)
 
 
+def _test_warehouse(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run the data tests on the stored dimension and facts."""
+    return run_stored_tests(spark, args.target, args.day)
+
+
+def _reconcile_facts(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store the rows in which the facts have drifted from a full refresh."""
+    drift = reconcile_facts(spark, args.source, args.target, args.day)
+    return Store(spark, args.target).table("fact_drift").replace(drift)
+
+
+def _merge_account_history(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge account changes into the stored history."""
+    return build_account_history(spark, args.source, args.target, earlier_runs=())
+
+
+def _refresh_wide_reports(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Replace the nine standard reports on the stored wide CRM table."""
+    return refresh_wide_table_reports(spark, args.source, args.target, args.day)
+
+
 def _build_wide_table(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rebuild the wide CRM table."""
     return build_crm_wide_table(spark, args.source, args.target)
@@ -84,7 +108,8 @@ def _publish_queries(spark: SparkSession, args: Namespace) -> DataFrame:
     sources = _query_sources(spark, args)
     publication = Publication(rules=ScoringRules(threshold=args.threshold), scored_at=datetime.now(timezone.utc))
     if args.dry_run:
-        return preview_verified_queries(spark, sources, publication)
+        preview = preview_verified_queries(spark, sources, publication)
+        return Store(spark, args.target).table("publishing_preview").replace(preview)
     return publish_queries(sources.raw("query_log"), Store(spark, args.target), publication).groupBy("status").count()
 
 
@@ -103,7 +128,11 @@ JOBS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame], list[str]]
     "test-sources": (_test_sources, []),
     "build-warehouse": (_build_warehouse, ["--day"]),
     "run-warehouse": (_run_warehouse, ["--day", "--lookback", "--full-refresh"]),
+    "test-warehouse": (_test_warehouse, ["--day"]),
+    "reconcile-facts": (_reconcile_facts, ["--day"]),
+    "merge-account-history": (_merge_account_history, []),
     "build-wide-table": (_build_wide_table, []),
+    "refresh-wide-reports": (_refresh_wide_reports, ["--day"]),
     "refresh-dashboards": (_refresh_dashboards, ["--day"]),
     "load-usage-feed": (_load_usage_feed, ["--day"]),
     "score-queries": (_score_queries, ["--threshold", "--csv"]),
@@ -118,7 +147,7 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> Namespace:
     for name, (job, options) in JOBS.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
-        command.add_argument("--source", required=True, help="the folder to read")
+        command.add_argument("--source", required=job is not _test_warehouse, help="the folder to read")
         command.add_argument("--target", required=True, help="the folder of stored tables")
         for option in options:
             command.add_argument(option, **OPTIONS[option])
@@ -126,7 +155,7 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> Namespace:
 
 
 def main() -> None:
-    """Run the job that the command line names, and show the top of its report."""
+    """Run the job that the command line names, and show the top of the report that it stored."""
     args = parse_arguments()
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("revloom").setLevel(logging.INFO)

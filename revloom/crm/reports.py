@@ -7,7 +7,7 @@ follows the inputs and the result, not the product of an account's children.
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revloom.crm.wide_table import WideParts, combinations
@@ -17,12 +17,15 @@ from revloom.functions.arithmetic import or_zero
 from revloom.functions.dates import month_start
 from revloom.functions.money import as_total
 from revloom.operators.fanout import distinct_entities, repeat_rows
-from revloom.operators.ranking import top_rows
+from revloom.operators.ranking import number_rows, top_rows
 from revloom.operators.skew import lookup
 from revloom.operators.stacking import stack
 from revloom.sources.raw import Source, current_rows
 from revloom.warehouse.revenue import revenue_contracts
 
+LARGE_CONTRACT = Decimal(100_000)
+TOP_ACCOUNTS = 10
+
 
 def converted_account_rows(spark: SparkSession, source: Source) -> DataFrame:
     """The account of every wide row whose lead converted, repeats included."""
@@ -38,7 +41,7 @@ def converted_account_rows(spark: SparkSession, source: Source) -> DataFrame:
     return repeat_rows(rows, "repeats")
 
 
-def large_active_contracts(spark: SparkSession, source: Source, above: Decimal = Decimal(100_000)) -> DataFrame:
+def large_active_contracts(spark: SparkSession, source: Source, above: Decimal = LARGE_CONTRACT) -> DataFrame:
     """The contract of every wide row with an activated contract worth more than `above`, repeats included."""
     parts = WideParts.open(spark, source)
     large = parts.contracts.where((F.col("contract_status") == "Activated") & (F.col("total_contract_value") > above))
@@ -130,20 +133,27 @@ def fanout_safe_amounts(spark: SparkSession, source: Source) -> DataFrame:
 
 def accounts_by_industry(spark: SparkSession, source: Source) -> DataFrame:
     """Live accounts per industry, placed from the largest industry down."""
-    industries = WideParts.open(spark, source).accounts.groupBy("industry").agg(F.count("*").alias("account_count"))
-    largest_first = Window.orderBy(F.desc("account_count"), F.asc_nulls_last("industry"))
-    return industries.withColumn("place", F.row_number().over(largest_first))
+    return rank_industries(WideParts.open(spark, source).accounts)
+
+
+def rank_industries(accounts: DataFrame) -> DataFrame:
+    industries = accounts.groupBy("industry").agg(F.count("*").alias("account_count"))
+    placed = number_rows(industries, [F.desc("account_count"), F.asc_nulls_last("industry")])
+    return placed.select("industry", "account_count", F.col("place").cast("int"))
 
 
 def monthly_won_arr(spark: SparkSession, source: Source, report_day: date = REPORT_DAY) -> DataFrame:
     """Won deal amounts of live accounts per close month, for the year up to `report_day`, each deal once."""
     parts = WideParts.open(spark, source)
-    this_year = F.col("close_date").between(report_day.replace(month=1, day=1), report_day)
-    won = lookup(parts.deals.where(F.col("is_won") & this_year), parts.accounts, "account_id", "left_semi")
+    return won_by_month(lookup(parts.deals, parts.accounts, "account_id", "left_semi"), report_day)
+
+
+def won_by_month(deals: DataFrame, report_day: date) -> DataFrame:
+    won = deals.where(F.col("is_won") & F.col("close_date").between(report_day.replace(month=1, day=1), report_day))
     return won.groupBy(month_start("close_date").alias("arr_month")).agg(as_total(F.sum("arr")).alias("total_arr"))
 
 
-def top_accounts_by_tcv(spark: SparkSession, source: Source, count: int = 10) -> DataFrame:
+def top_accounts_by_tcv(spark: SparkSession, source: Source, count: int = TOP_ACCOUNTS) -> DataFrame:
     """The live accounts with the highest total value of activated and signed contracts."""
     parts = WideParts.open(spark, source)
     totals = (

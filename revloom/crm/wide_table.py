@@ -7,6 +7,7 @@ and contract on one row need not be related. Counts over it must be distinct, an
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from math import prod
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,9 +15,12 @@ from pyspark.sql import functions as F
 
 from revloom.functions import not_null
 from revloom.functions.dates import load_stamp
-from revloom.operators.fanout import distinct_entities, join_children, sum_once
+from revloom.functions.money import as_total
+from revloom.operators.fanout import join_children
 from revloom.operators.stacking import stack
+from revloom.session import run_together
 from revloom.sources.raw import Source, Sources, current_rows, live_rows
+from revloom.storage.scratch import materialize
 from revloom.storage.tables import Store
 
 COLUMNS = """
@@ -94,28 +98,19 @@ class WideParts:
         )
 
     def joined(self) -> DataFrame:
-        """The wide rows themselves."""
+        """The wide rows themselves. The children are counted before they are joined, so they are reduced only once."""
         children = {"lead_id": self.leads, "opportunity_id": self.deals, "contract_id": self.contracts}
-        return join_children(self.accounts, "account_id", children).select(*COLUMNS)
+        stored = run_together(self.accounts.sparkSession, [partial(materialize, rows) for rows in children.values()])
+        return join_children(self.accounts, "account_id", dict(zip(children, stored))).select(*COLUMNS)
 
     def counted(self, attributes: Sequence[str], children: Mapping[str, DataFrame]) -> DataFrame:
         """One row per account, with the given attributes and, under each name, its number of rows in `children`.
 
         Reports use these counts to tell what the wide rows would show without producing them.
         """
-        own = self.accounts.select("account_id", *attributes, F.lit(True).alias("is_account"))
-        tallies = [child.select("account_id", F.lit(True).alias(name)) for name, child in children.items()]
-        return (
-            stack([own, *tallies])
-            .where(F.col("account_id").isNotNull())
-            .groupBy("account_id")
-            .agg(
-                *[F.max(name).alias(name) for name in ("is_account", *attributes)],
-                *[F.count(name).alias(name) for name in children],
-            )
-            .where("is_account")
-            .drop("is_account")
-        )
+        tallies = stack(child.select("account_id", F.lit(True).alias(name)) for name, child in children.items())
+        counts = tallies.groupBy("account_id").agg(*[F.count(name).alias(name) for name in children])
+        return self.accounts.select("account_id", *attributes).join(counts, "account_id", "left").fillna(0, [*children])
 
 
 def combinations(*counts: str) -> Column:
@@ -131,16 +126,32 @@ def build_crm_wide_table(
     return Store(spark, target).table("crm_wide").replace(rows).drop("last_refreshed_at")
 
 
+def stored_wide_table(spark: SparkSession, source: Source, store: Store) -> DataFrame:
+    """The store's `crm_wide`. The sources are read only if it has to be built first."""
+    wide = store.table("crm_wide")
+    return wide.read().select(*COLUMNS) if wide.exists() else build_crm_wide_table(spark, source, store.root)
+
+
 def wide_rollup(wide: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Entities and money per group of any wide-table columns, with each deal and contract counted once per group."""
+    """Entities and money per group of any wide-table columns, with each deal and contract counted once per group.
+
+    One scan reduces the rows to one per group and entity, most of it before the shuffle.
+    """
     entities = {"accounts": "account_id", "leads": "lead_id", "deals": "opportunity_id", "contracts": "contract_id"}
-    parts = [
-        wide.groupBy(*by).agg(*[distinct_entities(key).alias(name) for name, key in entities.items()]),
-        sum_once(wide, "opportunity_id", "arr", by),
-        sum_once(wide, "contract_id", "total_contract_value", by),
-    ]
-    measures = (*entities, "arr", "total_contract_value")
-    return stack(parts).groupBy(*by).agg(*[F.max(name).alias(name) for name in measures])
+    amounts = {"deals": "arr", "contracts": "total_contract_value"}
+
+    def entity(kind: str) -> Column:
+        amount = F.col(amounts[kind]) if kind in amounts else F.lit(None)
+        return F.struct(F.lit(kind).alias("_kind"), F.col(entities[kind]).alias("_id"), amount.alias("_amount"))
+
+    def of(kind: str, column: str) -> Column:
+        return F.when(F.col("_kind") == kind, F.col(column))
+
+    once = wide.select(*by, F.inline(F.array(*map(entity, entities)))).distinct()
+    return once.groupBy(*by).agg(
+        *[F.count(of(kind, "_id")).alias(kind) for kind in entities],
+        *[as_total(F.sum(of(kind, "_amount"))).alias(name) for kind, name in amounts.items()],
+    )
 
 
 def wide_table_rollup(
@@ -149,5 +160,5 @@ def wide_table_rollup(
     target: str | None = None,
     by: Sequence[str] = ("lead_source", "contract_status"),
 ) -> DataFrame:
-    """Store the wide table and roll it up as a self-service report would, across columns of different sources."""
-    return wide_rollup(build_crm_wide_table(spark, source, target), by)
+    """Roll the stored wide table up as a self-service report would, across columns of different sources."""
+    return wide_rollup(stored_wide_table(spark, source, Store(spark, target)), by)

@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revloom.storage.scratch import materialize
+
 BUCKET_BITS = 12
 
 
@@ -14,7 +16,7 @@ def exact_percentiles(rows: DataFrame, by: Sequence[str], value: str, fractions:
     Rows are first reduced to a count per value. A running count over buckets of 4,096 consecutive values finds
     the few buckets that hold a wanted position, and only those are then searched value by value.
     """
-    histogram = (
+    histogram = materialize(
         rows.where(F.col(value).isNotNull())
         .groupBy(*by, F.col(value).alias("value"))
         .count()

@@ -11,17 +11,15 @@ from revloom.defaults import BACKFILL_DAYS, LOOKBACK_DAYS, REPORT_DAY
 from revloom.functions.money import as_total
 from revloom.operators.stacking import stack
 from revloom.quality.queries import store_model_tests
+from revloom.quality.stored import reconcile_facts, run_stored_tests
 from revloom.session import literal_rows, run_together
 from revloom.sources.raw import Source, Sources
 from revloom.storage.tables import Store
 from revloom.warehouse import staging
 from revloom.warehouse.loads import FACT_LOADS, Run, load_dim_accounts
-from revloom.warehouse.models import lead_conversion
+from revloom.warehouse.models import CONTROL_COLUMNS, lead_conversion
 from revloom.warehouse.revenue import REVENUE_SCALE
 
-# The column whose sum shows that a fact is complete.
-CONTROL_COLUMNS = {"fact_opportunities": "arr_usd", "fact_arr": "arr_usd", "fact_usage": "recipe_runs"}
-
 
 def build_warehouse(
     spark: SparkSession, source: Source, target: str | None = None, report_day: date = REPORT_DAY
@@ -55,9 +53,9 @@ def run_warehouse(
 ) -> DataFrame:
     """The recurring run, on the rows landed by `run_date`: rebuild the dimension and merge changes into the facts.
 
-    A run ends by adding each table's rows, high-water mark and control total to the log `warehouse_runs`, which
-    it returns. Until then it counts as unfinished: started again with the same settings, it skips the tables that
-    it has already written, and so ends exactly as an undisturbed run would have.
+    A run ends by putting each table's rows, high-water mark and control total into the log `warehouse_runs`, in place
+    of any for the same date, and returns that log. Until then it counts as unfinished: started again with the same
+    settings, it skips the tables that it has already written, and so ends exactly as an undisturbed run would have.
     """
     store = Store(spark, target)
     run_log = store.table("warehouse_runs")
@@ -66,9 +64,8 @@ def run_warehouse(
     models = _load_models(Sources.open(spark, source).landed_by(run_date), store, run)
 
     by_model = _model_rows(spark, models, "updated_at").groupBy(F.lit(run_date).alias("run_date"), "model_name")
-    run_log.append(
-        by_model.agg(F.count("is_row").alias("row_count"), F.max("updated_at").alias("high_water"), _control_total())
-    )
+    measures = F.count("is_row").alias("row_count"), F.max("updated_at").alias("high_water"), _control_total()
+    run_log.upsert(by_model.agg(*measures), ["run_date"])
     return run_log.read()
 
 
@@ -82,6 +79,26 @@ def backfill_warehouse(
     return store.read("warehouse_runs")
 
 
+def backfill_and_test(
+    spark: SparkSession, source: Source, target: str | None = None, run_dates: Sequence[date] = BACKFILL_DAYS
+) -> DataFrame:
+    """Make the recurring run for each of `run_dates`, test the stored tables after each, and return all results."""
+    sources, store = Sources.open(spark, source), Store(spark, target)
+    for run_date in run_dates:
+        run_warehouse(spark, sources, store.root, run_date)
+        run_stored_tests(spark, store.root, run_date)
+    return store.read("stored_test_results")
+
+
+def backfill_and_reconcile(
+    spark: SparkSession, source: Source, target: str | None = None, run_dates: Sequence[date] = BACKFILL_DAYS
+) -> DataFrame:
+    """Make the recurring run for each of `run_dates`, and list how far the facts then are from a full refresh."""
+    sources, store = Sources.open(spark, source), Store(spark, target)
+    backfill_warehouse(spark, sources, store.root, run_dates)
+    return reconcile_facts(spark, sources, store.root, run_dates[-1])
+
+
 def _load_models(sources: Sources, store: Store, run: Run) -> dict[str, DataFrame]:
     """Load the dimension and then the three facts side by side, except for what this run has already loaded."""
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revloom.operators.skew import lookup
+from revloom.storage.scratch import materialize
 
 Tables = Mapping[str, DataFrame]
 
@@ -110,8 +111,12 @@ class Relationship(Check):
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keys with more than one row: their `row_count`, and how many `distinct_rows` differ in any column."""
+    # Where few keys repeat, Spark broadcasts them and shuffles only their rows. A hash also matches null keys.
+    hashed = rows.withColumn("_key", F.xxhash64(*key))
+    repeated = materialize(hashed.groupBy("_key").count().where(F.col("count") > 1).select("_key"))
+    suspects = lookup(hashed, repeated, "_key", "left_semi")
     return (
-        rows.groupBy(*rows.columns)
+        suspects.groupBy(*rows.columns)
         .agg(F.count("*").alias("_copies"))
         .groupBy(*key)
         .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows"))

@@ -21,7 +21,7 @@ from revloom.warehouse import models, staging
 from revloom.warehouse.revenue import revenue_spans
 
 # Records that have long been still sit in partitions of their own, which a merge rarely has to rewrite.
-BY_LAST_CHANGE = ByPeriod("updated_at", "year")
+BY_LAST_CHANGE = ByPeriod("updated_at", "month", gather=True)
 BY_SNAPSHOT = ByPeriod("snapshot_date", "month")
 
 

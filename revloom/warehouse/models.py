@@ -13,6 +13,14 @@ from revloom.operators.skew import lookup
 from revloom.warehouse.revenue import contract_months, revenue_spans
 
 ACCOUNT_CONTEXT = ("account_name", "account_type", "industry")
+MODEL_KEYS = {
+    "dim_accounts": ("account_id",),
+    "fact_opportunities": ("opportunity_id",),
+    "fact_arr": ("contract_id", "arr_month"),
+    "fact_usage": ("workspace_id", "snapshot_date"),
+}
+# The column whose sum shows that a fact is complete.
+CONTROL_COLUMNS = {"fact_opportunities": "arr_usd", "fact_arr": "arr_usd", "fact_usage": "recipe_runs"}
 
 
 def dim_accounts(accounts: DataFrame) -> DataFrame:

@@ -15,8 +15,10 @@ def run(spark, store):
     return run_job
 
 
-def test_a_warehouse_run_reports_its_four_tables(run, sample):
+def test_a_first_warehouse_run_reports_its_four_tables_and_has_no_drift(run, sample):
     assert run("run-warehouse", sample, "--day", "2024-06-30", "--lookback", "7").count() == 4
+    assert run("test-warehouse", sample, "--day", "2024-06-30").count() == 13
+    assert run("reconcile-facts", sample, "--day", "2024-06-30").count() == 0
 
 
 @pytest.mark.parametrize(
@@ -24,6 +26,7 @@ def test_a_warehouse_run_reports_its_four_tables(run, sample):
     [
         ("test-sources", "source_test_results"),
         ("build-wide-table", "crm_wide"),
+        ("merge-account-history", "account_history"),
         ("load-usage-feed --day 2024-12-31", "daily_recipes"),
         ("score-queries --threshold 80", "query_scores"),
         ("match-columns --matches 2", "column_matches"),
@@ -50,5 +53,5 @@ def test_publishing_a_csv_export_with_a_dry_run_first(run, tmp_path, store):
     export.write_text("query_id,query_text\nq,SELECT a FROM d.s.t\n")
     options = ("publish-queries", str(export), "--csv", "--threshold", "70")
     assert rows_of(run(*options, "--dry-run").select("status", "path")) == [("dry_run", "verified_queries/q_.sql")]
-    assert not Path(store.root).exists()
+    assert [table.name for table in Path(store.root).iterdir()] == ["publishing_preview"]
     assert rows_of(run(*options)) == [("pushed", 1)]
