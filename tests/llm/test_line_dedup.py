@@ -1,5 +1,9 @@
 import random
+from itertools import product
 
+import duckdb
+
+from revloom.llm import line_dedup
 from revloom.llm.line_dedup import remove_repeated_lines
 from tests.llm.corpora import CLASHING, bag, prose, table
 
@@ -9,6 +13,13 @@ def within_one_edit(one: str, other: str) -> bool:
     return any(one[common + a :] == other[common + b :] for a, b in ((1, 1), (1, 0), (0, 1)))
 
 
+def test_verification_agrees_with_the_edit_distance():
+    texts = ["".join(letters) for length in range(5) for letters in product("ab", repeat=length)]
+    sql = "SELECT one, other, levenshtein(one, other) FROM unnest($1) a(one), unnest($1) b(other)"
+    for one, other, distance in duckdb.sql(sql, params=[texts]).fetchall():
+        assert line_dedup.within_one_edit(one, other) == within_one_edit(one, other) == (distance <= 1)
+
+
 def brute_force(rows: list[tuple], min_chars: int) -> list[tuple]:
     earlier, results = set(), []
     for doc_id, text in sorted(rows):
