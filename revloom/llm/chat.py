@@ -79,7 +79,8 @@ def fold_events(events: DataFrame, turns_per_part: int = 64) -> DataFrame:
     log = known.select("conv_id", part, "turn", "seq", "kind", "role", "text").repartition(*_PART).distinct()
 
     kind = F.col("kind")
-    by_sequence = Window.partitionBy(*_PART, "turn").orderBy("seq", kind != MESSAGE, kind == DELTA, kind, "role", "text")
+    ties = kind != MESSAGE, kind == DELTA, kind, "role", "text"
+    by_sequence = Window.partitionBy(*_PART, "turn").orderBy("seq", *ties)
     so_far = by_sequence.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     numbered = log.select(
         "*",

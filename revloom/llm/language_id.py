@@ -94,7 +94,8 @@ def identify_language(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
     first name. A text that is null or has no letter is `und` with score 0, as is every text if nothing was learned.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(profiles))
-    return annotate(docs, lambda texts: LanguageProfiles(**shared.value).predict(texts), "lang_pred string, score double")
+    schema = "lang_pred string, score double"
+    return annotate(docs, lambda texts: LanguageProfiles(**shared.value).predict(texts), schema)
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -122,7 +122,9 @@ def _quotas(sources: DataFrame, block_words: int, steps: Steps) -> DataFrame:
     return totals_before(quotas, ["key"], before, steps.store)
 
 
-def _draws(sized: DataFrame, sources: DataFrame, max_epochs: int, block_words: int, seed: int, steps: Steps) -> DataFrame:
+def _draws(
+    sized: DataFrame, sources: DataFrame, max_epochs: int, block_words: int, seed: int, steps: Steps
+) -> DataFrame:
     """Every use of a document, with the word of its source's stream at which it starts and the block of that word."""
     order = ["key", F.xxhash64(F.lit(seed), "content"), "doc_id", "row_id"]
     lined_up = totals_before(sized.where("size > 0"), order, {"words_before": F.col("size")}, steps.store)

@@ -56,7 +56,8 @@ def multivariate_hypergeometric(counts: Column, population: Column, draws: Colum
 
     def step(before: Column, count: Column) -> Column:
         taken = hypergeometric(before.population, count, before.draws, F.xxhash64(key, F.size(before.drawn)))
-        return _once(taken, lambda x: state(before.population - count, before.draws - x, F.array_append(before.drawn, x)))
+        left = before.population - count
+        return _once(taken, lambda number: state(left, before.draws - number, F.array_append(before.drawn, number)))
 
     return F.aggregate(counts, state(population, draws, F.array().cast("array<long>")), step).drawn
 

@@ -22,8 +22,9 @@ def prefix_entries(sets: DataFrame, percent: int) -> DataFrame:
     similar enough if this is the first token that the two share.
     """
     postings = sets.select("node", F.explode("shingles").alias("shingle"))
-    holders = postings.groupBy("shingle").agg(F.count("*").alias("holders"), F.bit_xor(F.xxhash64("node")).alias("token"))
-    tokens = lookup(postings, holders.where("holders > 1"), "shingle", "inner").groupBy("node", "holders", "token").count()
+    token = F.bit_xor(F.xxhash64("node")).alias("token")
+    shared = postings.groupBy("shingle").agg(F.count("*").alias("holders"), token).where("holders > 1")
+    tokens = lookup(postings, shared, "shingle", "inner").groupBy("node", "holders", "token").count()
     from_here_on = F.sum("count").over(Window.partitionBy("node").orderBy(F.desc("holders"), "token"))
     entries = tokens.withColumn("overlap", from_here_on).join(sets.select("node", "size"), "node")
     room = F.expr(f"overlap * {100 + percent} div {percent} - size").alias("room")
@@ -56,8 +57,9 @@ def remaining_pairs(entries: DataFrame) -> DataFrame:
         return side.select("*", block, F.explode(F.sequence(F.lit(0), F.col(f"{across}s") - 1)).alias(across))
 
     outsiders = tiles(open_entries.where("component != largest"), "row", "column")
-    everyone = tiles(open_entries, "column", "row").select("token", "row", "column", F.struct(*entries.columns).alias("other"))
-    return _pairs(outsiders.join(everyone, ["token", "row", "column"]))
+    tile = ["token", "row", "column"]
+    everyone = tiles(open_entries, "column", "row").select(*tile, F.struct(*entries.columns).alias("other"))
+    return _pairs(outsiders.join(everyone, tile))
 
 
 def _pairs(met: DataFrame) -> DataFrame:

@@ -39,14 +39,15 @@ class Encoded:
     @classmethod
     def of(cls, texts: pa.Array, keys: np.ndarray) -> "Encoded":
         """Encode texts for embeddings of the features with these ascending keys."""
+        # Most n-grams have no embedding, and a table of leading bits rules them out faster than a search.
         shift, sieve = np.uint64(64 - _SIEVE_BITS), np.zeros(2**_SIEVE_BITS, bool)
         sieve[keys >> shift] = True
         parts, next_row = [], PLAIN + 1
         for rows in text_slices(texts):
             words, entries = LetterWords(texts[rows]), []
-            for channel, (found, spellings) in enumerate(_features(words)):
+            for kind, (found, spellings) in enumerate(_features(words)):
                 likely = np.flatnonzero(sieve[found >> shift])
-                entries.append([spellings[likely], positions_in(keys, found[likely]), np.full(len(likely), channel > 0)])
+                entries.append([spellings[likely], positions_in(keys, found[likely]), np.full(len(likely), kind > 0)])
             entries = np.hstack(entries)
             entries = entries[:, entries[1] >= 0]
             spellings, features, channels = entries[:, np.argsort(entries[0], kind="stable")]
@@ -101,7 +102,7 @@ def copy_weights(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
 
 
 def choose_features(texts: pa.Array, labels: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The ascending keys of the features to embed, and each one's log odds of toxicity, shrunk where it is uncertain."""
+    """The ascending keys of the features to embed, and each one's log odds of toxicity, shrunk where uncertain."""
     keys, holders = np.zeros(0, np.uint64), np.zeros((0, 3), np.float32)
     for rows in text_slices(texts, _COUNTING_SLICE_BYTES):
         more_keys, more_holders = _count_holders(LetterWords(texts[rows]), labels[rows], weights[rows])

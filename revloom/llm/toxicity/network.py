@@ -73,10 +73,11 @@ class Pass:
         by_state = by_energy * weights["attention"].swapaxes(1, 2) + by_vote * weights["output"].swapaxes(1, 2)
 
         found = {name: np.empty_like(weights[name]) for name in ("input", "recurrent", "gate_bias")}
-        found |= {"attention": states @ by_energy, "output": states @ by_vote, "output_bias": by_logit.sum(keepdims=True)}
+        found["attention"], found["output"] = states @ by_energy, states @ by_vote
+        found["output_bias"] = by_logit.sum(keepdims=True)
         words, by_word = self._inputs[self._windows.ravel()], 0
-        for direction in range(2):
-            by_seen, by_remembered, before = self._unroll(direction, by_state[direction].reshape(self._states.shape[1:]))
+        for direction, by_own_state in enumerate(by_state.reshape(self._states.shape)):
+            by_seen, by_remembered, before = self._unroll(direction, by_own_state)
             found["input"][direction] = words.T @ by_seen
             found["gate_bias"][direction] = by_seen.sum(axis=1, keepdims=True)
             found["recurrent"][direction] = before.T @ by_remembered
@@ -96,8 +97,8 @@ class Pass:
             by_seen[1, time] = by_remembered[1, time] = by_candidate * remembered * reset * (1 - reset)
             by_seen[2, time], by_remembered[2, time] = by_candidate, by_candidate * reset
             before[time], carried = state, total * update + (by_remembered[:, time] @ backwards).sum(axis=0)
-        hidden_size = by_state.shape[-1]
-        return by_seen.reshape(3, -1, hidden_size), by_remembered.reshape(3, -1, hidden_size), before.reshape(-1, hidden_size)
+        flat = (-1, by_state.shape[-1])
+        return by_seen.reshape(3, *flat), by_remembered.reshape(3, *flat), before.reshape(flat)
 
 
 def add_rows(targets: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:

@@ -13,6 +13,7 @@ from revloom.session import literal_rows
 DOCUMENT = "doc_id long, text string"
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING = ("key", "keys", "label", "row", "score", "size", "version", "hits", "lines", "node", "count", "a.b")
+SYLLABLES = ("ka", "lo", "mi", "né", "ru", "sa", "tu")
 
 
 def table(spark: SparkSession, rows: Iterable[Sequence], schema: str = DOCUMENT, partitions: int = 3) -> DataFrame:
@@ -33,7 +34,7 @@ def lower_ascii(text: str | None) -> str:
     return (text or "").encode().lower().decode()
 
 
-def prose(chance: random.Random, count: int, syllables: Sequence[str] = ("ka", "lo", "mi", "né", "ru", "sa", "tu")) -> str:
+def prose(chance: random.Random, count: int, syllables: Sequence[str] = SYLLABLES) -> str:
     return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 5))) for _ in range(count))
 
 
@@ -43,4 +44,5 @@ def odd_documents(first_id: int, text: str) -> list[tuple]:
     rows = [None, "", " \t\r\n", "one", "  \u0000 😀 É", "x" * 5000 + " " + "x" * 4999 + "y", long_text]
     numbered = [(first_id + number, row) for number, row in enumerate(rows)]
     twice, shared = first_id + 10, first_id + 11
-    return [*numbered, (twice, text), (twice, text), (shared, text), (shared, "other words"), (None, text), (None, None)]
+    repeated = [(twice, text), (twice, text), (shared, text), (shared, "other words")]
+    return [*numbered, *repeated, (None, text), (None, None)]

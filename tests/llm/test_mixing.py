@@ -44,7 +44,8 @@ def test_every_block_goes_to_one_of_evenly_filled_and_well_mixed_shards(spark):
 
 def test_weights_go_by_code_point_with_null_last(spark):
     rows = [(1, "", source) for source in (None, "b", "a10", "a2", "B", "é", "b")]
-    assert dict(cyclic_weights(table(spark, rows, SOURCED)).collect()) == {"B": 1, "a10": 2, "a2": 3, "b": 1, "é": 2, None: 3}
+    weights = dict(cyclic_weights(table(spark, rows, SOURCED)).collect())
+    assert weights == {"B": 1, "a10": 2, "a2": 3, "b": 1, "é": 2, None: 3}
 
 
 def test_capped_targets_are_met_to_the_word_however_the_rows_are_partitioned(spark, monkeypatch):

@@ -1,13 +1,11 @@
 """The operators on the sample tables, against SQL or held-out labels."""
 
-import duckdb
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from revloom.crosscheck import crosscheck_sql
 from revloom.llm import queries
-from tests.comparing import rows_of
+from tests.comparing import assert_matches_sql
 
 
 @pytest.fixture(scope="module")
@@ -25,13 +23,7 @@ def corpus(data_dir) -> str:
     ],
 )
 def test_query_equals_its_statement(spark, corpus, query, statement):
-    with duckdb.connect() as connection:
-        for name in ("documents", "embeddings", "benchmark"):
-            connection.read_parquet(f"{corpus}/{name}.parquet").create_view(name)
-        expected = pa.table(connection.sql(crosscheck_sql(statement)))
-    actual = query(spark, corpus).toArrow()
-    assert [(field.name, field.type) for field in actual.schema] == [(f.name, f.type) for f in expected.schema]
-    assert rows_of(actual) == rows_of(expected)
+    assert assert_matches_sql(query(spark, corpus), corpus, crosscheck_sql(statement)) > 0
 
 
 def test_held_out_languages_are_right(spark, corpus):

@@ -30,7 +30,8 @@ def test_equals_brute_force_on_shared_passages_and_odd_rows(spark):
     ]
     rows += [*odd_documents(1000, passages[3]), (2**62, passages[3].upper()), (-(2**62), passages[2])]
     result = remove_repeated_windows(table(spark, rows)).collect()
-    assert bag((r.doc_id, r.n_words, r.n_removed, tuple(words_of(r.text))) for r in result) == bag(brute_force(rows, 13))
+    found = bag((row.doc_id, row.n_words, row.n_removed, tuple(words_of(row.text))) for row in result)
+    assert found == bag(brute_force(rows, 13))
     assert [row.text for row in result if row.doc_id == 1000] == [None]
 
 

@@ -88,7 +88,8 @@ def test_shared_keys_are_found_when_a_bucket_arrives_in_many_chunks(spark, monke
 
 
 def test_a_sample_keeps_its_bounds_and_its_rare_labels(spark):
-    rows = spark.range(3000).selectExpr("id AS key", "IF(id < 5, 'rare', 'common') AS label", "lpad(id, 10, 'x') AS text")
+    columns = "id AS key", "IF(id < 5, 'rare', 'common') AS label", "lpad(id, 10, 'x') AS text"
+    rows = spark.range(3000).selectExpr(*columns)
 
     def sizes(max_rows: int, max_bytes: int) -> Counter:
         sample = training_sample(rows.select("key", "label"), rows.select("key", "text"), max_rows, max_bytes)

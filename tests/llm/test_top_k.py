@@ -13,7 +13,7 @@ def brute_force(rows: list[tuple], k: int) -> list[tuple]:
     vectors = {vec_id: [math.floor(64 * x) for x in embedding] for vec_id, embedding in rows}
     results = []
     for query in (vec_id for vec_id in vectors if vec_id % 20 == 0):
-        scores = [(-sum(map(int.__mul__, vectors[query], v)), vec_id) for vec_id, v in vectors.items() if vec_id != query]
+        scores = [(-sum(map(int.__mul__, vectors[query], vectors[other])), other) for other in set(vectors) - {query}]
         results += [(query, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1)]
     return results
 
@@ -39,7 +39,8 @@ def test_finer_segments_give_tighter_bounds_that_still_hold():
 
 
 def test_unusable_rows_take_no_part_and_short_vectors_are_padded(spark):
-    usable = [(0, [1.0, -0.001]), (1, [0.5, 2.0, 9.0]), (2, [-1.0]), (3, []), (20, [2.0**24, 2.0**24 + 1]), (5, [2.0**24])]
+    usable = [(0, [1.0, -0.001]), (1, [0.5, 2.0, 9.0]), (2, [-1.0]), (3, [])]
+    usable += [(20, [2.0**24, 2.0**24 + 1]), (5, [2.0**24])]
     unusable = [(40, None), (60, [1.0, None]), (6, [math.nan, 1.0]), (7, [math.inf]), (8, [1e30]), (None, [1.0])]
     assert search(spark, [*usable, usable[0], (1, [0.1]), *unusable], 20) == bag(brute_force(usable, 20))
 
