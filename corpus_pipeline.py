@@ -31,8 +31,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     if "n_chars" in docs.columns:
         document = document.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     is_untouched = F.col("n_lines_removed") == 0
-    kept = cut.where(is_untouched | F.col("text").rlike(WORD))
-    return kept.select(F.when(is_untouched, F.col("document")).otherwise(document).alias("document")).select("document.*")
+    document = F.when(is_untouched, F.col("document")).otherwise(document).alias("document")
+    return cut.where(is_untouched | F.col("text").rlike(WORD)).select(document).select("document.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
