@@ -51,6 +51,9 @@ def _bypass(edges: DataFrame, pivots: DataFrame) -> DataFrame:
     marked = lookup(edges, pivots, "origin")
     onward = marked.dropna(subset="total").selectExpr("origin AS target", "target AS next", "weight / total AS share")
     rerouted = lookup(marked, onward, "target").selectExpr(
-        "origin", "nvl(next, target) AS target", "weight * nvl(share, 1) AS weight", "is_open AND total IS NULL AS is_open"
+        "origin",
+        "nvl(next, target) AS target",
+        "weight * nvl(share, 1) AS weight",
+        "is_open AND total IS NULL AS is_open",
     )
     return _tidied(rerouted)

@@ -4,7 +4,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
 from tempfile import TemporaryDirectory
+from threading import Lock
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,17 +66,23 @@ class Steps:
     The job then needs disk for its largest step rather than for all of them.
     """
 
+    # Per session, the setting as each open block found it. The last block to end restores what the first one found.
+    _found: dict[SparkSession, list[str]] = WeakKeyDictionary()
+    _lock = Lock()
+
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folders: dict[DataFrame, ScratchFolder] = {}
 
     def __enter__(self) -> "Steps":
-        self._cleanup_before = self._spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-        self._spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+        with self._lock:
+            self._found.setdefault(self._spark, []).append(self._spark.conf.get(SHUFFLE_CLEANUP_SETTING))
+            self._spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
         return self
 
     def __exit__(self, *error) -> None:
-        self._spark.conf.set(SHUFFLE_CLEANUP_SETTING, self._cleanup_before)
+        with self._lock:
+            self._spark.conf.set(SHUFFLE_CLEANUP_SETTING, self._found[self._spark].pop())
         self.release(*self._folders)
 
     def store(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:

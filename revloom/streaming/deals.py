@@ -33,7 +33,8 @@ def start_open_deals(landing: Landing, store: Store) -> StreamingQuery:
                 if states.exists():
                     parts += [totals.read(), _contributions(states.matching(changed.select("opportunity_id")), -1)]
                 sums = F.sum("deal_count").alias("deal_count"), total("open_amount").alias("open_amount")
-                totals.replace(stack(parts).groupBy(*GROUP).agg(*sums).where("deal_count > 0"), {"batch": str(batch_id)})
+                moved = stack(parts).groupBy(*GROUP).agg(*sums).where("deal_count > 0")
+                totals.replace(moved, {"batch": str(batch_id)})
             states.put_batch(changed, f"stream-{batch_id}")
         if (batch_id + 1) % BATCHES_PER_CLEANUP == 0:
             states.replace(_open_now(states.read()))
@@ -49,4 +50,5 @@ def _open_now(states: DataFrame) -> DataFrame:
 
 
 def _contributions(states: DataFrame, sign: int) -> DataFrame:
-    return _open_now(states).select(*GROUP, F.lit(sign).alias("deal_count"), (sign * F.col("amount")).alias("open_amount"))
+    amount = (sign * F.col("amount")).alias("open_amount")
+    return _open_now(states).select(*GROUP, F.lit(sign).alias("deal_count"), amount)

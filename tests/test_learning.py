@@ -74,7 +74,7 @@ def test_a_category_depends_on_the_subject_alone_and_is_always_a_training_label(
 
 def test_the_feature_width_does_not_depend_on_the_number_of_categories(spark):
     def width(categories: int) -> int:
-        tickets = spark.range(categories, numPartitions=1).selectExpr("'word' || id AS subject", "'c' || id AS category")
+        tickets = spark.range(categories).coalesce(1).selectExpr("'word' || id AS subject", "'c' || id AS category")
         return ticket_categories.fit_category_model(tickets).stages[1].numFeatures
 
     assert width(5) == width(300) == ticket_categories.NUM_FEATURES

@@ -16,7 +16,7 @@ from revloom.operators.columns import with_computed
 from revloom.operators.fanout import join_children, repeat_rows
 from revloom.operators.markov import reach_probability
 from revloom.operators.percentiles import exact_percentiles
-from revloom.operators.ranking import latest_rows, number_rows
+from revloom.operators.ranking import latest_rows, number_rows, totals_before
 from revloom.operators.sequences import with_next
 from revloom.operators.skew import lookup
 from revloom.session import literal_rows
@@ -135,13 +135,20 @@ def test_reach_probability_with_loops_traps_and_dead_ends(spark):
 
 def test_a_nearly_closed_loop_of_thousands_of_moves_takes_few_passes(spark, monkeypatch):
     ring = [(str(state), str((state + 1) % 2500), 999) for state in range(2500)]
-    graph = literal_rows(spark, [*ring, ("0", "goal", 1), ("7", "lost", 1)], "origin string, target string, weight long")
+    exits = [("0", "goal", 1), ("7", "lost", 1)]
+    graph = literal_rows(spark, ring + exits, "origin string, target string, weight long")
     monkeypatch.setattr(markov, "_bypass", bypass := Mock(wraps=markov._bypass))
     chances, at_exit = dict(reach_probability(graph, "goal").collect()), 0.001 / (1 - 0.999**2)
     assert chances == pytest.approx({str(state): at_exit * (0.999 if 0 < state <= 7 else 1) for state in range(2500)})
     assert bypass.call_count < 30
 
 
+def test_totals_before_run_through_all_ranges(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    totals = totals_before(spark.range(100), [F.desc("id")], {"rows": F.lit(1), "total": F.col("id")})
+    assert rows_of(totals) == [(number, 99 - number, sum(range(number + 1, 100))) for number in range(100)]
+
+
 def test_with_computed_keeps_a_filter_from_repeating_the_work(spark):
     hashed = with_computed(spark.range(9), {"digest": F.md5(F.col("id").cast("string"))})
     assert plan_of(hashed.where(F.col("digest") > "8")).count("md5(") == 1

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from revloom.session import literal_rows, run_together
 from revloom.storage.files import Folder
-from revloom.storage.scratch import materialize, materialized, new_folder
+from revloom.storage.scratch import SHUFFLE_CLEANUP_SETTING, Steps, materialize, materialized, new_folder
 from revloom.storage.tables import ByPeriod
 from tests.building import day
 from tests.comparing import plan_of, rows_of
@@ -147,6 +147,16 @@ def test_scratch_copies_live_in_the_checkpoint_folder(spark):
     assert set(shared.iterdir()) == before
 
 
+def test_steps_leave_only_what_they_keep(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    with Steps(spark) as steps, Steps(spark) as inner:
+        kept = steps.store(inner.store(spark.range(3)), replacing=steps.store(spark.range(1)))
+        steps.keep(kept)
+    assert kept.count() == 3 and len(set(shared.iterdir()) - before) == 1
+    assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -54,7 +54,10 @@ def test_late_changes_show_as_drift_and_bad_stored_rows_fail_their_tests(spark,
     results = backfill_and_test(spark, source, store.root)
     failed = results.where("status = 'fail'").groupBy("model_name", "check_name", "tested_rows", "failures").count()
     assert results.count() == 39
-    assert rows_of(failed) == [("fact_arr", "no_negative_arr", 2, 1, 3), ("fact_opportunities", "relationships", 2, 1, 3)]
+    assert rows_of(failed) == [
+        ("fact_arr", "no_negative_arr", 2, 1, 3),
+        ("fact_opportunities", "relationships", 2, 1, 3),
+    ]
     assert rows_of(reconcile_facts(spark, source, store.root)) == [
         ("fact_arr", "ended", day("2024-01-01"), "surplus", None, Decimal(-5), None),
         ("fact_opportunities", "repriced", None, "stale", "arr_usd,industry,updated_at", Decimal(10), None),
@@ -91,7 +94,8 @@ def test_a_late_version_takes_its_place_in_the_history_and_a_replay_writes_nothi
 def test_reports_come_from_the_stored_wide_table_and_leave_it_unchanged(spark, awkward, empty, store):
     build_crm_wide_table(spark, awkward, store.root)
     names = [row.report_name for row in refresh_wide_table_reports(spark, empty, store.root).collect()]
-    reports = {name: store.read(name) for name in names} | {"wide_table_rollup": wide_table_rollup(spark, empty, store.root)}
-    checks = [partial(assert_matches_sql, rows, awkward, crosscheck_sql(f"crm/{name}")) for name, rows in reports.items()]
+    reports = {name: store.read(name) for name in names}
+    reports["wide_table_rollup"] = wide_table_rollup(spark, empty, store.root)
+    checks = [partial(assert_matches_sql, reports[name], awkward, crosscheck_sql(f"crm/{name}")) for name in reports]
     assert len(names) == 9 and all(run_together(spark, checks))
     assert store.table("crm_wide").version() == 1

@@ -71,7 +71,8 @@ def test_days_in_stage(spark, tables):
 
 
 def test_account_overview_does_not_multiply_its_sources(spark, tables):
-    snapshots = [("w1", "2024-11-30", 1000), ("w1", "2024-12-01", 3), ("w1", "2024-12-31", 4), ("w2", "2024-12-02", None)]
+    snapshots = [("w1", "2024-11-30", 1000), ("w1", "2024-12-01", 3), ("w1", "2024-12-31", 4)]
+    snapshots += [("w2", "2024-12-02", None)]
     tickets = [("Open", None), ("In Progress", 2), ("Resolved", 5), ("open", None)]
     source = tables(
         accounts=[{"account_id": "x", "account_name": "X"}, {"account_id": "y"}],
