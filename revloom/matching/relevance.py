@@ -10,6 +10,8 @@ each description's length as it is against a question that shares nothing, and t
 One join on model and term then serves all questions, and pairs that share nothing are never formed.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,41 +42,52 @@ def pruned_relevance(questions: DataFrame, models: DataFrame, floor: float) -> D
     candidates. Those that could reach `floor` with the help of the minor terms then look up just these terms.
     """
     floor -= 1 / SCORE_STEPS
-    commoner = Window.partitionBy("ordinal", "model_id").orderBy(F.desc("description_count"))
-    commoner_weight = F.sum(F.col("weight") ** 2).over(commoner.rangeBetween(Window.unboundedPreceding, -1))
-    index = weighted_terms(models).withColumn("commoner_weight", or_zero(commoner_weight))
-    index = materialize(index.withColumnsRenamed({"term_count": "count", "description_count": "holders"}))
-    postings = index.select("model_id", "term", "ordinal", "count", "squared_length", "commoner_weight")
-
+    index = _flat_index(models)
     commonest_first = Window.partitionBy("query_id").orderBy(F.desc("holders"))
     share = F.sqrt(F.sum("squared_weight").over(commonest_first) / F.col("question_squared_length"))
     counts = index.select("model_id", "term", "total_columns", "holders").distinct()
     terms = materialize(_question_terms(questions, counts).withColumn("share", share))
-    minor = terms.where(F.col("share") < floor).groupBy("query_id").agg(
+    minor = terms.where(F.col("share") < floor).groupBy("query_id", "model_id").agg(
         F.max("share").alias("minor_share"),
         F.max(idf(F.col("holders")) / idf(F.col("holders") + 1)).alias("stretch"),
-        F.collect_list(F.struct("model_id", "term", "gain", "correction")).alias("minor_terms"),
+        F.collect_list(F.struct("term", "gain", "correction")).alias("minor_terms"),
     )
 
-    posting = F.struct("ordinal", "count", "squared_length", F.ceil("commoner_weight").alias("commoner_weight"))
-    lists = postings.groupBy("model_id", "term").agg(F.collect_list(posting).alias("postings"))
+    posting = F.struct("ordinal", "count", "squared_length", "commoner_weight")
+    lists = index.groupBy("model_id", "term").agg(F.collect_list(posting).alias("postings"))
     major = lookup(terms.where(F.col("share") >= floor), lists, ["model_id", "term"], "inner")
     hits = major.repartition(shuffle_partitions(major.sparkSession), "query_id").select("*", F.inline("postings"))
     sums = _pair_sums(hits, F.min("commoner_weight").alias("commoner_weight")).join(minor, "query_id", "left")
     # Minor terms lie among the description's commoner terms, and sharing them shortens it by `stretch` at most.
     headroom = or_zero("minor_share") * F.sqrt(F.col("commoner_weight") / F.col("squared_length"))
     hopeful = sums.where((_cosine() + headroom) * F.nvl("stretch", F.lit(1.0)) >= floor)
+    return _scores(_add_minor_terms(hopeful, index))
 
-    asked = hopeful.select("*", F.inline_outer("minor_terms")).drop("minor_terms")
-    found = lookup(asked, postings.drop("squared_length", "commoner_weight"), ["model_id", "term", "ordinal"])
-    count = F.col("count").cast("double")
-    completed = found.groupBy("query_id", "ordinal").agg(
-        (F.max("shared_terms") + F.count(count)).alias("shared_terms"),
-        (F.max("dot") + or_zero(F.sum(count * F.col("gain")))).alias("dot"),
-        (F.max("squared_length") + or_zero(F.sum(count * count * F.col("correction")))).alias("squared_length"),
-        F.max("question_squared_length").alias("question_squared_length"),
+
+def _flat_index(models: DataFrame) -> DataFrame:
+    """One row per description and term, with the squared weight of the description's commoner terms, rounded up."""
+    commoner = Window.partitionBy("ordinal", "model_id").orderBy(F.desc("holders"))
+    commoner_weight = F.sum(F.col("weight") ** 2).over(commoner.rangeBetween(Window.unboundedPreceding, -1))
+    index = weighted_terms(models).withColumnsRenamed({"term_count": "count", "description_count": "holders"})
+    return materialize(index.withColumn("commoner_weight", F.ceil(or_zero(commoner_weight))).drop("weight"))
+
+
+def _add_minor_terms(sums: DataFrame, index: DataFrame) -> DataFrame:
+    """Complete each pair's sums with those of the question's `minor_terms` that the description has."""
+    counts = F.map_from_entries(F.collect_list(F.struct("term", F.col("count").cast("double")))).alias("counts")
+    described = lookup(sums, index.groupBy("model_id", "ordinal").agg(counts), ["model_id", "ordinal"])
+
+    def completed(name: str, part: Callable[[Column, Column], Column]) -> Column:
+        parts = F.transform("minor_terms", lambda minor: or_zero(part(minor, F.col("counts")[minor.term])))
+        return F.col(name) + or_zero(F.aggregate(parts, F.lit(0.0), lambda total, value: total + value))
+
+    return described.withColumns(
+        {
+            "shared_terms": completed("shared_terms", lambda minor, count: F.sign(count)),
+            "dot": completed("dot", lambda minor, count: count * minor.gain),
+            "squared_length": completed("squared_length", lambda minor, count: count * count * minor.correction),
+        }
     )
-    return _scores(completed)
 
 
 def _term_index(models: DataFrame) -> DataFrame:
