@@ -17,7 +17,9 @@ PLAIN = PADDING + 1
 # Embeddings go to the commonest words, which give context, and to the features that tell most about the label.
 COMMON_WORDS, TELLING_FEATURES = 1000, 20_000
 # On the scale of the G statistic: the least that earns an embedding, and where evidence is as likely real as chance.
-MIN_SURPRISE, EVEN_ODDS_SURPRISE = 10.0, 20.0
+MIN_SURPRISE, EVEN_ODDS_SURPRISE = 15.0, 20.0
+# An n-gram in several different words of a text is a stem, not a chance. So a text counts up to this often for it.
+MAX_SPELLINGS_PER_TEXT = 4
 _COUNTING_SLICE_BYTES = 500_000
 _SIEVE_BITS = 20
 
@@ -135,9 +137,10 @@ def _count_holders(words: LetterWords, labels: np.ndarray, weights: np.ndarray)
     uses = distinct(owners_of(np.diff(words.first)) << 32 | words.sequence)
     text, spelling = uses >> 32, uses & 0xFFFFFFFF
     entries = ranges(offsets_of(counts)[spelling], counts[spelling])
-    held = distinct(np.repeat(text, counts[spelling]) << 32 | features[entries])
+    held, repeats = np.unique(np.repeat(text, counts[spelling]) << 32 | features[entries], return_counts=True)
     text, feature = held >> 32, held & 0xFFFFFFFF
-    holders = np.bincount(2 * feature + labels[text], weights[text], 2 * len(keys)).reshape(-1, 2)
+    amounts = weights[text] * np.minimum(repeats, MAX_SPELLINGS_PER_TEXT)
+    holders = np.bincount(2 * feature + labels[text], amounts, 2 * len(keys)).reshape(-1, 2)
     return keys, np.column_stack([holders, is_word * holders.sum(axis=1)]).astype(np.float32)
 
 

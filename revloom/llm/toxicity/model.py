@@ -12,7 +12,7 @@ from revloom.llm.toxicity.network import Adam, Pass, Weights, initial_weights, s
 
 WINDOW_WORDS, STRIDE_WORDS = 64, 48
 EMBEDDING_SIZE, HIDDEN_SIZE = 8, 16
-ROUNDS, STEPS_PER_ROUND, WINDOWS_PER_STEP = 3, 50, 64
+EPOCHS, STEPS_PER_EPOCH, WINDOWS_PER_STEP = 3, 50, 64
 LEARNING_RATE, EMBEDDING_LEARNING_RATE = 0.02, 0.1
 _WINDOWS_AT_ONCE = 512
 
@@ -37,8 +37,8 @@ class ToxicityModel:
         """Train on texts with labels of 0 and 1, for a population in which `toxic_share` of the texts are toxic.
 
         A label does not say where a text is toxic, so this is multiple-instance learning: a text scores as its worst
-        window, and each round finds those windows and descends the cross-entropy on them. One coordinate of the
-        embeddings starts from each feature's log odds, which points the first round at the right windows.
+        window, and each epoch finds those windows and descends the cross-entropy on them. One coordinate of the
+        embeddings starts from each feature's log odds, which points the first epoch at the right windows.
         """
         random, text_weights = np.random.default_rng(seed), copy_weights(texts, labels)
         keys, log_odds = choose_features(texts, labels, text_weights)
@@ -51,18 +51,18 @@ class ToxicityModel:
         embeddings[:, 0] = log_odds / 10
         model = cls(keys, embeddings, initial_weights(2 * EMBEDDING_SIZE, HIDDEN_SIZE, random))
         optimiser = Adam(model.weights)
-        for number in range(ROUNDS):
+        for number in range(EPOCHS):
             suspicion = model._logits(encoded, text, starts) if number else model._evidence(encoded, text, starts)
             worst = np.lexsort((-suspicion, text))[opens_run(text)]
             label, weight = labels[text[worst]], text_weights[text[worst]]
             # Both classes are drawn equally often, and the loss weighs them as in the population.
             chances = weight / np.bincount(label, weight)[label] / 2
-            for chosen in random.choice(worst, (STEPS_PER_ROUND, WINDOWS_PER_STEP), p=chances):
+            for chosen in random.choice(worst, (STEPS_PER_EPOCH, WINDOWS_PER_STEP), p=chances):
                 batch, truth = WindowBatch(encoded, text[chosen], starts[chosen], WINDOW_WORDS), labels[text[chosen]]
                 forward = Pass(model.weights, batch.inputs(embeddings), batch.windows, keep_gates=True)
                 importance = np.where(truth, toxic_share, 1 - toxic_share) * 2 / WINDOWS_PER_STEP
                 gradients, by_input = forward.gradients(np.float32(importance * (sigmoid(forward.logits) - truth)))
-                optimiser.step(gradients, LEARNING_RATE * (1 - number / ROUNDS))
+                optimiser.step(gradients, LEARNING_RATE * (1 - number / EPOCHS))
                 embeddings -= EMBEDDING_LEARNING_RATE * batch.embedding_gradient(by_input, len(keys))
         return model
 
