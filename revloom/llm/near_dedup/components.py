@@ -25,8 +25,8 @@ def to_root(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
 def add_links(roots: DataFrame, links: DataFrame, steps: Steps) -> DataFrame:
     """The components after joining `node` and `other` of every link.
 
-    In each round every component hooks onto its smallest smaller neighbour, which halves their number at least every
-    second round. All steps are aggregations and joins that split a hot node.
+    In each pass every component hooks onto its smallest smaller neighbour, which halves their number at least every
+    second pass. All steps are aggregations and joins that split a hot node.
     """
     while True:
         ends = to_root(to_root(links, "node", roots), "other", roots).where("node != other")

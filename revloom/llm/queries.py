@@ -95,8 +95,8 @@ def languages(spark: SparkSession, source: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, source: str) -> DataFrame:
     """How many words of each document go into a mix whose sources weigh 1, 2, 3 in turn, and into how many shards."""
-    weights = cyclic_weights(read_table(spark, source, "documents"))
-    mixture = mix_sources(read_documents(spark, source), weights)
+    docs = read_table(spark, source, "documents")
+    mixture = mix_sources(docs, cyclic_weights(docs))
     uses = mixture.draws.groupBy("row_id")
     used = uses.agg(F.sum("words").alias("taken"), F.count_distinct("shard").alias("n_shards"))
     return mixture.documents.join(used, "row_id", "left").fillna(0, ["taken", "n_shards"]).drop("row_id", "source")
