@@ -23,6 +23,9 @@ BOUNDARY, UNKNOWN, FIRST_WORD_ID = 0, 1, 2
 # A row number is its task, the block within the task and the row within the block. A block of 2**23 bytes has at most
 # that many rows.
 ROW_BITS, _BLOCK_BITS = 23, 16
+# A word's number within its block travels in the low bits of its id.
+_NUMBER_BITS = 27
+_LISTED_IDS = 1 << 17
 
 _ROWS = "first_row long, doc_ids array<long>, is_training array<boolean>, lengths array<long>"
 
@@ -41,7 +44,12 @@ class TokenCounts:
     distinct: int
 
     def of(self, ids: np.ndarray) -> np.ndarray:
-        return np.array(self.counts)[np.searchsorted(self.first_ids, ids, "right") - 1]
+        """Most tokens are common words, whose counts are quicker to list than to search."""
+        counts, bounds = np.array(self.counts), np.array([*self.first_ids, self.id_limit])
+        found = np.repeat(counts, np.diff(np.minimum(bounds, _LISTED_IDS))).take(ids, mode="clip")
+        rare = np.flatnonzero(ids >= _LISTED_IDS)
+        found[rare] = counts[np.searchsorted(bounds, ids[rare], "right") - 1]
+        return found
 
     def probability(self, ids: np.ndarray) -> np.ndarray:
         """The add-one unigram model, in which all unknown words together are one more token."""
@@ -100,10 +108,11 @@ def encode_corpus(docs: DataFrame, is_training: Column, vocabulary: Vocabulary |
     rows = docs.select(F.col("doc_id").cast("long"), is_training.eqNullSafe(True).alias("is_training"), "text")
     with Steps(docs.sparkSession) as steps:
         blocks = steps.store(rows.mapInArrow(_split, f"{_ROWS}, tokens binary, words array<binary>, uses array<long>"))
-        vocabulary = vocabulary or _count_words(blocks, steps)
+        vocabulary = vocabulary or _count_words(blocks)
         asked = blocks.select("first_row", F.posexplode("words").alias("number", "word"))
-        known = lookup(asked, vocabulary.words, "word", "inner").select("first_row", "number", "word_id")
-        ids = steps.store(known.groupBy("first_row").agg(F.collect_list(F.struct("number", "word_id")).alias("ids")))
+        known = lookup(asked, vocabulary.words, "word", "inner").groupBy("first_row")
+        tagged_id = F.shiftleft("word_id", _NUMBER_BITS) + F.col("number")
+        ids = steps.store(known.agg(F.collect_list(tagged_id).alias("ids")))
         answered = blocks.drop("words", "uses").join(ids, "first_row", "left")
         return Corpus(materialize(answered.mapInArrow(_renumber, f"{_ROWS}, tokens binary")), vocabulary)
 
@@ -127,11 +136,12 @@ def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _count_words(blocks: DataFrame, steps: Steps) -> Vocabulary:
+def _count_words(blocks: DataFrame) -> Vocabulary:
     uses = blocks.select(F.inline(F.arrays_zip("words", "uses")).alias("word", "uses")).where("uses > 0")
-    counted = uses.groupBy("word").agg(F.sum("uses").alias("count"))
-    ranked = totals_before(counted, [F.desc("count"), "word"], {"rank": F.lit(1)}, steps.store)
-    words = materialize(ranked.select("word", (F.col("rank") + FIRST_WORD_ID).alias("word_id"), "count"))
+    with Steps(blocks.sparkSession) as steps:
+        counted = steps.store(uses.groupBy("word").agg(F.sum("uses").alias("count")))
+        ranked = totals_before(counted, [F.desc("count"), "word"], {"rank": F.lit(1)}, steps.store)
+        words = materialize(ranked.select("word", (F.col("rank") + FIRST_WORD_ID).alias("word_id"), "count"))
 
     levels = words.groupBy("count").agg(F.min("word_id").alias("first_id"), F.count("*").alias("words"))
     levels = sorted((first_id, count, size) for count, first_id, size in levels.collect())
@@ -149,9 +159,9 @@ def _count_words(blocks: DataFrame, steps: Steps) -> Vocabulary:
 
 def _renumber(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for row in _single_rows(batches):
-        (numbers,), known = unpack(row["tokens"][0].as_py()), row["ids"].flatten()
+        (numbers,), known = unpack(row["tokens"][0].as_py()), row["ids"].flatten().to_numpy()
         word_ids = np.full(numbers.max(initial=0) + 1, UNKNOWN)
-        word_ids[known.field("number").to_numpy()] = known.field("word_id").to_numpy()
+        word_ids[known & (1 << _NUMBER_BITS) - 1] = known >> _NUMBER_BITS
         tokens = np.insert(word_ids[numbers], np.cumsum(row["lengths"].flatten().to_numpy() - 1), BOUNDARY)
         yield row.drop_columns(["tokens", "ids"]).append_column("tokens", pa.array([pack([tokens])]))
 

@@ -67,17 +67,19 @@ class EliasFano:
         highs = self._highs[positions].astype(np.int64)
         return highs << self._low_bits | self._lows[positions] if self._low_bits else highs
 
-    def successor(self, targets: np.ndarray) -> np.ndarray:
-        """The position of the first value that is at least each target; the length if there is none."""
+    def successor(self, targets: np.ndarray, first: np.ndarray | int = 0, last: np.ndarray | None = None) -> np.ndarray:
+        """Where the first value that is at least each target stands, or the length, within `first` to `last`."""
         buckets = np.minimum(targets >> self._low_bits, len(self._bucket_starts) - 2)
-        found, ends = self._bucket_starts[buckets], self._bucket_starts[buckets + 1]
-        pending = np.flatnonzero(found < ends)
-        start, end, wanted = found[pending], ends[pending], targets[pending] & (1 << self._low_bits) - 1
+        found = np.clip(self._bucket_starts[buckets].astype(np.int64), first, last)
+        sizes = np.clip(self._bucket_starts[buckets + 1], first, last) - found
+        pending = np.flatnonzero(sizes > 0)
+        start, size, wanted = found[pending], sizes[pending], targets[pending] & (1 << self._low_bits) - 1
         while len(pending):
-            middle = (start + end) >> 1
-            is_below = self._lows[middle] < wanted
-            start, end = start + is_below * (middle + 1 - start), middle + is_below * (end - middle)
-            found[pending] = start
-            going_on = np.flatnonzero(start < end)
-            pending, start, end, wanted = pending[going_on], start[going_on], end[going_on], wanted[going_on]
-        return found.astype(np.int64)
+            half = size >> 1
+            is_below = self._lows[start + half] < wanted
+            start += is_below * (half + 1)
+            size = (size - is_below) >> 1
+            if not size.all():
+                found[pending], going_on = start, np.flatnonzero(size > 0)
+                pending, start, size, wanted = pending[going_on], start[going_on], size[going_on], wanted[going_on]
+        return found

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revloom.llm.ngram.corpus import ROW_BITS, Block, Corpus, TokenCounts, Vocabulary, encode_corpus
-from revloom.llm.ngram.shards import Shards, pair_keys, trigrams_of
+from revloom.llm.ngram.shards import WAVES, Shards, pair_keys, trigrams_of
 from revloom.llm.ngram.smoothing import STEPS_PER_LOG10
 from revloom.llm.ngram.trie import open_trie, write_trie
 from revloom.llm.support import parcels
@@ -21,15 +21,13 @@ from revloom.operators.stacking import stack
 from revloom.storage.files import Folder
 from revloom.storage.scratch import Steps, materialize
 
-# Tries are built and asked in this many turns, so that only a share of the n-grams is in a shuffle at any time.
-WAVES = 3
 # A pair is hot only if it has more than this share of all tokens, which bounds the number of hot pairs.
 MIN_HOT_SHARE = 1 / 250_000
 
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """A folder with the vocabulary, one trie file per shard and `model.json`. All executors must be able to reach it."""
+    """A folder with the vocabulary, one trie file per shard and `model.json`. All executors must reach it."""
 
     uri: str
     shards: Shards
@@ -105,7 +103,7 @@ def _hot_pairs(blocks: DataFrame, id_limit: int, above: int) -> tuple[int, list[
 def _count(shards: Shards, wave: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
     for block in Block.all_in(batches):
         trigrams = trigrams_of(block.training_tokens())
-        due = np.flatnonzero(shards.of(*trigrams) % WAVES == wave)
+        due = shards.in_wave(shards.of(*trigrams), wave)
         *trigrams, counts = shards.merge(*parcels.take(trigrams, due), np.ones_like(due))
         yield [shards.of(*trigrams), *trigrams, counts]
 
@@ -125,7 +123,7 @@ def _ask(shards: Shards, wave: int, batches: Iterator[pa.RecordBatch]) -> Iterat
     for block in Block.all_in(batches):
         trigrams = trigrams_of(block.tokens)
         shard = shards.of(*trigrams)
-        due = np.flatnonzero(shard % WAVES == wave)
+        due = shards.in_wave(shard, wave)
         yield parcels.take([shard, np.repeat(block.rows, block.lengths), *trigrams], due)
 
 

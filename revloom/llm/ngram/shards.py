@@ -8,9 +8,12 @@ import numpy as np
 from revloom.llm.ngram.corpus import BOUNDARY, TokenCounts
 from revloom.llm.ngram.smoothing import smooth, unseen_pair_values
 from revloom.llm.ngram.trie import Bigrams, Trie, Trigrams
-from revloom.llm.support.arrays import BASE, mix, opens_run, positions_in, sum_by
+from revloom.llm.support.arrays import BASE, OTHER_BASE, mix, numbered, opens_run, positions_in, sum_by
 from revloom.llm.support.parcels import Records, concatenate
 
+# Tries are built and asked in this many turns, so that only a share of the n-grams is in a shuffle at any time.
+WAVES = 3
+
 
 def trigrams_of(tokens: np.ndarray) -> Records:
     """The older word, previous word and own id of every token of whole texts. No context reaches into another text."""
@@ -36,20 +39,24 @@ class Shards:
         """The number of each trigram's trie."""
         places, keys = pair_keys(previous, word, self.hot_id_limit)
         hot = places[positions_in(np.array(self.hot_keys, np.int64), keys) >= 0]
-        address = previous.astype(np.uint64) * np.uint64(BASE) + word.astype(np.uint64)
+        address = previous.view(np.uint64) * np.uint64(BASE)
+        address += word.view(np.uint64) * np.uint64(OTHER_BASE)
         address[hot] += mix(older[hot])
-        return (mix(address) % np.uint64(self.count)).astype(np.int64)
+        return ((address >> np.uint64(32)) * np.uint64(self.count) >> np.uint64(32)).view(np.int64)
+
+    def in_wave(self, shard: np.ndarray, wave: int) -> np.ndarray:
+        """The places of those trie numbers whose turn it is."""
+        return np.flatnonzero((shard >= wave * self.count // WAVES) & (shard < (wave + 1) * self.count // WAVES))
 
     def merge(self, older: np.ndarray, previous: np.ndarray, word: np.ndarray, counts: np.ndarray) -> Records:
         """Add up the counts of equal trigrams, and sort them by previous word, word and older word."""
-        limit = self.tokens.id_limit
+        bits = self.tokens.id_limit.bit_length()
         # Numbering the prefixes keeps the sort keys within 64 bits for any vocabulary.
-        contexts, context = np.unique(previous, return_inverse=True)
-        pairs, pair = np.unique(context * limit + word, return_inverse=True)
-        triples, counts = sum_by(pair * limit + older, counts)
-        pair, older = np.divmod(triples, limit)
-        context, word = np.divmod(pairs, limit)
-        return [older, contexts[context][pair], word[pair], counts]
+        contexts, context = numbered(previous)
+        pairs, pair = numbered(context << bits | word)
+        triples, counts = sum_by(pair << bits | older, counts)
+        endings, id_mask = pairs[triples >> bits], (1 << bits) - 1
+        return [triples & id_mask, contexts[endings >> bits], endings & id_mask, counts]
 
     def build(self, chunks: Iterable[Records]) -> bytes:
         """The trie of one shard, from partial counts of its trigrams."""

@@ -18,9 +18,12 @@ import pyarrow as pa
 from pyarrow import fs
 
 from revloom.llm.ngram.elias_fano import EliasFano, PackedIntegers
-from revloom.llm.support.arrays import offsets_of, opens_run
+from revloom.llm.support.arrays import numbered, offsets_of, opens_run, order_of, ranges, runs_of
+
+Matches = tuple[np.ndarray, np.ndarray]
 
 MISSING = -1
+_QUERIES_AT_ONCE, _ORDERED_ID_BITS = 1 << 15, 16
 # Two sequences for each of the four levels, and two of values.
 _SECTIONS = 10
 
@@ -45,8 +48,10 @@ class Level:
     def find(self, parents: np.ndarray, labels: np.ndarray) -> np.ndarray:
         """The number of each parent's child with that label; `MISSING` if it, or the parent, is missing."""
         asked = np.flatnonzero(parents != MISSING)
-        targets = self._labels[self.pointers[parents[asked]]] + labels[asked] + 1
-        positions = np.minimum(self._labels.successor(targets), self.pointers[parents[asked] + 1])
+        starts, repeats = runs_of(parents[asked])
+        before, last = self.pointers[parents[asked[starts]]], self.pointers[parents[asked[starts]] + 1]
+        targets = np.repeat(self._labels[before] + 1, repeats) + labels[asked]
+        positions = self._labels.successor(targets, np.repeat(before + 1, repeats), np.repeat(last, repeats))
         children = np.full(len(parents), MISSING)
         children[asked] = np.where(self._labels[positions] == targets, positions - 1, MISSING)
         return children
@@ -86,9 +91,9 @@ class Trie:
         is_first = opens_run(bigrams.previous)
         contexts, context_of_pair = bigrams.previous[is_first], np.cumsum(is_first) - 1
         context, id_limit = context_of_pair[trigrams.pair], trigrams.older.max(initial=0) + 1
-        histories, history = np.unique(context * id_limit + trigrams.older, return_inverse=True)
+        histories, history = numbered(context * id_limit + trigrams.older)
         rank = trigrams.pair - np.flatnonzero(is_first)[context]
-        order = np.argsort(history * len(bigrams.word) + rank)
+        order = order_of(history * len(bigrams.word) + rank)
         sections = [
             *Level.encode(np.zeros_like(contexts), contexts, 1),
             *Level.encode(context_of_pair, bigrams.word, len(contexts)),
@@ -99,18 +104,36 @@ class Trie:
         ]
         return b"".join([np.array([len(section) for section in sections], "<i8").tobytes(), *sections])
 
-    def longest_matches(self, older: np.ndarray, previous: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The value of each trigram, or else of its last two words; and whether even those are stored."""
-        asked, which = np.unique(previous, return_inverse=True)
-        context = self._contexts.find(np.zeros_like(asked), asked)[which]
-        pair = self._successors.find(context, word)
-        has_pair = pair != MISSING
-        history = self._histories.find(np.where(has_pair, context, MISSING), older)
-        triple = self._continuations.find(history, pair - self._successors.pointers[np.maximum(context, 0)])
-        values = np.zeros(len(word), np.int64)
-        values[has_pair] = self._bigram_values[pair[has_pair]]
-        values[triple != MISSING] = self._trigram_values[triple[triple != MISSING]]
-        return values, has_pair
+    def longest_matches(self, older: np.ndarray, previous: np.ndarray, word: np.ndarray) -> Matches:
+        """The value of each trigram, or else of its last two words; and whether even those are stored.
+
+        The trigrams are taken in the trie's own order and in pieces that fit the processor's cache.
+        """
+        # Any order gives the same result, so rare words need not be told apart in it.
+        order = order_of(previous << _ORDERED_ID_BITS | np.minimum(word, (1 << _ORDERED_ID_BITS) - 1))
+        values, is_stored = np.empty(len(word), np.int64), np.empty(len(word), bool)
+        for start in range(0, len(order), _QUERIES_AT_ONCE):
+            piece = order[start : start + _QUERIES_AT_ONCE]
+            values[piece], is_stored[piece] = self._match_sorted(older[piece], previous[piece], word[piece])
+        return values, is_stored
+
+    def _match_sorted(self, older: np.ndarray, previous: np.ndarray, word: np.ndarray) -> Matches:
+        """Each distinct context and pair is searched once, and only the older words for every trigram."""
+        opens_context = opens_run(previous)
+        starts = np.flatnonzero(opens_context | opens_run(word))
+        asked = previous[opens_context]
+        context = self._contexts.find(np.zeros_like(asked), asked)[np.cumsum(opens_context[starts]) - 1]
+        pair = self._successors.find(context, word[starts])
+        stored = np.flatnonzero(pair != MISSING)
+        context, pair, repeats = context[stored], pair[stored], np.diff(starts, append=len(word))[stored]
+
+        places = ranges(starts[stored], repeats)
+        history = self._histories.find(np.repeat(context, repeats), older[places])
+        triple = self._continuations.find(history, np.repeat(pair - self._successors.pointers[context], repeats))
+        values, is_stored = np.zeros(len(word), np.int64), np.zeros(len(word), bool)
+        values[places], is_stored[places] = np.repeat(self._bigram_values[pair], repeats), True
+        values[places[triple != MISSING]] = self._trigram_values[triple[triple != MISSING]]
+        return values, is_stored
 
 
 def write_trie(uri: str, content: bytes) -> None:

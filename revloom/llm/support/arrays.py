@@ -75,9 +75,30 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[opens_run(ordered)]
 
 
+def order_of(keys: np.ndarray) -> np.ndarray:
+    """Like `argsort`. Keys that leave room for their position are sorted along with it, which is much faster."""
+    bits = len(keys).bit_length()
+    if keys.min(initial=0) < 0 or int(keys.max(initial=0)).bit_length() + bits > 64:
+        return np.argsort(keys)
+    tagged = keys.astype(np.uint64)
+    tagged <<= np.uint64(bits)
+    tagged |= np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    tagged &= np.uint64(2**bits - 1)
+    return tagged.view(np.int64)
+
+
+def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in ascending order, and each key's number among them."""
+    order, numbers = order_of(keys), np.empty(len(keys), np.int64)
+    starts, lengths = runs_of(keys[order])
+    numbers[order] = owners_of(lengths)
+    return keys[order[starts]], numbers
+
+
 def sum_by(keys: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in ascending order, and the total of the amounts (or rows of amounts) of each."""
-    order = np.argsort(keys)
+    order = order_of(keys)
     starts = np.flatnonzero(opens_run(keys[order]))
     return keys[order[starts]], np.add.reduceat(amounts[order], starts)
 

@@ -44,17 +44,18 @@ def unpack(parcel: bytes) -> list[np.ndarray]:
     count, columns = int.from_bytes(parcel[:4], "little"), parcel[4]
     widths, body = parcel[_HEADER_BYTES : _HEADER_BYTES + columns], memoryview(parcel)[_HEADER_BYTES + columns :]
     flat = np.frombuffer(pa.decompress(body, sum(widths) * count, "zstd"), np.uint8)
-    planes, records = iter(flat.reshape(sum(widths), count)), []
-    for width in widths:
-        octets = np.zeros((count, 8), np.uint8)
-        for byte in range(width):
-            octets[:, byte] = next(planes)
-        records.append(octets.view("<i8")[:, 0])
+    records = []
+    for planes in np.split(flat.reshape(sum(widths), count), np.cumsum(list(widths))[:-1]):
+        column = planes[-1].astype(np.int64)
+        for plane in planes[-2::-1]:
+            column <<= 8
+            column |= plane
+        records.append(column)
     return records
 
 
 def _byte_planes(records: Records) -> tuple[np.ndarray, bytes]:
-    unsigned = [column.astype("<u8") for column in records]
+    unsigned = [np.ascontiguousarray(column, "<i8").view("<u8") for column in records]
     widths = bytes((int(column.max(initial=1)).bit_length() + 7) // 8 for column in unsigned)
     planes = [column.view(np.uint8)[byte::8] for column, width in zip(unsigned, widths) for byte in range(width)]
     return np.stack(planes), widths
@@ -62,7 +63,7 @@ def _byte_planes(records: Records) -> tuple[np.ndarray, bytes]:
 
 def _seal(planes: np.ndarray, widths: bytes) -> bytes:
     header = planes.shape[1].to_bytes(4, "little") + bytes([len(widths)]) + widths
-    return header + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+    return header + pa.compress(planes.ravel(), "zstd", asbytes=True)
 
 
 def send(rows: DataFrame, emit: Emitter, buckets: int, fan_out: int = FAN_OUT) -> DataFrame:
