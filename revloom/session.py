@@ -23,6 +23,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Listing the few dozen folders of a stored table is quicker than starting a job to list them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

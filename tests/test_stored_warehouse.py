@@ -10,7 +10,7 @@ from revloom import Sources
 from revloom.crm.stored_reports import refresh_wide_table_reports
 from revloom.crm.wide_table import build_crm_wide_table, wide_table_rollup
 from revloom.crosscheck import crosscheck_sql
-from revloom.plans.warehouse import backfill_and_reconcile, backfill_and_test, run_warehouse
+from revloom.plans.warehouse import backfill_and_test, run_warehouse
 from revloom.quality.stored import reconcile_facts, run_stored_tests
 from revloom.session import run_together
 from revloom.warehouse.history import accounts_as_of, build_account_history, merge_account_history
@@ -72,10 +72,6 @@ def test_late_changes_show_as_drift_and_bad_stored_rows_fail_their_tests(spark,
     assert store.read("stored_test_results").count() == 39
 
 
-def test_an_empty_warehouse_has_no_drift(spark, empty):
-    assert rows_of(backfill_and_reconcile(spark, empty)) == []
-
-
 def test_a_late_version_takes_its_place_in_the_history_and_a_replay_writes_nothing(spark, tables, store):
     versions = [("first", "2024-01-01", None), ("third", "2024-09-01", None), ("second", "2024-05-01", "2024-12-20")]
     source = tables(accounts=[{"account_id": "a", "account_name": name, **changed(*at)} for name, *at in versions])
