@@ -19,11 +19,11 @@ def shared_keys(
     `emit` gives the columns route, key, owner and then the `details`. The route is a second hash of what the key
     stands for and picks the bucket, so keys need to be distinct only within a bucket, however large the input is.
 
-    Returns rows of an `owner`, a list of `keys` and a list per detail. An owner can have many rows, and with
-    `with_first` a record can come more than once.
+    The records found travel on, still packed, to buckets chosen by owner. They are returned as rows of an `owner`, a
+    list of `keys` and a list per detail. An owner can have several rows, and with `with_first` a record can repeat.
 
     Each slice of the input sends only the smallest owner of a key to the key's bucket, so a hot key does not load
-    one task. The slice's other owners are settled already, and travel to buckets chosen by owner.
+    one task. The slice's other owners are settled already, and only pass through.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
@@ -33,17 +33,19 @@ def shared_keys(
             bucket = mix(np.concatenate([route[first], records[1][shared].astype(np.uint64)])) % np.uint64(buckets)
             yield [bucket, is_settled, *parcels.take(records, chosen)]
 
-    def settle(_: int, chunks: Iterator[Records]) -> Iterator[pa.RecordBatch]:
+    def settle(_: int, chunks: Iterator[Records]) -> Iterator[Records]:
         leaders = []
         for is_settled, *records in chunks:
             rivals = parcels.concatenate([*leaders, parcels.take(records, is_settled == 0)])
             first, shared = _contest(rivals[0], rivals[1], with_first)
             leaders = [parcels.take(rivals, first)]
             found = parcels.concatenate([parcels.take(records, is_settled == 1), parcels.take(rivals, shared)])
-            yield _by_owner(found, details)
+            yield [mix(found[1]) % np.uint64(buckets), *found]
 
     schema = ", ".join(["owner long", *[f"{name} array<long>" for name in ("keys", *details)]])
-    return parcels.receive(parcels.send(rows, send, buckets), settle, schema)
+    sent = parcels.send(rows, send, buckets)
+    answers = parcels.answer(sent, settle, buckets, whole_buckets=True)
+    return parcels.receive(answers, lambda _, chunks: (_by_owner(chunk, details) for chunk in chunks), schema)
 
 
 def _contest(keys: np.ndarray, owners: np.ndarray, with_first: bool) -> tuple[np.ndarray, np.ndarray]:
