@@ -43,7 +43,8 @@ def shared_keys(
             yield [mix(found[1]) % np.uint64(buckets), *found]
 
     schema = ", ".join(["owner long", *[f"{name} array<long>" for name in ("keys", *details)]])
-    sent = parcels.send(rows, send, buckets)
+    # A task that is run again after an executor is lost must cut the same slices, or a record could change its bucket.
+    sent = parcels.send(rows.sortWithinPartitions(*rows.columns), send, buckets)
     answers = parcels.answer(sent, settle, buckets, whole_buckets=True)
     return parcels.receive(answers, lambda _, chunks: (_by_owner(chunk, details) for chunk in chunks), schema)
 
