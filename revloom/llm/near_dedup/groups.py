@@ -17,6 +17,8 @@ from revloom.operators.ranking import first_rows
 from revloom.operators.skew import lookup
 from revloom.storage.scratch import Steps, materialize
 
+PROBED_HALVES = 4
+
 
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 5, percent: int = 75, banding: TensoredBanding = TensoredBanding()
@@ -110,7 +112,8 @@ def _full_sets(nodes: DataFrame, texts: DataFrame, shingle_words: int) -> DataFr
 
 
 def _components(candidates: DataFrame, sets: DataFrame, percent: int, steps: Steps) -> DataFrame:
-    buckets = _table_keys(candidates)
+    # The tables of a few left halves are enough to find a likely partner. All tables then show what is unsettled.
+    buckets = _table_keys(candidates.withColumn("left", F.slice(F.sort_array("left"), 1, PROBED_HALVES)))
     leaders = buckets.groupBy("key").agg(F.min("node").alias("other"), F.count("*").alias("members"))
     met = lookup(buckets, leaders.where("members > 1"), "key", "inner").where("node != other")
     likeliest = first_rows(met.groupBy("node", "other").count(), ["node"], [F.desc("count"), "other"])
