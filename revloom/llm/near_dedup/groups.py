@@ -46,7 +46,7 @@ def drop_near_duplicates(
     key = ["doc_id", "version"]
     kept = _groups(docs, shingle_words, percent, banding).where("kept")
     rows = docs.select(*_identity(), F.struct("*").alias("row"))
-    survivors = first_rows(rows.where("doc_id IS NOT NULL"), key, ["version"]).join(kept, key, "left_semi")
+    survivors = first_rows(rows.join(kept, key, "left_semi"), key, ["version"])
     return survivors.unionByName(rows.where("doc_id IS NULL")).select("row.*")
 
 
