@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # A write of many small partitions is slow by its files, not its bytes, so it should not end up in one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Jobs of many short queries spend much of their time planning and compiling.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
