@@ -11,10 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revloom.operators.columns import with_computed
+from revloom.operators.skew import broadcast_if_small, lookup
+from revloom.storage.scratch import materialize
 
 # The kinds of event. A message opens with its role and any first text, and deltas add to it. An edit replaces its text,
 # and a regeneration starts it again; either may change the role, and more deltas may follow.
 MESSAGE, DELTA, EDIT, REGENERATE = "message", "delta", "edit", "regenerate"
+TURNS_PER_PART = 64
 _PART = ("conv_id", "part")
 
 
@@ -64,7 +67,7 @@ class ChatTemplate:
         return self.unescape(F.array_join(pieces, ""))
 
 
-def fold_events(events: DataFrame, turns_per_part: int = 64) -> DataFrame:
+def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """The final messages of a log of (`conv_id`, `turn`, `seq`, `kind`, `role`, `text`), whatever order it lies in.
 
     The events of a turn apply in the order of `seq`. Returns `conv_id`, `part`, `turn`, `message`, which orders the
@@ -74,10 +77,7 @@ def fold_events(events: DataFrame, turns_per_part: int = 64) -> DataFrame:
     in `seq` put openings before deltas and then go by content. Null texts and roles are empty. Events of an unknown or
     null kind are ignored, as are other columns. Events before a turn's first opening make a message of their own.
     """
-    known = events.where(F.col("kind").isin(MESSAGE, DELTA, EDIT, REGENERATE))
-    part = F.call_function("div", F.col("turn").cast("long"), F.lit(turns_per_part)).alias("part")
-    log = known.select("conv_id", part, "turn", "seq", "kind", "role", "text").repartition(*_PART).distinct()
-
+    log = _in_parts(events, turns_per_part).repartition(*_PART).distinct()
     kind = F.col("kind")
     ties = kind != MESSAGE, kind == DELTA, kind, "role", "text"
     by_sequence = Window.partitionBy(*_PART, "turn").orderBy("seq", *ties)
@@ -97,6 +97,13 @@ def fold_events(events: DataFrame, turns_per_part: int = 64) -> DataFrame:
     )
 
 
+def _in_parts(events: DataFrame, turns_per_part: int) -> DataFrame:
+    """The events of a known kind, each with the `part` of its conversation."""
+    known = events.where(F.col("kind").isin(MESSAGE, DELTA, EDIT, REGENERATE))
+    part = F.call_function("div", F.col("turn").cast("long"), F.lit(turns_per_part)).alias("part")
+    return known.select("conv_id", part, "turn", "seq", "kind", "role", "text")
+
+
 def render(messages: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Format the result of `fold_events`, without a further shuffle.
 
@@ -116,40 +123,56 @@ def render(messages: DataFrame, template: ChatTemplate = ChatTemplate()) -> Data
     )
 
 
-def format_conversations(events: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Fold an event log into its final messages and format them. An empty log gives no rows."""
-    return render(fold_events(events), template)
+def format_conversations(
+    events: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
+    """Fold an event log into its final messages and format them. An empty log gives no rows.
+
+    Returns the rows of `render`, each with the `n_parts` of its conversation; where that is 1, the row is all of it.
+    The parts are counted without their texts, and the list of longer conversations is broadcast if it measures small.
+    """
+    # Unlike a null id, a struct that holds one equals itself in a join.
+    conversation = F.struct("conv_id").alias("conversation")
+    counts = _in_parts(events, turns_per_part).select(conversation, "part").distinct().groupBy("conversation").count()
+    longer = broadcast_if_small(materialize(counts.where("count > 1")))
+    parts = render(fold_events(events, turns_per_part), template)
+    counted = lookup(parts.select("*", conversation), longer, "conversation")
+    return counted.select(*parts.columns, F.nvl("count", F.lit(1)).alias("n_parts"))
 
 
 def read_back(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Audit formatted conversations from their text and mask alone, for comparison with the source of the log.
+    """Audit the result of `format_conversations` from its text and mask, for comparison with the source of the log.
 
     Returns per conversation `n_turns`, `turns_sha256` over role, line feed, text, line feed of every turn,
     `loss_chars` and `loss_sha256` of the unescaped text under the mask, and `formatted_chars`. Parts are parsed where
-    they lie, but a SHA-256 cannot be taken in pieces, so this audit joins each conversation's text in one row.
+    they lie, and a conversation of one part is digested there too. A SHA-256 cannot be taken in pieces, so this audit
+    joins the text of each longer conversation in one row.
     """
-    formatted = F.col("text")
+    formatted, is_whole = F.col("text"), F.col("n_parts") == 1
     parsed = with_computed(
         parts, {"turns": template.parse(formatted), "loss": template.loss_text(formatted, F.col("loss_spans"))}
     )
     lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
-    pieces = parsed.select(
-        "conv_id",
-        F.size("turns").alias("n_turns"),
-        F.length(formatted).alias("formatted_chars"),
-        F.struct("part", F.array_join(lines, "").alias("plain"), "loss").alias("piece"),
-    )
-    whole = pieces.groupBy("conv_id").agg(
-        F.sum("n_turns").alias("n_turns"),
-        F.sum("formatted_chars").alias("formatted_chars"),
-        F.sort_array(F.collect_list("piece")).alias("pieces"),
+
+    def sent(text: Column) -> Column:
+        return F.when(is_whole, F.sha2(text, 256)).otherwise(text)
+
+    def digest(pieces: str) -> Column:
+        received = F.array_join(pieces, "")
+        return F.when(is_whole, received).otherwise(F.sha2(received, 256))
+
+    piece = F.struct("part", sent(F.array_join(lines, "")).alias("plain"), sent(F.col("loss")).alias("loss"))
+    whole = parsed.groupBy("conv_id", "n_parts").agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        F.sum(F.length("loss")).alias("loss_chars"),
+        F.sum(F.length(formatted)).alias("formatted_chars"),
+        F.sort_array(F.collect_list(piece)).alias("pieces"),
     )
-    loss = F.array_join("pieces.loss", "")
     return whole.select(
         "conv_id",
         "n_turns",
-        F.sha2(F.array_join("pieces.plain", ""), 256).alias("turns_sha256"),
-        F.length(loss).cast("long").alias("loss_chars"),
-        F.sha2(loss, 256).alias("loss_sha256"),
+        digest("pieces.plain").alias("turns_sha256"),
+        "loss_chars",
+        digest("pieces.loss").alias("loss_sha256"),
         "formatted_chars",
     )

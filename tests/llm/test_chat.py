@@ -6,6 +6,7 @@ from hashlib import sha256
 import pytest
 
 from revloom.llm.chat import ChatTemplate, fold_events, format_conversations, read_back
+from revloom.operators import skew
 from tests.comparing import plan_of
 from tests.llm.corpora import bag, table
 
@@ -74,6 +75,20 @@ def test_hostile_texts_and_long_conversations_survive_a_round_trip(spark, templa
     assert bag(read_back(parts, template).collect()) == bag(expected)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [skew.MAX_BROADCAST_BYTES, 0])
+def test_digests_do_not_depend_on_how_conversations_are_cut_into_parts(spark, configure, monkeypatch, broadcast_bytes):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    turns = {None: [None, 0, 1, 2], 1: [0, 1], 2: [0, 1, 2, 3, 4], 3: [500]}
+    events = [(c, turn, 0, "message", "assistant", f"said {turn}") for c in turns for turn in turns[c]]
+    log = table(spark, [*events, (1, 900, 0, "rating", None, "good")], EVENT).selectExpr("*", "7 AS part", "7 AS count")
+
+    short, long = (format_conversations(log, turns_per_part=size) for size in (2, 1000))
+    assert {(part.conv_id, part.n_parts) for part in short.collect()} == {(None, 3), (1, 1), (2, 3), (3, 1)}
+    assert ("BroadcastHashJoin" in plan_of(short)) == (broadcast_bytes > 0)
+    assert bag(read_back(short).collect()) == bag(read_back(long).collect())
+
+
 @pytest.mark.parametrize("controls", [{"separator": ":"}, {"closing": "\\end"}, {"closing": "##"}])
 def test_a_template_that_could_not_be_read_back_is_refused(controls):
     with pytest.raises(ValueError):
