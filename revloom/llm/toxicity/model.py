@@ -10,7 +10,8 @@ from revloom.llm.support.arrays import opens_run
 from revloom.llm.toxicity.inputs import Encoded, WindowBatch, choose_features, copy_weights
 from revloom.llm.toxicity.network import Adam, Pass, Weights, initial_weights, sigmoid
 
-WINDOW_WORDS, STRIDE_WORDS = 64, 48
+# A window is wide enough for the network to tell one doubtful word from several.
+WINDOW_WORDS, STRIDE_WORDS = 128, 96
 EMBEDDING_SIZE, HIDDEN_SIZE = 8, 16
 EPOCHS, STEPS_PER_EPOCH, WINDOWS_PER_STEP = 3, 50, 64
 LEARNING_RATE, EMBEDDING_LEARNING_RATE = 0.02, 0.1

@@ -8,6 +8,7 @@ import pytest
 
 from revloom.llm.toxicity.inputs import Encoded
 from revloom.llm.toxicity.jobs import score_toxicity, train_toxicity
+from revloom.llm.toxicity.model import ToxicityModel
 from revloom.llm.toxicity.network import Pass, initial_weights
 from tests.llm.corpora import bag, prose, table
 
@@ -57,6 +58,19 @@ def test_held_out_texts_are_told_apart_wherever_the_insult_stands(spark):
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in scored)
 
 
+def test_a_word_that_is_harmless_alone_counts_when_it_recurs_far_apart():
+    chance = random.Random(19)
+
+    def text(uses: int) -> str:
+        first, second = (" grumpox " * (use < uses) or " " for use in chance.sample(range(2), 2))
+        return prose(chance, chance.randint(1, 20)) + first + prose(chance, 80) + second + prose(chance, 10)
+
+    uses = np.tile([0, 0, 0, 0, 0, 0, 1, 2], 100)
+    texts, labels = pa.array([text(int(count)) for count in uses]), (uses == 2).astype(int)
+    model = ToxicityModel.fit(texts[:640], labels[:640], labels.mean())
+    assert ((model.score(texts[640:]) >= 0.3) == labels[640:]).all()
+
+
 @pytest.mark.parametrize(("labels", "predicted"), [([], 0), ([(1, 0)], 0), ([(1, 1)], 1), ([(2, 1)], 1)])
 def test_without_both_classes_every_text_gets_the_share_of_toxic_labels(spark, labels, predicted):
     docs = table(spark, [(1, "some words"), (2, "")])
