@@ -25,9 +25,11 @@ def test_each_stage_drops_what_was_planted_for_it_and_nothing_else(spark, tmp_pa
     labels, question = [(doc_id, int(doc_id % 5 == 0)) for doc_id in range(200)], prose(chance, 20)
     texts = {doc_id: f"{prose(chance, 40)}{' grumpox' * toxic} {prose(chance, 40)}" for doc_id, toxic in labels}
     texts |= {300: texts[1], 301: f"{texts[2]}.\nbut this is new", 302: f"{texts[3]} and so on", 303: f"Q: {question}"}
-    texts |= {304: None, 305: "", None: prose(chance, 30)}
+    texts |= {304: None, 305: "", None: prose(chance, 30), 306: " \t\n"}
+    texts |= {doc_id: prose(chance, 30_000) for doc_id in (307, 308, 309)}
+    texts |= {310: f"{texts[307]} and so on"}
     source = write_source(spark, tmp_path, texts, labels, [(1, question)])
-    planted = [{doc_id for doc_id, toxic in labels if toxic}, {300}, {302}, {303}]
+    planted = [{doc_id for doc_id, toxic in labels if toxic}, {300}, {302, 310}, {303}]
 
     docs, left = spark.read.parquet(f"{source}/documents.parquet"), set(texts)
     for (_, stage), gone in zip(corpus_pipeline.STAGES, planted):

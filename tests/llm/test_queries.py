@@ -1,11 +1,14 @@
 """The operators on the sample tables, against SQL or held-out labels."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from revloom.crosscheck import crosscheck_sql
 from revloom.llm import queries
 from tests.comparing import assert_matches_sql
+from tests.llm.corpora import words_of
 
 
 @pytest.fixture(scope="module")
@@ -36,3 +39,22 @@ def test_held_out_toxicity_beats_calling_everything_clean(spark, corpus):
     held_out = queries.toxicity_scores(spark, corpus).where("held_out")
     rows = held_out.join(queries.read_table(spark, corpus, "labels"), "doc_id").collect()
     assert sum(row.predicted != row.toxic for row in rows) < 0.6 * sum(row.toxic for row in rows)
+
+
+def test_unigram_scores_equal_their_statement_and_trigrams_beat_them_on_held_out_texts(spark, corpus):
+    scored = queries.language_model_scores(spark, corpus)
+    assert assert_matches_sql(scored.drop("score"), corpus, crosscheck_sql("llm/unigram_scores")) > 0
+    score, base_score = scored.where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
+    assert base_score < score < 0
+
+
+def test_the_mix_meets_every_target_and_takes_no_document_more_than_three_times(spark, corpus):
+    docs = {row.doc_id: row for row in queries.read_table(spark, corpus, "documents").collect()}
+    rows, sizes, taken = queries.source_mix(spark, corpus).collect(), Counter(), Counter()
+    for row in rows:
+        assert row.size == len(words_of(docs[row.doc_id].text)) and 0 <= row.taken <= 3 * row.size
+        sizes[docs[row.doc_id].source] += row.size
+        taken[docs[row.doc_id].source] += row.taken
+    sources = {(docs[row.doc_id].source, row.source_size, row.target) for row in rows}
+    assert len(rows) == len(docs) and sum(target for *_, target in sources) == pytest.approx(sizes.total())
+    assert all(size == sizes[source] and abs(taken[source] - target) <= 0.5 for source, size, target in sources)
