@@ -19,13 +19,19 @@ from revloom.storage.scratch import Steps
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model, trained on the labelled ones, takes for toxic."""
+    """Drop the documents that a model, trained on the labelled ones, takes for toxic.
+
+    A text of any length goes if one of its windows is toxic. Only the text counts, so repeated rows share their fate.
+    """
     model = train_toxicity(docs, read_table(spark, sf_dir, "labels").where(~toxicity_holdout()))
     return score_toxicity(_wrapped(docs), model).where("predicted = 0").select("document.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that repeat an earlier one, and the documents that lose all their words that way."""
+    """Remove the lines that repeat an earlier one, and the documents that lose all their words that way.
+
+    `n_chars` follows a changed text. Repeated rows get the same result, and a row without an id stays as it is.
+    """
     cut = remove_repeated_lines(_wrapped(docs))
     document = F.col("document").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -36,18 +42,21 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep the first document of each group of near copies, one of repeated rows, and every row without an id."""
     return drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is benchmark text."""
+    """Drop the documents of which a twentieth or more is benchmark text. An empty benchmark drops none."""
     found = find_contamination(_wrapped(docs), read_table(spark, sf_dir, "benchmark"))
     return found.where("NOT contaminated").select("document.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw as many words as there are, with the sources weighing 1, 2, 3 in turn, into shuffled shards."""
+    """Draw as many words as there are, with the sources weighing 1, 2, 3 in turn, into shuffled shards.
+
+    Null is the last source, and every row is a document of its own. Only its id, source and text are carried along.
+    """
     return mix_sources(docs, cyclic_weights(docs)).shards()
 
 
