@@ -30,7 +30,8 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     """Remove every line that is within one inserted, deleted or replaced character of an earlier line of the input.
 
     Earlier means a smaller `doc_id`, or further up in the same text. Lines end at line feeds and are compared without
-    the ASCII white space around them. Those under `min_chars` characters would match by chance, so they always stay.
+    the ASCII white space around them. Blank lines stay, and exact repeats go at any length. Lines under `min_chars`
+    characters would be near each other by chance, so they match only exactly.
 
     Each distinct line emits itself and all its one-character deletions as hashed keys. Lines with an equal variant are
     joined, and their edit distance is verified. Lines that share neither half with another line provably have no
@@ -63,21 +64,22 @@ def _trimmed(line: Column) -> Column:
 
 
 def _fingerprint_lines(texts: DataFrame, min_chars: int) -> DataFrame:
-    """The place of every line that is long enough, its 128-bit fingerprint and the hashes of its halves.
+    """The place of every non-blank line, its 128-bit fingerprint and, from `min_chars` on, the hashes of its halves.
 
     One edit leaves the first or the last half of the longer line intact. A line cannot know whether its neighbour is
     longer, so it cuts halves for both cases; rounding their length down mostly makes the two the same.
     """
     split = texts.select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
     trimmed = with_computed(split, {"line": _trimmed(F.col("raw"))})
-    lines = with_computed(trimmed, {"length": F.length("line")}).where(F.col("length") >= max(min_chars, 1))
+    lines = with_computed(trimmed, {"length": F.length("line")}).where("length > 0")
     halves = []
     for longer in (F.col("length"), F.col("length") + 1):
         half = (F.floor(longer / (2 * _HALF_STEP)) * _HALF_STEP).cast("int")
         tail = F.substring("line", F.col("length") - half + 1, half)
         halves += [F.xxhash64(F.lit("head"), F.left("line", half)), F.xxhash64(F.lit("tail"), tail)]
     fingerprint = [F.xxhash64(F.lit(name), "line").alias(name) for name in _FINGERPRINT]
-    return lines.select(*_PLACE, *fingerprint, F.array_distinct(F.array(*halves)).alias("halves"))
+    halves = F.when(F.col("length") >= min_chars, F.array_distinct(F.array(*halves)))
+    return lines.select(*_PLACE, *fingerprint, halves.alias("halves"))
 
 
 def _sharing_a_half(firsts: DataFrame) -> DataFrame:

@@ -26,9 +26,10 @@ def brute_force(rows: list[tuple], min_chars: int) -> list[tuple]:
         kept = []
         for raw in text.split("\n"):
             line = raw.strip(" \t\r\v\f")
-            if len(line) < min_chars or not any(within_one_edit(line, other) for other in earlier):
+            comparable = (other for other in earlier if min(len(line), len(other)) >= min_chars)
+            if line not in earlier and not any(within_one_edit(line, other) for other in comparable):
                 kept.append(raw)
-            if len(line) >= min_chars:
+            if line:
                 earlier.add(line)
         results.append((doc_id, "\n".join(kept), text.count("\n") + 1 - len(kept)))
     return results
@@ -54,14 +55,21 @@ def test_equals_brute_force_on_edited_lines(spark):
     assert bag(result, "doc_id", "text", "n_lines_removed") == bag(brute_force(rows, 10))
 
 
+def test_short_lines_go_only_when_they_repeat_exactly(spark):
+    # The junk lines are made up for the test.
+    rows = [(1, "Menu\n\n" + "Buy it.\n" * 50 + "x"), (2, " Menu\r\n \nMenus\n\nx\ny"), (3, "Buy it.")]
+    expected = [(1, "Menu\n\nBuy it.\nx", 49), (2, " \nMenus\n\ny", 2), (3, "", 1)]
+    assert bag(remove_repeated_lines(table(spark, rows)), "doc_id", "text", "n_lines_removed") == bag(expected)
+
+
 def test_odd_rows_have_defined_results(spark):
     line, long_line = "a line that repeats", prose(random.Random(3), 30_000)
     cases = [
         (None, line, line),
         (1, None, None),
         (2, "", ""),
-        (3, f"{line}\nok\nok\n\n{line}!", f"{line}\nok\nok\n"),
-        (3, f"{line}\nok\nok\n\n{line}!", f"{line}\nok\nok\n"),
+        (3, f"{line}\nok\nok\n\n{line}!", f"{line}\nok\n"),
+        (3, f"{line}\nok\nok\n\n{line}!", f"{line}\nok\n"),
         (4, line, ""),
         (4, "a line taht repeats", "a line taht repeats"),
         (5, long_line, long_line),
