@@ -1,7 +1,8 @@
-"""Removing lines that repeat an earlier line, exactly or with one character changed."""
+"""Removing lines that repeat an earlier line, exactly or with a few characters changed."""
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,8 @@ _PLACE = ("doc_id", "version", "line_no")
 _FINGERPRINT = ("print_a", "print_b")
 
 
-def remove_repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
-    """Remove every line that is within one inserted, deleted or replaced character of an earlier line of the input.
+def remove_repeated_lines(docs: DataFrame, min_chars: int = 10, max_edits: int = 1) -> DataFrame:
+    """Remove every line within `max_edits` inserted, deleted or replaced characters of an earlier line of the input.
 
     Earlier means a smaller `doc_id`, or further up in the same text. Lines end at line feeds and are compared without
     the ASCII white space around them. Blank lines stay, and exact repeats go at any length. Lines under `min_chars`
@@ -35,19 +36,27 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
 
     Each distinct line emits itself and all its one-character deletions as hashed keys. Lines with an equal variant are
     joined, and their edit distance is verified. Lines that share neither half with another line provably have no
-    neighbour, and are spared the variants.
+    neighbour, and are spared the variants. With `max_edits` above 1, each line that is left is also verified against
+    the earlier lines with which it shares a segment. That work is quadratic in the lines that share one segment.
 
     Returns every input row with all its columns, `text` without the removed lines, and `n_lines_removed`, which
     replaces a column of that name. Null and empty texts stay as they are, and a text can become empty. Identical rows
     get identical results; different texts under one id are ordered by a hash. A row without an id takes no part.
     """
+    if max_edits < 0:
+        raise ValueError(f"max_edits must not be negative, but is {max_edits}")
     rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), F.struct("*").alias("row"))
     texts = rows.select("doc_id", "version", "row.text")
     with Steps(docs.sparkSession) as steps:
         lines = steps.store(_fingerprint_lines(texts.where(F.col("doc_id").isNotNull()), min_chars))
-        firsts = steps.store(first_rows(lines, _FINGERPRINT, _PLACE))
-        suspects = steps.store(_with_text(_sharing_a_half(firsts), texts))
-        originals = firsts.join(_near_repeats(suspects, steps), list(_PLACE), "left_anti")
+        originals = firsts = steps.store(first_rows(lines, _FINGERPRINT, _PLACE))
+        if max_edits > 0:
+            suspects = steps.store(_with_text(_sharing_a_half(firsts), texts))
+            originals = originals.join(_near_repeats(suspects, steps), list(_PLACE), "left_anti")
+        if max_edits > 1:
+            originals = steps.store(originals)
+            comparable = steps.store(_with_text(firsts.where(F.col("halves").isNotNull()), texts))
+            originals = originals.join(_farther_repeats(comparable, originals, max_edits), list(_PLACE), "left_anti")
         removals = materialize(_per_text(lines.join(originals, list(_PLACE), "left_anti")))
 
     positions = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "line_nos")
@@ -117,23 +126,72 @@ def _near_repeats(lines: DataFrame, steps: Steps) -> DataFrame:
     leaders = first_rows(variants, ["variant", "gap", "run"], [f"place.{name}" for name in _PLACE])
     met = lookup(variants, leaders.select("variant", F.struct("*").alias("other")), "variant", "inner")
     pairs = met.where("other.place < place AND other.gap < gap + run AND gap < other.gap + other.run")
-    pairs = pairs.select("line_id", F.col("other.line_id").alias("earlier_id")).distinct()
+    return _verified(pairs.select("line_id", F.col("other.line_id").alias("earlier_id")).distinct(), lines, 1)
 
+
+def _farther_repeats(lines: DataFrame, places: DataFrame, max_edits: int) -> DataFrame:
+    """Those of `places` whose line is within `max_edits` of an earlier one of the distinct `lines`.
+
+    The earlier line is cut into `max_edits + 1` segments of equal width, numbered from 0. For some n, segment n is
+    intact and has n edits before it, so the later line holds it at most n characters from its old position.
+    Deletion variants would instead grow as the length of a line to the power of `max_edits`.
+    """
+    parts = max_edits + 1
+
+    def width_at(extra_chars: int) -> Column:
+        return F.floor(F.greatest(F.length("text") + extra_chars, F.lit(0)) / parts).cast("int")
+
+    def segments(rows: DataFrame, width: Column, cuts: list[tuple[int, int]]) -> DataFrame:
+        keys = [
+            F.xxhash64(F.lit(part), "width", F.substring("text", F.col("width") * part + shift + 1, F.col("width")))
+            for part, shift in cuts
+        ]
+        segment = F.explode(F.array_distinct(F.array(*keys))).alias("segment")
+        return rows.withColumn("width", width).select("line_id", "place", segment)
+
+    held = segments(lines, width_at(0), [(part, 0) for part in range(parts)])
+    sought = segments(
+        lines.join(places.select(F.struct(*_PLACE).alias("place")), "place", "left_semi"),
+        F.explode(F.sequence(width_at(-max_edits), width_at(max_edits))),
+        [(part, shift) for part in range(parts) for shift in range(-part, part + 1)],
+    )
+    met = sought.join(held.select("segment", F.struct("line_id", "place").alias("other")), "segment")
+    pairs = met.where("other.place < place").select("line_id", F.col("other.line_id").alias("earlier_id"))
+    return _verified(pairs.distinct(), lines, max_edits)
+
+
+def _verified(pairs: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
+    """The place of `line_id` for each of the pairs in which it is within `max_edits` of `earlier_id`."""
     earlier = lines.select(F.col("line_id").alias("earlier_id"), F.col("text").alias("earlier_text"))
     both = lookup(pairs.join(lines, "line_id"), earlier, "earlier_id", "inner")
-    return annotate(both, _verify, "is_near boolean", "earlier_text").where("is_near").select("place.*")
+    judged = annotate(both, partial(_verify, max_edits), "is_near boolean", "earlier_text")
+    return judged.where("is_near").select("place.*")
+
+
+def _verify(max_edits: int, lines: pa.Array, earlier_lines: pa.Array) -> dict:
+    return {"is_near": [within_edits(*pair, max_edits) for pair in zip(_decoded(lines), _decoded(earlier_lines))]}
 
 
-def _verify(lines: pa.Array, earlier_lines: pa.Array) -> dict:
-    return {"is_near": list(map(within_one_edit, _decoded(lines), _decoded(earlier_lines)))}
+def within_edits(one: str, other: str, max_edits: int) -> bool:
+    """Whether the edit distance is at most `max_edits`, found by trying each kind of edit at the first difference."""
+    if max_edits == 0 or abs(len(one) - len(other)) > max_edits:
+        return one == other
+    if max_edits == 1:
+        return within_one_edit(one, other)
+    same = _common_prefix(one, other)
+    return any(within_edits(one[same + a :], other[same + b :], max_edits - 1) for a, b in ((1, 1), (1, 0), (0, 1)))
 
 
 def within_one_edit(one: str, other: str) -> bool:
     """Whether the edit distance is at most 1. Spark's `levenshtein` takes quadratic time even with a threshold."""
-    same = bisect_left(range(min(len(one), len(other))), True, key=lambda last: one[: last + 1] != other[: last + 1])
+    same = _common_prefix(one, other)
     return one[same + 1 :] in (other[same + 1 :], other[same:]) or one[same:] == other[same + 1 :]
 
 
+def _common_prefix(one: str, other: str) -> int:
+    return bisect_left(range(min(len(one), len(other))), True, key=lambda last: one[: last + 1] != other[: last + 1])
+
+
 def _decoded(lines: pa.Array) -> list[str]:
     return [line.decode(errors="replace") for line in lines.cast(pa.large_binary()).to_pylist()]
 

@@ -2,6 +2,7 @@ import random
 from itertools import product
 
 import duckdb
+import pytest
 
 from revloom.llm import line_dedup
 from revloom.llm.line_dedup import remove_repeated_lines
@@ -18,6 +19,7 @@ def test_verification_agrees_with_the_edit_distance():
     sql = "SELECT one, other, levenshtein(one, other) FROM unnest($1) a(one), unnest($1) b(other)"
     for one, other, distance in duckdb.sql(sql, params=[texts]).fetchall():
         assert line_dedup.within_one_edit(one, other) == within_one_edit(one, other) == (distance <= 1)
+        assert all(line_dedup.within_edits(one, other, bound) == (distance <= bound) for bound in range(4))
 
 
 def brute_force(rows: list[tuple], min_chars: int) -> list[tuple]:
@@ -55,6 +57,24 @@ def test_equals_brute_force_on_edited_lines(spark):
     assert bag(result, "doc_id", "text", "n_lines_removed") == bag(brute_force(rows, 10))
 
 
+@pytest.mark.parametrize(("max_edits", "min_chars"), [(0, 10), (2, 10), (3, 1)])
+def test_other_edit_bounds_agree_with_the_edit_distance(spark, max_edits, min_chars):
+    chance = random.Random(4)
+    bases = ["".join(chance.choices("abcdef", k=length)) for length in (6, 7, 9, 10, 11, 12, 15, 16, 23, 24, 60, 200)]
+    lines = [edited(chance, chance.choice(bases), chance.randint(0, 5)) for _ in range(300)] + ["xy", "z", "wxyz"]
+    # DuckDB counts edits in bytes, so it gets one byte for each character.
+    plain = [line.translate(str.maketrans("é😀", "ES")) for line in lines]
+    sql = """
+        WITH lines AS (SELECT unnest($1) AS line, generate_subscripts($1, 1) - 1 AS id)
+        SELECT a.id FROM lines a JOIN lines b ON b.id < a.id
+        WHERE levenshtein(a.line, b.line) <= if(least(length(a.line), length(b.line)) >= $3, $2, 0)
+    """
+    gone = {doc_id for (doc_id,) in duckdb.sql(sql, params=[plain, max_edits, min_chars]).fetchall()}
+    rows = list(enumerate(lines))
+    result = remove_repeated_lines(table(spark, rows), min_chars, max_edits)
+    assert bag(result, "doc_id", "text") == bag((doc_id, "" if doc_id in gone else line) for doc_id, line in rows)
+
+
 def test_short_lines_go_only_when_they_repeat_exactly(spark):
     # The junk lines are made up for the test.
     rows = [(1, "Menu\n\n" + "Buy it.\n" * 50 + "x"), (2, " Menu\r\n \nMenus\n\nx\ny"), (3, "Buy it.")]
