@@ -105,6 +105,21 @@ def test_planted_topics_are_found_among_filler(spark, tables):
         assert set(label.split(", ")) <= set(themes[number])
 
 
+def test_a_topic_follows_a_long_chain_of_shared_words_and_unlinked_prompts_are_counted(spark, tables, store):
+    prompts = {"unlinked/0": "zebra", "unlinked/1": "zebra"}
+    for theme in ("refund", "recipe"):
+        core = [f"{theme} {theme}a {theme}b {theme}{ending}" for ending in ("c", "d", f"c {theme}d", "0")]
+        chain = [f"{theme}{link} {theme}{link + 1}" for link in range(10)]
+        prompts |= {f"{theme}/{number}": prompt for number, prompt in enumerate(core + chain)}
+    log = [{"query_id": query_id, "prompt": prompt} for query_id, prompt in prompts.items()]
+
+    topics = defaultdict(set)
+    for row in cluster_unanswered_prompts(spark, tables(query_log=log), store.root, topics=2).collect():
+        topics[row.query_id.partition("/")[0]].add(row.topic_id)
+    assert sorted([*topics["refund"], *topics["recipe"]]) == [1, 2]
+    assert store.table("prompt_topics").notes() == {"placed_by_hash": "2"}
+
+
 def test_no_prompt_that_shares_a_word_is_left_without_a_topic(spark, tables):
     log = [{"query_id": str(number), "prompt": f"word{number // 2}"} for number in range(24_000)]
     topics = dict(cluster_unanswered_prompts(spark, tables(query_log=log)).select("query_id", "topic_id").collect())
