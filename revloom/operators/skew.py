@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revloom.session import literal_rows
@@ -29,8 +29,30 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Measure `rows`, which should be cheap to read again. If they fit, a join with them shuffles neither side."""
-    size = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
-    return F.broadcast(rows) if (rows.agg(F.sum(size)).first()[0] or 0) <= MAX_BROADCAST_BYTES else rows
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether `rows`, which are read to measure them, are small enough to send to every executor."""
+    return (rows.agg(F.sum(_row_bytes())).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def referenced_part(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """As much of `table` as a `lookup` of `batch` needs. Both should be cheap to read again.
+
+    The rows that a small batch refers to come ready to broadcast, so a large table is not shuffled for their sake.
+    A batch with too many keys for that gets the whole table.
+    """
+    table_bytes, row_bytes = table.agg(F.sum(_row_bytes()), F.avg(_row_bytes())).first()
+    if (table_bytes or 0) <= MAX_BROADCAST_BYTES:
+        return F.broadcast(table)
+    if batch.agg(F.approx_count_distinct(key)).first()[0] * row_bytes > MAX_BROADCAST_BYTES:
+        return table
+    return broadcast_if_small(table.join(F.broadcast(batch.select(key).distinct()), key, "left_semi"))
+
+
+def _row_bytes() -> Column:
+    return F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
 
 
 def hot_keys(sizes: DataFrame, size: str, above: int) -> DataFrame | None:

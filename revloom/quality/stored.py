@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revloom.defaults import FIRST_REVENUE_MONTH, REPORT_DAY
@@ -12,6 +12,7 @@ from revloom.operators.stacking import stack
 from revloom.quality.checks import NotNull, Relationship, Unique
 from revloom.quality.report import quality_report
 from revloom.quality.suites import ACTIVE_WITHIN_TOTAL, NO_NEGATIVE_ARR
+from revloom.session import shuffle_partitions
 from revloom.sources.raw import Source, Sources
 from revloom.storage.tables import Store
 from revloom.warehouse import models, staging
@@ -79,9 +80,7 @@ def _differences(fact: str, stored: DataFrame, expected: DataFrame) -> DataFrame
     key = list(MODEL_KEYS[fact])
     compared = sorted(set(expected.columns) - set(key))
     old, new = F.col("stored"), F.col("expected")
-    pairs = stored.select(*key, F.struct(*compared).alias("stored")).join(
-        expected.select(*key, F.struct(*compared).alias("expected")), key, "full"
-    )
+    pairs = _paired(stored, expected, key, compared)
     finding = F.when(old.isNull(), "missing").when(new.isNull(), "surplus").otherwise("stale")
     changed = F.concat_ws(",", *[F.when(~old[name].eqNullSafe(new[name]), name) for name in compared])
     return pairs.where(~old.eqNullSafe(new)).select(
@@ -93,3 +92,28 @@ def _differences(fact: str, stored: DataFrame, expected: DataFrame) -> DataFrame
         as_total(old[CONTROL_COLUMNS[fact]], REVENUE_SCALE).alias("stored_value"),
         as_total(new[CONTROL_COLUMNS[fact]], REVENUE_SCALE).alias("expected_value"),
     )
+
+
+def _paired(stored: DataFrame, expected: DataFrame, key: list[str], compared: list[str]) -> DataFrame:
+    """The full join of both sides on `key`, each as a struct of `compared`. Only `stored` may repeat a key.
+
+    A join would scatter a contract's months and a workspace's days. They repeat most of each other's values, so
+    shuffled side by side, by the record alone, they compress to a fraction of that size.
+    """
+    rows = stack(
+        side.select(*key, F.lit(is_stored).alias("is_stored"), F.struct(*compared).alias("fields"))
+        for side, is_stored in ((stored, True), (expected, False))
+    )
+    # The width is fixed, since partitions coalesced by their compressed size would be too large to sort in memory.
+    rows = rows.repartition(shuffle_partitions(stored.sparkSession), key[0])
+    # A row with a null in its key pairs with nothing. Otherwise the expected row comes first, if there is one.
+    is_stored, has_key = F.col("is_stored"), not_null(*key)
+    same_key = Window.partitionBy(*key).orderBy(is_stored)
+    same_key = same_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_paired = has_key & ~F.first(is_stored).over(same_key) & F.last(is_stored).over(same_key)
+    rows = rows.withColumns({"is_paired": is_paired, "partner": F.first("fields").over(same_key)})
+    return rows.where(is_stored | ~F.col("is_paired")).select(
+        *key,
+        F.when(is_stored, F.col("fields")).alias("stored"),
+        F.when(~is_stored, F.col("fields")).when(F.col("is_paired"), F.col("partner")).alias("expected"),
+    )

@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 from revloom.functions.dates import period_start
 from revloom.operators.merging import merge_rows, schema_changes, sync_columns
 from revloom.operators.ranking import latest_rows
-from revloom.operators.skew import broadcast_if_small
+from revloom.operators.skew import broadcast_if_small, fits_broadcast
 from revloom.operators.stacking import stack
 from revloom.session import literal_rows
 from revloom.storage.files import Folder
@@ -152,7 +152,8 @@ class Table:
         if not self.exists():
             self.replace(batch, notes)
             return
-        stale = broadcast_if_small(stale)
+        if is_broadcast := fits_broadcast(stale):
+            stale = F.broadcast(stale)
         if changes := schema_changes(stored := self.read(), batch):
             log.info("%s takes on a new schema: %s", self.path, changes)
             self.replace(merge_rows(sync_columns(stored, batch), stale, batch), notes)
@@ -162,8 +163,11 @@ class Table:
         if (candidates := self._candidates(stale, stored)).inputFiles():
             holders = candidates.select(folder, *stale.columns).join(stale, stale.columns, "left_semi")
             touched = {name for (name,) in holders.select("_folder").distinct().collect()}
+        # Stored rows that are filtered by a broadcast still lie by period, so then only the batch has to be gathered.
+        if is_broadcast:
+            batch = self._gathered(batch)
         rows = merge_rows(self._read(touched.__contains__), stale, batch) if touched else batch
-        self._point(rows.schema, self._write(rows), touched.__contains__, notes)
+        self._point(rows.schema, self._write(rows, is_gathered=is_broadcast), touched.__contains__, notes)
         self._compact()
 
     def keep_latest(self, batch: DataFrame, keys: Sequence[str], version: Sequence[str]) -> None:
@@ -205,17 +209,20 @@ class Table:
                     rows = self._read(sizes.__contains__).hint("rebalance")
                     self._point(rows.schema, self._write(rows, partition), sizes.__contains__, pointer.notes)
 
-    def _write(self, rows: DataFrame, partition: str | None = None) -> list[str]:
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        if not (self.layout and self.layout.gather):
+            return rows
+        return rows.withColumn("part", self.layout.period()).hint("rebalance", "part").select(*rows.columns)
+
+    def _write(self, rows: DataFrame, partition: str | None = None, is_gathered: bool = False) -> list[str]:
         write_id = uuid4().hex
         options = {"format": self.file_format, "ignoreNullFields": False}
         if partition or self.layout is None:
             folder = f"{write_id}/part={partition or DEFAULT_PARTITION}"
             rows.write.save(f"{self.path}/data/{folder}", **options)
             return [folder]
-        target, parted = f"{self.path}/data/{write_id}", rows.withColumn("part", self.layout.period())
-        if self.layout.gather:
-            parted = parted.hint("rebalance", "part")
-        parted.write.save(target, partitionBy="part", **options)
+        target, gathered = f"{self.path}/data/{write_id}", rows if is_gathered else self._gathered(rows)
+        gathered.withColumn("part", self.layout.period()).write.save(target, partitionBy="part", **options)
         return [f"{write_id}/{name}" for name in Folder(self.spark, target).names() if name.startswith("part=")]
 
     def _pointer(self) -> _Pointer:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from revloom.defaults import FIRST_REVENUE_MONTH, LOOKBACK_DAYS, REPORT_DAY
 from revloom.functions.dates import load_stamp
 from revloom.operators.merging import changed_since
+from revloom.operators.skew import referenced_part
 from revloom.sources.raw import Sources
 from revloom.storage.scratch import materialized
 from revloom.storage.tables import ByPeriod, Store, Table
@@ -59,12 +60,13 @@ def load_fact_opportunities(sources: Sources, accounts: DataFrame, store: Store,
     table = store.table("fact_opportunities", BY_LAST_CHANGE)
     raw, leads = sources.raw("opportunities"), sources.raw("leads")
 
-    def build(rows: DataFrame) -> DataFrame:
-        return run.stamp(models.fact_opportunities(staging.stage_opportunities(rows), accounts, leads))
+    def build(rows: DataFrame, dimension: DataFrame) -> DataFrame:
+        return run.stamp(models.fact_opportunities(staging.stage_opportunities(rows), dimension, leads))
 
     if (is_recent := _recent_changes(table, run)) is None:
-        return table.replace(build(raw), run.notes())
-    table.upsert(build(raw.where(is_recent)), ["opportunity_id"], run.notes())
+        return table.replace(build(raw, accounts), run.notes())
+    recent = raw.where(is_recent)
+    table.upsert(build(recent, _accounts_of(recent, accounts)), ["opportunity_id"], run.notes())
     return table.read()
 
 
@@ -73,12 +75,13 @@ def load_fact_usage(sources: Sources, accounts: DataFrame, store: Store, run: Ru
     table = store.table("fact_usage", BY_SNAPSHOT)
     raw = sources.raw("platform_usage")
 
-    def build(rows: DataFrame) -> DataFrame:
-        return run.stamp(models.fact_usage(staging.stage_usage(rows), accounts))
+    def build(rows: DataFrame, dimension: DataFrame) -> DataFrame:
+        return run.stamp(models.fact_usage(staging.stage_usage(rows), dimension))
 
     if (is_recent := _recent_changes(table, run)) is None:
-        return table.replace(build(raw), run.notes())
-    table.upsert(build(raw.where(is_recent)), ["workspace_id", "snapshot_date"], run.notes())
+        return table.replace(build(raw, accounts), run.notes())
+    recent = raw.where(is_recent)
+    table.upsert(build(recent, _accounts_of(recent, accounts)), ["workspace_id", "snapshot_date"], run.notes())
     return table.read()
 
 
@@ -91,11 +94,11 @@ def load_fact_arr(sources: Sources, accounts: DataFrame, store: Store, run: Run)
     table = store.table("fact_arr", BY_LAST_CHANGE)
     raw = sources.raw("contracts")
 
-    def build(contracts: DataFrame) -> DataFrame:
-        return run.stamp(models.fact_arr(contracts, accounts, run.first_month, run.report_day))
+    def build(contracts: DataFrame, dimension: DataFrame) -> DataFrame:
+        return run.stamp(models.fact_arr(contracts, dimension, run.first_month, run.report_day))
 
     if (is_recent := _recent_changes(table, run)) is None:
-        return table.replace(build(staging.stage_contracts(raw)), run.notes())
+        return table.replace(build(staging.stage_contracts(raw), accounts), run.notes())
 
     due = staging.stage_contracts(raw.where(is_recent))
     first_covered, last_covered = (date.fromisoformat(table.notes()[end]) for end in ("first_month", "last_month"))
@@ -105,13 +108,18 @@ def load_fact_arr(sources: Sources, accounts: DataFrame, store: Store, run: Run)
         extended = spans.where((F.col("from_month") < first_covered) | (F.col("through_month") > last_covered))
         due = due.unionByName(extended.select(*due.columns))
     with materialized(due) as rebuilt:
-        table.replace_keys(rebuilt.select("contract_id"), build(rebuilt), run.notes())
+        table.replace_keys(rebuilt.select("contract_id"), build(rebuilt, _accounts_of(rebuilt, accounts)), run.notes())
     return table.read()
 
 
 FACT_LOADS = {"fact_opportunities": load_fact_opportunities, "fact_arr": load_fact_arr, "fact_usage": load_fact_usage}
 
 
+def _accounts_of(batch: DataFrame, accounts: DataFrame) -> DataFrame:
+    """What a batch of changes needs of the dimension."""
+    return referenced_part(accounts.select("account_id", *models.ACCOUNT_CONTEXT), batch, "account_id")
+
+
 def _recent_changes(table: Table, run: Run) -> Column | None:
     """The filter of an incremental load, or None if the fact is to be built whole.
 
